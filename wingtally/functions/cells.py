@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wingtally.functions.values import finite_or_null
 from wingtally.layout import MISSING_MARKER
 
-# Spark's cast also accepts "7d", "0x1p3", "NaN" and padding with tabs, so the form is checked first.
-_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# Spark's cast also accepts "7d", "0x1p3", "NaN" and padding with tabs, which all need other characters.
+_NUMERAL_CHARACTERS = r"\A[0-9.eE+ -]++\z"
 
 _TO_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -19,8 +19,8 @@ def is_missing(cell: Column) -> Column:
 
 
 def to_number(cell: Column) -> Column:
-    """The value of a plain decimal or exponent numeral with a finite double; null for other text."""
-    return F.when(cell == "0", 0.0).when(cell.rlike(_NUMBER), finite_or_null(cell.cast("double")))
+    """The finite value of a plain decimal or exponent numeral, which spaces may pad; null for other text."""
+    return F.when(cell == "0", 0.0).when(cell.rlike(_NUMERAL_CHARACTERS), finite_or_null(cell.try_cast("double")))
 
 
 def fits_bigint(numeral: Column) -> Column:

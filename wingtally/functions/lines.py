@@ -22,18 +22,9 @@ def is_header_line(line: Column) -> Column:
 
 
 def cell_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
-
-
-def has_width(line: Column, width: int) -> Column:
-    """Whether ``cell_count`` equals ``width``, without copying the line piece by piece."""
-    if width < 2:
-        return cell_count(line) == width
-
-    def ends_within(cells: int) -> Column:
-        return F.octet_length(F.substring_index(line, ",", cells)) == F.octet_length(line)
-
-    return ends_within(width) & ~ends_within(width - 1)
+    """The commas plus one, counted in a single scan as the place of a marker appended to the line."""
+    longer_than_any_cell = F.repeat(F.lit("#"), F.octet_length(line) + 1)
+    return F.find_in_set(longer_than_any_cell, F.concat_ws(",", line, longer_than_any_cell)) - 1
 
 
 def first_cell(line: Column) -> Column:
@@ -41,8 +32,12 @@ def first_cell(line: Column) -> Column:
 
 
 def cell_span(line: Column, width: int, span: range) -> Column:
-    """The text of consecutive cells of a ``width``-cell line, searched from the nearer end."""
-    if span.start <= width - span.stop:
+    """The text of consecutive cells of a ``width``-cell line, found by passing as few commas as possible."""
+    before, after = span.start, width - span.stop
+    if len(span) > before + after:
+        head, tail = _bytes_of_cells(line, before), _bytes_of_cells(line, -after)
+        return _byte_range(line, head, F.octet_length(line) - head - tail)
+    if before <= after:
         return F.substring_index(F.substring_index(line, ",", span.stop), ",", -len(span))
     return F.substring_index(F.substring_index(line, ",", span.start - width), ",", len(span))
 
@@ -79,7 +74,7 @@ def presence_to_one(line: Column) -> Column:
     return (
         F.when(~line.contains(PRESENCE_MARKER), line)
         .when(padded, F.regexp_replace(line, f"(?<![^,]) *{PRESENCE_MARKER} *(?![^,])", "1"))
-        .otherwise(F.substring(plain.cast("binary"), 2, F.octet_length(line)).cast("string"))
+        .otherwise(_byte_range(plain, F.lit(1), F.octet_length(line)))
     )
 
 
@@ -91,6 +86,16 @@ def presence_prefix_to_one(line: Column) -> Column:
     return F.regexp_replace(line, f", ?{PRESENCE_MARKER}", ",1")
 
 
+def _bytes_of_cells(line: Column, cells: int) -> Column:
+    """The size of the first ``cells`` cells, or of the last if negative, each with one comma."""
+    return F.octet_length(F.substring_index(line, ",", cells)) + 1 if cells else F.lit(0)
+
+
+def _byte_range(text: Column, skipped: Column, length: Column) -> Column:
+    """A substring by bytes, which unlike one by characters needs no scan."""
+    return F.substring(text.cast("binary"), skipped + 1, length).cast("string")
+
+
 def _spans(positions: Iterable[int], gap: int = 0) -> list[range]:
     """The fewest ranges that cover ``positions`` while bridging at most ``gap`` others at a time."""
     spans: list[range] = []

@@ -9,6 +9,9 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Few enough pairs of row and tree for their working arrays to stay in the processor's cache.
+_WALKS_PER_STEP = 16_384
+
 
 def link_nodes(nodes: pa.Table) -> dict[str, np.ndarray]:
     """Arrange nodes for ``sum_of_stops``. A node links to itself wherever a row must stop in it."""
@@ -30,17 +33,18 @@ def link_nodes(nodes: pa.Table) -> dict[str, np.ndarray]:
 
 
 def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array) -> pa.Array:
-    """Move a batch of rows down each tree level by level, and add up the shares where they stop."""
+    """Move rows down all trees level by level, and add up for each row the shares where it stops."""
     values = vectors.flatten().to_numpy()
     starts = np.arange(len(vectors)) * (values.size // max(len(vectors), 1))
-    total = np.zeros(len(vectors))
-    for root in trees["roots"]:
-        previous, at = None, np.full(len(vectors), root)
+    totals = []
+    for rows in np.array_split(starts, 1 + starts.size * trees["roots"].size // _WALKS_PER_STEP):
+        previous, at = None, np.repeat(trees["roots"][:, None], rows.size, axis=1)
         while not np.array_equal(previous, at):
-            goes_right = values[starts + trees["feature"][at]] > trees["threshold"][at]
-            previous, at = at, trees["children"][2 * at + goes_right]
-        total += trees["share"][at]
-    return pa.array(total)
+            goes_right = values.take(rows + trees["feature"].take(at)) > trees["threshold"].take(at)
+            previous, at = at, trees["children"].take(2 * at + goes_right)
+        # Adding tree by tree rounds a row's total alike in batches of any size.
+        totals.append(trees["share"].take(at).cumsum(axis=0)[-1])
+    return pa.array(np.concatenate(totals))
 
 
 def number_nodes(tree: pa.Table) -> pa.Table:

@@ -7,31 +7,24 @@ from wingtally.functions.labels import count_of_cell
 from wingtally.functions.lines import first_cell, keep_cells
 from wingtally.layout import PRESENCE_MARKER, SPECIES_SPAN
 from wingtally.operators.profiling import profile_columns
+from wingtally.operators.sparse_cells import nonzero_cells
 from wingtally.sources.lines import Records
 
 
 def sightings(records: Records) -> DataFrame:
     """One row per record and species seen. A species that is present but not counted counts as 1."""
-    header, line, cell = records.header, F.col("line_text"), F.col("cell")
-    block = keep_cells(line, header.width, range(header.width)[SPECIES_SPAN])
-    col_pos = F.col("offset") + SPECIES_SPAN.start
+    line, cell = F.col("line_text"), F.col("cell")
+    ids = {"sampling_event_id": first_cell(line), "loc_id": keep_cells(line, records.header.width, [1])}
+    block = _species_block(Records(records.rows.withColumns(ids), records.header))
     return (
-        records.rows.select(
-            "line_id",
-            first_cell(line).alias("sampling_event_id"),
-            keep_cells(line, header.width, [1]).alias("loc_id"),
-            block.alias("block"),
-        )
-        .select("*", F.posexplode(F.split("block", ",")).alias("offset", "cell"))
-        .where(cell != "0")
+        nonzero_cells(block, ["line_id", *ids])
         .select(
             "line_id",
-            col_pos.alias("col_pos"),
-            header.name_at(col_pos).alias("species"),
-            "sampling_event_id",
-            "loc_id",
-            count_of_cell(F.trim(cell)).alias("bird_count"),
-            (F.trim(cell) == PRESENCE_MARKER).alias("presence_only"),
+            (F.col("col_pos") + SPECIES_SPAN.start).alias("col_pos"),
+            block.header.name_at(F.col("col_pos")).alias("species"),
+            *ids,
+            count_of_cell(cell).alias("bird_count"),
+            (cell == PRESENCE_MARKER).alias("presence_only"),
         )
         .where(F.col("bird_count") >= 1)
     )
@@ -39,10 +32,9 @@ def sightings(records: Records) -> DataFrame:
 
 def prevalence(records: Records) -> DataFrame:
     """Each species' label balance, ranked by sightings and then by position."""
-    block = records.keep(range(records.header.width)[SPECIES_SPAN])
     n_seen = F.col("n_presence") + F.col("n_at_least_one")
     n_labeled = F.col("n_presence") + F.col("n_question") + F.col("n_number")
-    balance = profile_columns(block).select(
+    balance = profile_columns(_species_block(records)).select(
         (F.col("col_pos") + SPECIES_SPAN.start).alias("col_pos"),
         F.col("col_name").alias("species"),
         n_seen.alias("n_seen"),
@@ -52,3 +44,7 @@ def prevalence(records: Records) -> DataFrame:
     )
     # The window holds one row per species column.
     return balance.withColumn("seen_rank", F.row_number().over(Window.orderBy(F.desc("n_seen"), "col_pos")))
+
+
+def _species_block(records: Records) -> Records:
+    return records.keep(range(records.header.width)[SPECIES_SPAN])

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.kryoserializer.buffer.max": "1g",
     # Unlike the legacy encoding, this one has row-group statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and rules over dozens of columns generate such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

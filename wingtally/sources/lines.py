@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join, preceding_total, small_table, spread, store
 from wingtally.functions.cells import fold_name
-from wingtally.functions.lines import has_width, is_header_line, keep_cells, pick_cells
+from wingtally.functions.lines import cell_count, is_header_line, keep_cells, pick_cells
 from wingtally.functions.values import literal_array
 from wingtally.sources.tables import LINE_SCHEMA
 
@@ -69,7 +69,7 @@ class Header:
     def is_record(self) -> Column:
         """Whether a line is data: no header line, and as wide as the header."""
         line = F.col("line_text")
-        return ~is_header_line(line) & has_width(line, self.width)
+        return ~is_header_line(line) & (cell_count(line) == self.width)
 
     def cell(self, name: str) -> Column:
         """A record's trimmed cell in the named column; empty if there is no such column."""
@@ -131,7 +131,7 @@ class LineTable:
     def misfits(self) -> DataFrame:
         """The lines that are neither header lines nor records."""
         line = F.col("line_text")
-        return self.lines.where(~is_header_line(line) & ~has_width(line, self.header.width))
+        return self.lines.where(~is_header_line(line) & (cell_count(line) != self.header.width))
 
 
 def find_header(lines: DataFrame) -> Header:
