@@ -11,14 +11,14 @@ from wingtally.models import presets
 from wingtally.models.classifier import Classifier, fit, manifest_path, predict_if_fitted
 from wingtally.sources.journal import Stages
 from wingtally.sources.lines import LineTable
-from wingtally.sources.names import read_features
+from wingtally.sources.names import Names, read_features
 from wingtally.storage import exists
 
 _ANSWER_SCHEMA = f"line_id bigint, sampling_event_id string, {ANSWER_COLUMN} int"
 
 
 def raw_to_submission(
-    spark: SparkSession, labeled: str, unlabeled: str, names: str, work: str, *, single_file: bool = True
+    spark: SparkSession, labeled: str, unlabeled: str, names: Names, work: str, *, single_file: bool = True
 ) -> tuple[DataFrame, str]:
     """Prepare both files, train and save a forest, and score with it as loaded from storage.
 

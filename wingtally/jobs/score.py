@@ -1,45 +1,50 @@
 """Scoring raw unlabeled files with a stored model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import store
 from wingtally.functions.values import fill_gaps
-from wingtally.layout import ANSWER, ANSWER_COLUMN, COVARIATES, EVENT_ID
-from wingtally.models.classifier import Classifier, manifest_path
+from wingtally.layout import ANSWER, ANSWER_COLUMN, EVENT_ID
+from wingtally.models.classifier import PRESENCE_CLASSES
 from wingtally.models.node_forest import NodeForest
+from wingtally.models.stored import bounded_scorer, load_model
 from wingtally.operators.columns import rename_columns
 from wingtally.operators.validation import ACCEPTED, screen_lines
 from wingtally.sources.delimited import write_csv
 from wingtally.sources.lines import LineTable
-from wingtally.sources.names import read_features
-from wingtally.sources.tables import NODE_SCHEMA
-from wingtally.storage import exists, require_new
+from wingtally.sources.names import Names, read_features
+from wingtally.storage import require_new
 
 
 def score_file(
-    spark: SparkSession, names: str, model: str, source: str, output: str, *, single_file: bool = True
+    spark: SparkSession,
+    names: Names,
+    model: str,
+    source: str,
+    output: str,
+    *,
+    classes: Sequence[int] = PRESENCE_CLASSES,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Score a raw file with a node table or a saved classifier, in one pass and without training.
+    """Score a raw file with a stored model, in one pass and without training.
 
     ``output/submission`` receives the id and prediction CSV. ``output/lines`` accounts for every
-    line, and holds the wrong-width and unreadable ones in its quarantined subfolder. A saved
-    classifier brings its own feature list; for a node table the names file says which cells must
-    be readable.
+    line, and holds the wrong-width and unreadable ones in its quarantined subfolder. See
+    ``load_model`` for the forms that ``model`` may have and for ``classes``.
     """
     require_new(spark, output)
-    if exists(spark, manifest_path(model)):
-        scorer = Classifier.load(spark, model)
-        checked, unchecked, fills = scorer.features, [], scorer.fill_values
-    else:
-        checked, fills = read_features(spark, names), None
-        unchecked = [name for name in COVARIATES if name not in checked]
-        scorer = NodeForest(spark.read.schema(NODE_SCHEMA).parquet(model), [*checked, *unchecked])
-
-    screened = screen_lines(LineTable.read(spark, source), checked, labeled=False, unchecked=unchecked)
+    listed = read_features(spark, names)
+    loaded = load_model(spark, model, listed, classes)
+    # A node table may split on any covariate, but only junk in a listed one makes a line unreadable.
+    checked = listed if isinstance(loaded, NodeForest) else loaded.features
+    table = LineTable.read(spark, source)
+    screened = screen_lines(table, checked, labeled=False, unchecked=loaded.features[len(checked) :])
     # Lines that are no records get a vector of fill values, so that one pass serves all lines.
-    vector = fill_gaps(F.coalesce("readings", F.array()), fills or [0] * len(scorer.features))
-    scored = scorer.predict(screened.withColumn("features", vector))
+    vector = fill_gaps(F.coalesce("readings", F.array()), loaded.fill_values or [0] * len(loaded.features))
+    scored = bounded_scorer(spark, loaded).predict(screened.withColumn("features", vector))
     is_accepted = F.col("outcome") == ACCEPTED
     answer = F.when(is_accepted, F.col("prediction")).alias(ANSWER_COLUMN)
     lines = scored.select("line_id", "file_name", "status", "line_text", "sampling_event_id", answer, "outcome")
@@ -51,6 +56,5 @@ def score_file(
 
 def write_submission(answers: DataFrame, folder: str, *, single_file: bool = True) -> None:
     """Publish event ids, exactly as delivered, with their 0/1 answers. A single file is in input order."""
-    ordered = answers.orderBy("line_id") if single_file else answers
-    table = rename_columns(ordered.select("sampling_event_id", ANSWER_COLUMN), [EVENT_ID, ANSWER])
-    write_csv(table, folder, single_file=single_file)
+    table = rename_columns(answers, {"sampling_event_id": EVENT_ID, ANSWER_COLUMN: ANSWER})
+    write_csv(table, folder, [EVENT_ID, ANSWER], single_file=single_file)

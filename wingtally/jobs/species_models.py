@@ -13,13 +13,13 @@ from wingtally.operators.parsing import readable_records
 from wingtally.operators.sampling import TRAIN, on_side, with_side
 from wingtally.operators.species import prevalence
 from wingtally.sources.lines import LineTable
-from wingtally.sources.names import read_features
+from wingtally.sources.names import Names, read_features
 from wingtally.storage import require_new
 
 _SCHEMA = "col_pos int, line_id bigint, species string, side string, label int, prediction int"
 
 
-def species_forests_job(spark: SparkSession, source: str, names: str, models: str, n_species: int = 5) -> DataFrame:
+def species_forests_job(spark: SparkSession, source: str, names: Names, models: str, n_species: int = 5) -> DataFrame:
     """Fit a small forest per species on one shared split, and save each to ``models/column-<position>``.
 
     The wide file is read twice, to rank the species and to extract one narrow table with all their

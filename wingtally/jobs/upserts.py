@@ -60,7 +60,7 @@ class FillHistory:
         schema = f"quarter_start date, {TOTALS_SCHEMA}"
         self._table = MergedTable(spark, root, schema, lambda rows: rows.dropDuplicates(["quarter_start", "col_name"]))
 
-    def update(self, checklists: DataFrame) -> None:
+    def merge(self, checklists: DataFrame) -> None:
         """Add all quarters that are not stored yet, in one pass.
 
         The stored ones are excluded as time ranges, so Parquet skips their rows without reading them.
@@ -68,7 +68,8 @@ class FillHistory:
         stored = self._table.read().select(F.unix_date("quarter_start"), F.unix_date(F.add_months("quarter_start", 3)))
         received_at = F.col("received_at")
         for first_day, next_first_day in stored.distinct().collect():
-            checklists = checklists.where((received_at < day_start(first_day)) | (received_at >= day_start(next_first_day)))
+            start, end = day_start(first_day), day_start(next_first_day)
+            checklists = checklists.where((received_at < start) | (received_at >= end))
         quarters = checklists.withColumn("quarter_start", period_start(received_at, "quarter"))
         self._table.merge(column_totals(quarters, COVARIATE_TYPES, ["quarter_start"]))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,15 @@ from wingtally.operators.sampling import TRAIN, on_side
 from wingtally.storage import read_json, require_new, write_json
 
 SEEN = 1
+PRESENCE_CLASSES = (0, SEEN)
 MAX_CLASSES = 10_000
 
-# Every training task returns statistics the size of the model in each pass, so few rows should not
-# be spread thinly. The upper limit keeps a task's cached rows to a few hundred megabytes.
-_MIN_ROWS_PER_TASK = 1_000
+# What it costs to send and merge one task's statistics in a training pass, as a number of rows that
+# take as long to process. A perceptron's rows are far more work than those of other models.
+_TASK_COST_IN_ROWS = 2_500
+_PERCEPTRON_TASK_COST_IN_ROWS = 100
+
+# Keeps a task's cached rows to a few hundred megabytes.
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -63,6 +68,18 @@ class Classifier:
         lists = {name: tuple(values) for name, values in manifest.items() if values is not None}
         return cls(PipelineModel.load(f"{path}/model"), **lists)
 
+    @classmethod
+    def load_spark_forest(cls, path: str, features: Sequence[str], classes: Sequence[int]) -> Classifier:
+        """Adopt a forest that plain Spark saved. It records neither ``features`` nor ``classes`` itself."""
+        forest = RandomForestClassificationModel.load(path)
+        if (forest.numFeatures, forest.numClasses) != (len(features), len(classes)):
+            raise ValueError(
+                f"{path} has {forest.numFeatures} features and {forest.numClasses} classes, "
+                f"not {len(features)} and {len(classes)}"
+            )
+        forest.setFeaturesCol("features").setPredictionCol("prediction").setProbabilityCol("probability")
+        return cls(PipelineModel([forest]), tuple(features), tuple(classes))
+
 
 def manifest_path(path: str) -> str:
     return f"{path}/manifest.json"
@@ -81,8 +98,9 @@ def class_order(rows: DataFrame) -> tuple[tuple, int]:
     if len(ranked) > MAX_CLASSES:
         raise ValueError(f"the label has more than {MAX_CLASSES} classes")
     counts = dict(ranked)
-    unseen = [label for label in (0, SEEN) if label not in counts] if counts.keys() <= {0, SEEN} else []
-    return (*counts, *unseen), sum(counts.values())
+    if counts.keys() <= set(PRESENCE_CLASSES):
+        counts |= {label: 0 for label in PRESENCE_CLASSES if label not in counts}
+    return tuple(counts), sum(counts.values())
 
 
 def label_index(classes: Sequence) -> Column:
@@ -100,13 +118,12 @@ def fit(
     if not (features and n_rows):
         return None
     cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
     # Bagging draws follow row order. Sorting fixes that order, so a partition recomputed after an
     # executor is lost gets the same draws. It also puts rows that share tree paths side by side.
     training = (
         rows.select(key, "label", "features")
-        .repartition(tasks, key)
+        .repartition(_task_count(estimator, n_rows, cores), key)
         .sortWithinPartitions("features", key)
         .select(key, label_index(classes).cast("double").alias("label", metadata=nominal), as_model_input())
         .withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
@@ -133,5 +150,12 @@ def hold_out(estimator: Estimator, rows: DataFrame, features: Sequence[str], key
     return predict_if_fitted(fit(estimator, on_side(rows, TRAIN), features, key), rows)
 
 
+def _task_count(estimator: Estimator, n_rows: int, cores: int) -> int:
+    """More tasks shorten the scan of a pass but lengthen its merge; the sum is least at the square root."""
+    is_perceptron = isinstance(estimator, MultilayerPerceptronClassifier)
+    balanced = math.sqrt(n_rows / (_PERCEPTRON_TASK_COST_IN_ROWS if is_perceptron else _TASK_COST_IN_ROWS))
+    return math.ceil(max(n_rows / _MAX_ROWS_PER_TASK, min(cores, balanced)))
+
+
 def _class_array(classes: Sequence) -> Column:
     return literal_array(classes, "string" if isinstance(classes[0], str) else "int")

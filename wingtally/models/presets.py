@@ -11,6 +11,12 @@ from pyspark.ml.classification import (
 from wingtally.functions.draws import DEFAULT_SEED
 from wingtally.models.logistic import WhitenedLogistic
 
+KINDS = ("forest", "logistic", "boosted", "perceptron")
+
+# A very deep tree would grow with its training set, so each of its leaves must hold one part in this
+# many of the rows. Up to as many rows that changes nothing.
+MAX_LEAVES_PER_TREE = 2_000_000
+
 # The depths among which cross-validation chooses.
 FOREST_DEPTHS = (10, 15, 20, 30)
 
@@ -18,6 +24,13 @@ FOREST_DEPTHS = (10, 15, 20, 30)
 HIDDEN_LAYERS = (60, 55, 52, 47, 42, 37, 32, 27, 22, 17, 12, 7, 4)
 
 
+def by_kind(kind: str, n_features: int) -> Estimator:
+    """The classifier for one of ``KINDS``."""
+    if kind == "perceptron":
+        return perceptron(n_features)
+    return {"forest": forest, "logistic": logistic, "boosted": boosted_trees}[kind]()
+
+
 def forest(max_depth: int = 10, trees: int = 30, bins: int = 100) -> RandomForestClassifier:
     """The production forest. Caching each row's node spares every level a walk from the root."""
     return RandomForestClassifier(
@@ -26,6 +39,7 @@ def forest(max_depth: int = 10, trees: int = 30, bins: int = 100) -> RandomFores
         maxDepth=max_depth,
         maxBins=bins,
         featureSubsetStrategy="sqrt",
+        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**max_depth > MAX_LEAVES_PER_TREE else 0.0,
         cacheNodeIds=True,
         seed=DEFAULT_SEED,
     )

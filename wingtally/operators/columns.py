@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from wingtally.dataflow import small_table
 from wingtally.functions.cells import is_missing, to_number
@@ -19,13 +19,21 @@ def select_columns(
     return table.select(*[quoted(name) for name in [*names, *also] if name.lower() not in left_out])
 
 
+def select_or_null(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, with a column of null doubles for each name that the table lacks."""
+    present = {name.lower() for name in table.columns}
+    sources = {name: quoted(name) if name.lower() in present else "double(NULL)" for name in names}
+    return table.selectExpr(*[f"{source} AS {quoted(name)}" for name, source in sources.items()])
+
+
 def keep_positions(table: DataFrame, spans: Sequence[slice]) -> DataFrame:
     """The columns at the given position ranges. Ranges may reach past the last column."""
     return table.select(*[quoted(name) for span in spans for name in table.columns[span]])
 
 
-def drop_by_type(table: DataFrame, data_type: type[DataType] = StringType) -> DataFrame:
-    return table.drop(*[field.name for field in table.schema if isinstance(field.dataType, data_type)])
+def drop_by_type(table: DataFrame, *data_types: type[DataType]) -> DataFrame:
+    """Drop every column of the given types, such as ``StringType``."""
+    return table.drop(*[field.name for field in table.schema if isinstance(field.dataType, data_types)])
 
 
 def rename_columns(table: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:

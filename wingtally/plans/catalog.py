@@ -21,7 +21,19 @@ from wingtally.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (validation, cleaning, profiling, imputation, sampling, features, training, scoring, evaluation, upserts, streams)
+_AREAS = (
+    validation,
+    cleaning,
+    profiling,
+    imputation,
+    sampling,
+    features,
+    training,
+    scoring,
+    evaluation,
+    upserts,
+    streams,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

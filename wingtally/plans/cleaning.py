@@ -1,16 +1,20 @@
 """Queries that clean, cut and repair raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, TimestampType
 
 from wingtally.functions.values import double_array
 from wingtally.jobs.prepare import compact_files, load_as_doubles, prepare_file, recover_headless_files
-from wingtally.layout import SCORING_SPANS, TRAINING_SPANS
+from wingtally.layout import COVARIATES, SCORING_SPANS, TRAINING_SPANS
+from wingtally.operators.columns import drop_by_type
 from wingtally.operators.parsing import named_cells
 from wingtally.operators.preparation import numeric_columns_only
 from wingtally.operators.sampling import TRIAL_FRACTION
 from wingtally.plans import sql_terms as sql
 from wingtally.plans.inputs import line_table
-from wingtally.sources.tables import table_path
+from wingtally.sources.delimited import read_csv, write_csv
+from wingtally.sources.lines import read_text_lines
+from wingtally.sources.tables import read_table, table_path
 from wingtally.storage import scratch_folder
 
 
@@ -100,8 +104,9 @@ WHERE file_name NOT IN (SELECT file_name FROM lines WHERE is_header)
 
 def compact_to_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's files merged into one with a single header, as read back from that file."""
-    lines = compact_files(spark, table_path(data_dir, "extract_lines"), scratch_folder(spark, "compacted"))
-    return lines.selectExpr("line_id AS line_no", "line_text")
+    output = scratch_folder(spark, "compacted")
+    compact_files(spark, table_path(data_dir, "extract_lines"), output)
+    return read_text_lines(spark, output, line_end="\n").selectExpr("line_id AS line_no", "line_text")
 
 
 COMPACT_TO_SINGLE_FILE_SQL = f"""
@@ -109,3 +114,16 @@ WITH {sql.line_table("extract_lines")}
 SELECT row_number() OVER (ORDER BY NOT is_header, line_id) AS line_no, line_text
 FROM (FROM header UNION ALL FROM records)
 """
+
+
+def export_numeric_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checklists' numeric columns exported as CSV, as a reader that infers the types gets them back."""
+    numeric = drop_by_type(read_table(spark, data_dir, "checklists"), StringType, TimestampType)
+    output = scratch_folder(spark, "numeric-checklists")
+    write_csv(numeric, output)
+    return read_csv(spark, output).selectExpr(*[f"CAST({name} AS {col_type})" for name, col_type in numeric.dtypes])
+
+
+EXPORT_NUMERIC_CHECKLISTS_SQL = f"""
+SELECT row_id, effort_hrs, agelaius_phoeniceus, {", ".join(COVARIATES)} FROM checklists
+"""

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wingtally.dataflow import lookup_join, store
+from wingtally.functions.labels import label_of_count
 from wingtally.functions.values import feature_vector
 from wingtally.jobs.train import write_training_table
+from wingtally.layout import TARGET_COLUMN
+from wingtally.operators.columns import cast_to_double, map_columns, rename_columns, select_columns
 from wingtally.operators.features import rank_classes, target_classes, with_label
 from wingtally.operators.parsing import cast_features
 from wingtally.plans import sql_terms as sql
@@ -52,6 +55,14 @@ FROM records LEFT JOIN feature_cells USING (line_id) GROUP BY line_id, sampling_
 """
 
 
+def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checklists cut to the names file, for other tools: a double column per feature, the label, the ids."""
+    checklists, features = read_table(spark, data_dir, "checklists"), feature_list(spark, data_dir)
+    listed = select_columns(checklists, features, also=[TARGET_COLUMN, "sampling_event_id", "row_id"])
+    binarized = map_columns(cast_to_double(listed, features), [TARGET_COLUMN], label_of_count)
+    return rename_columns(binarized, {TARGET_COLUMN: "label"})
+
+
 def assemble_scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of each checklist that awaits scoring, in the order of the names file."""
     vector = feature_vector(feature_list(spark, data_dir)).alias("features")

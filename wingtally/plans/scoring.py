@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingtally.dataflow import small_table, spread, store
+from wingtally.dataflow import small_table
+from wingtally.functions.values import feature_vector
 from wingtally.jobs.end_to_end import raw_to_submission
 from wingtally.jobs.score import score_file
 from wingtally.models import presets
 from wingtally.models.classifier import Classifier, fit, predict_if_fitted
-from wingtally.models.node_forest import NodeForest, node_table
+from wingtally.models.node_forest import NodeForest
+from wingtally.models.stored import export_nodes
 from wingtally.operators.features import training_rows
 from wingtally.operators.metrics import binary_outcomes
-from wingtally.functions.values import feature_vector
 from wingtally.plans import sql_terms as sql
 from wingtally.plans.inputs import labeled_vectors
 from wingtally.sources.tables import NODE_SCHEMA, read_table, table_path
@@ -85,5 +86,6 @@ def model_save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_trained_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on all labeled checklists and store it as a node table that scoring can load."""
     forest = fit(presets.forest(), *labeled_vectors(spark, data_dir), "row_id")
-    nodes = node_table(spark, forest).drop("min_depth") if forest else small_table(spark, [], NODE_SCHEMA)
-    return store(nodes, scratch_folder(spark, "forest-nodes"))
+    if forest is None:
+        return small_table(spark, [], NODE_SCHEMA)
+    return export_nodes(spark, forest, scratch_folder(spark, "forest-nodes"))

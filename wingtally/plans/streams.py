@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wingtally.layout import COVARIATES, TARGET_COLUMN
 from wingtally.models.node_forest import NodeForest
 from wingtally.plans import sql_terms as sql
 from wingtally.sources.lines import find_header
 from wingtally.sources.tables import read_table
 from wingtally.storage import scratch_folder
-from wingtally.streaming.files import catch_up, replay_table
+from wingtally.streaming.files import replay_table, run_streams
 from wingtally.streaming.lines import PreparedLines
 from wingtally.streaming.tables import DailyAccuracy, LabelBalance, LivePredictions, RunningFillValues
 
@@ -16,7 +17,7 @@ def stream_prepare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabeled lines prepared for scoring as their files arrive, with the broken ones quarantined."""
     header = find_header(read_table(spark, data_dir, "unlabeled_lines"))
     prepared = PreparedLines(spark, scratch_folder(spark, "prepared-lines"))
-    catch_up(prepared.follow(replay_table(spark, data_dir, "unlabeled_lines"), header))
+    run_streams(prepared.follow(replay_table(spark, data_dir, "unlabeled_lines"), header))
     return prepared.read().select("line_id", "file_name", "line_text")
 
 
@@ -30,7 +31,7 @@ def stream_score_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest's current prediction for each event, as checklists and corrections arrive."""
     forest = NodeForest(read_table(spark, data_dir, "forest_nodes"))
     predictions = LivePredictions(spark, scratch_folder(spark, "live-predictions"))
-    catch_up(predictions.follow(replay_table(spark, data_dir, "new_checklists"), forest))
+    run_streams(predictions.follow(replay_table(spark, data_dir, "new_checklists"), forest))
     return predictions.read()
 
 
@@ -45,7 +46,7 @@ QUALIFY row_number() OVER (PARTITION BY sampling_event_id ORDER BY received_at D
 def stream_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each covariate's mean and fill value, kept current as checklists arrive."""
     fill_values = RunningFillValues(spark, scratch_folder(spark, "running-fill-values"))
-    catch_up(fill_values.follow(replay_table(spark, data_dir, "checklists")))
+    run_streams(fill_values.follow(replay_table(spark, data_dir, "checklists", COVARIATES)))
     return fill_values.read()
 
 
@@ -60,7 +61,8 @@ FROM observed JOIN covariates USING (cov_no) GROUP BY col_name, col_type
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy per day from the live log, despite redelivered and late entries."""
     accuracy = DailyAccuracy(spark, scratch_folder(spark, "daily-accuracy"))
-    catch_up(accuracy.follow(replay_table(spark, data_dir, "prediction_log")))
+    columns = ("entry_id", "run_id", "scored_at", "label", "prediction")
+    run_streams(accuracy.follow(replay_table(spark, data_dir, "prediction_log", columns)))
     return accuracy.read()
 
 
@@ -75,7 +77,7 @@ FROM pairs WHERE scored_at IS NOT NULL GROUP BY run_id, scored_date
 def stream_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of checklists with a sighting per site and month, late ones included."""
     balance = LabelBalance(spark, scratch_folder(spark, "label-balance"))
-    catch_up(balance.follow(replay_table(spark, data_dir, "checklists")))
+    run_streams(balance.follow(replay_table(spark, data_dir, "checklists", ("loc_id", "observed_at", TARGET_COLUMN))))
     return balance.read()
 
 

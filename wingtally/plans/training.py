@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wingtally.dataflow import small_table
 from wingtally.jobs.species_models import species_forests_job
 from wingtally.jobs.train import imputed_forest_job, large_forest_job, quick_forest_job, tuned_forest_job
 from wingtally.models import presets
 from wingtally.models.classifier import fit, hold_out
 from wingtally.models.studies import boosting_curve, compare_models, feature_importance, logistic_terms, sample_curve
-from wingtally.models.tuning import out_of_fold, validate_depths
+from wingtally.models.tuning import out_of_fold, search_grid, validate_depths
 from wingtally.operators.sampling import FOLDS, with_fold, with_side
 from wingtally.plans.inputs import feature_list, labeled_vectors
 from wingtally.sources.tables import read_table, table_path
@@ -97,6 +98,15 @@ def forest_depth_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quick_forest_depth_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick forest's cross-validated F1 at its own depth and at twice that, as accuracy hides rare classes."""
+    rows, features = labeled_vectors(spark, data_dir)
+    _, scores = search_grid(presets.quick_forest(), {"maxDepth": (5, 10)}, rows, features, "row_id", metric="f1")
+    best = max(scores, key=lambda setting_and_score: setting_and_score[1], default=None)
+    grid = [(setting["maxDepth"], score, setting is best[0]) for setting, score in scores]
+    return small_table(spark, grid, "max_depth int, mean_f1 double, chosen boolean")
+
+
 def out_of_fold_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeled checklist predicted by a forest that never saw its site: the accuracy at new places."""
     rows, features = labeled_vectors(spark, data_dir, keep=["loc_id"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wingtally.functions.event_ids import format_event_id, parse_event_id
 from wingtally.jobs.ingest import ChecklistStore
 from wingtally.operators.parsing import junk_feature_cells
-from wingtally.operators.validation import check_feature_list, check_file_headers
+from wingtally.operators.preparation import presence_rule_conflicts
+from wingtally.operators.validation import QUARANTINED, check_feature_list, check_file_headers, screen_lines
 from wingtally.plans import sql_terms as sql
 from wingtally.plans.inputs import across_line_tables, feature_list, line_table
 from wingtally.sources.lines import find_header
@@ -65,7 +66,7 @@ def feature_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = {
         f"{kind}_pos": find_header(read_table(spark, data_dir, f"{kind}_lines")) for kind in ("labeled", "unlabeled")
     }
-    return check_feature_list(read_table(spark, data_dir, "feature_names"), headers)
+    return check_feature_list(read_table(spark, data_dir, "feature_names"), headers, feature_list(spark, data_dir))
 
 
 FEATURE_LIST_CHECK_SQL = f"""
@@ -100,6 +101,39 @@ CAST_FEATURES_REJECTS_SQL = sql.for_each_table(
 )
 
 
+def unscorable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabeled lines that would get no answer, with the reason, so that they can be asked for again."""
+    table, features = line_table(spark, data_dir, "unlabeled_lines"), feature_list(spark, data_dir)
+    rejected = screen_lines(table, features, labeled=False).where(F.col("outcome") == QUARANTINED)
+    return rejected.select("line_id", "file_name", F.col("status").alias("reason"), "line_text")
+
+
+UNSCORABLE_LINES_SQL = f"""
+WITH {sql.line_table("unlabeled_lines")}, {sql.FEATURE_CELLS}
+SELECT line_id, file_name,
+       CASE WHEN NOT EXISTS (FROM header) THEN 'no_header'
+            WHEN len(parts) < (SELECT len(parts) FROM header) THEN 'too_short'
+            WHEN len(parts) > (SELECT len(parts) FROM header) THEN 'too_long'
+            ELSE 'bad_feature' END AS reason, line_text
+FROM lines
+WHERE NOT is_header AND trim(line_text, ' ') <> ''
+  AND line_id NOT IN (SELECT line_id FROM records EXCEPT SELECT line_id FROM feature_cells WHERE is_bad)
+"""
+
+
+def presence_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled cells that replacing ",X" as plain text gets wrong, to audit files cleaned that way."""
+    return presence_rule_conflicts(line_table(spark, data_dir, "labeled_lines").records())
+
+
+PRESENCE_RULE_DIFFERENCES_SQL = f"""
+WITH {sql.line_table("labeled_lines")}
+SELECT line_id, col_pos, col_name, raw AS cell_text, CASE WHEN cell = 'X' THEN '1' ELSE raw END AS by_cell,
+       CASE WHEN col_pos > 0 THEN regexp_replace(raw, '^ ?X', '1') ELSE raw END AS by_prefix
+FROM cells JOIN positions USING (col_pos) WHERE by_cell <> by_prefix
+"""
+
+
 def event_id_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids turned into 64-bit numbers and back, with a flag for those that come back unchanged."""
     event_id = F.col("sampling_event_id")

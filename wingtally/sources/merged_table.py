@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wingtally.dataflow import cached, small_table
+from wingtally.dataflow import small_table
 from wingtally.sources.journal import Journal
 from wingtally.storage import folder_bytes, unique_name
 
-REWRITE_LIMIT_BYTES = 1 << 30
+REWRITE_LIMIT_BYTES = 32 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -54,16 +54,23 @@ class MergedTable:
         """Merge only the rows whose id no earlier call has seen.
 
         For counts and sums, which a replay would inflate. The ids are stored beside the table by
-        the same journal entry. They must be unique within ``rows``.
+        the same journal entry. They must be unique within ``rows``, which are read several times.
         """
         state = self._journal.latest()
         stored, seen = state.get("rows", []), state.get("ids", [])
-        with cached(self._unseen(rows, id_column, seen)) as fresh:
-            if fresh.count():
-                self._journal.commit(
-                    rows=self._add("rows", stored, fresh.select(*self._columns), self._combine),
-                    ids=self._add("ids", seen, fresh.select(id_column), lambda ids: ids),
-                )
+        ids = rows.select(id_column)
+        if seen:
+            # Ids mostly rise, so their range lets Parquet skip nearly all stored ones.
+            lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
+            in_range = self._scan(seen, ids.schema).where(F.col(id_column).between(lowest, highest))
+            # Repeats are rare. Looking for them by id alone usually spares the whole rows a join.
+            repeats = ids.join(in_range, id_column, "left_semi")
+            if not repeats.isEmpty():
+                rows = rows.join(repeats, id_column, "left_anti")
+        self._journal.commit(
+            rows=self._add("rows", stored, rows.select(*self._columns), self._combine),
+            ids=self._add("ids", seen, rows.select(id_column), lambda merged: merged),
+        )
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it needs no shuffle."""
@@ -81,15 +88,6 @@ class MergedTable:
         rows = self._scan(folders, self._schema)
         return rows if len(folders) == 1 else self._combine(rows).select(*self._columns)
 
-    def _unseen(self, rows: DataFrame, id_column: str, folders: list[dict]) -> DataFrame:
-        if not folders:
-            return rows
-        ids = rows.select(id_column)
-        # Ids mostly rise, so their range lets Parquet skip nearly all stored ones.
-        lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
-        seen = self._scan(folders, ids.schema).where(F.col(id_column).between(lowest, highest))
-        return rows.join(seen, id_column, "left_anti")
-
     def _add(self, kind: str, folders: list[dict], rows: DataFrame, combine: Transform) -> list[dict]:
         """Write ``rows`` together with the folders that are due for a rewrite; return the new list."""
         sizes = [folder["bytes"] for folder in folders]

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingtally.functions.cells import ascii_lower
+from wingtally.functions.cells import ascii_lower, fold_name
 from wingtally.functions.values import literal_array
-from wingtally.layout import COVARIATES
+from wingtally.layout import COVARIATES, TARGET_COLUMN
 from wingtally.sources.lines import read_lines
 
+# The path of a names file, or the features that were already read from one.
+type Names = str | Sequence[str]
+
 
 def parse_names(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: ``line_id``, ``listed_name``, its lower-case ``name`` and ``kind``."""
@@ -38,5 +41,9 @@ def listed_features(lines: DataFrame, candidates: Sequence[str] = COVARIATES) ->
     return tuple(row.name for row in sorted(mentions.collect(), key=lambda row: row.line_id))
 
 
-def read_features(spark: SparkSession, path: str) -> tuple[str, ...]:
-    return listed_features(read_lines(spark, path))
+def read_features(spark: SparkSession, names: Names, allow: Sequence[str] = ()) -> tuple[str, ...]:
+    """The features that a names file selects among the covariates and the columns in ``allow``."""
+    if not isinstance(names, str):
+        return tuple(names)
+    allowed = [fold_name(name) for name in allow if fold_name(name) != TARGET_COLUMN]
+    return listed_features(read_lines(spark, names), [*COVARIATES, *allowed])

@@ -3,29 +3,38 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_CONCAT_CAPABILITY = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+# All scratch data of this process lies under this name, which no other process uses.
+_OWN_SCRATCH = unique_name("wingtally")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, inside the shared folder named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wingtally-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{unique_name(purpose)}"
+    return f"{_shared_folder(spark)}/{_OWN_SCRATCH}/{unique_name(purpose)}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete what this process wrote to scratch folders. Results that read from them become unusable."""
+    _delete(spark, f"{_shared_folder(spark)}/{_OWN_SCRATCH}")
+
+
+@contextmanager
+def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for the length of a block, from which results can be moved to ``path``."""
+    staging = unique_name(f"{path.rstrip('/')}.staging")
+    try:
+        yield staging
+    finally:
+        _delete(spark, staging)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,16 +42,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(located)
 
 
-def require_new(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that is taken, before any work is spent on it."""
-    if exists(spark, path):
-        raise FileExistsError(f"refusing to overwrite {path}")
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse output paths that are taken, before any work is spent on them."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"refusing to overwrite {path}")
 
 
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     """The number of entries of a folder whose names match a glob; 0 if there is no such folder."""
-    fs, located = _locate(spark, folder)
-    return len(fs.listStatus(located, _hadoop(spark).fs.GlobFilter(pattern))) if fs.exists(located) else 0
+    return len(_list(spark, folder, pattern))
+
+
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The names and sizes in bytes of the files of a folder that match a glob."""
+    return {status.getPath().getName(): status.getLen() for status in _list(spark, folder, pattern)}
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -50,6 +64,34 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return fs.getContentSummary(located).getLength()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or ``None`` if it lies in HDFS or an object store."""
+    uri = _locate(spark, path)[1].toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    fs, located = _locate(spark, path)
+    return fs.hasPathCapability(located, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, path: str, others: Sequence[str]) -> None:
+    """Have the file system append ``others`` to the file at ``path``. HDFS moves no bytes for that."""
+    fs, located = _locate(spark, path)
+    sources = spark.sparkContext._gateway.new_array(_hadoop(spark).Path, len(others))
+    sources[:] = [_locate(spark, other)[1] for other in others]
+    fs.concat(located, sources)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    require_new(spark, target)
+    fs, located = _locate(spark, target)
+    fs.mkdirs(located.getParent())
+    if not fs.rename(_locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, located = _locate(spark, path)
     with closing(fs.open(located)) as stream:
@@ -59,70 +101,39 @@ def read_json(spark: SparkSession, path: str) -> dict:
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small new file that appears whole or not at all."""
     draft = unique_name(f"{path}.draft")
-    _write_text(spark, draft, json.dumps(document, indent=1))
-    _publish(spark, draft, path)
-
-
-def write_as_one_file(
-    spark: SparkSession, folder: str, file_name: str, opening: str, write_parts: Callable[[str], None]
-) -> None:
-    """Create ``folder`` with one file: ``opening``, then the part files that ``write_parts`` makes.
-
-    Unlike ``coalesce(1)``, this leaves computing, sorting and formatting to all executors. File
-    systems that can concatenate, such as HDFS, join the parts without moving their bytes; on the
-    others the bytes are copied through a fixed-size buffer. The folder appears only when complete.
-    """
-    require_new(spark, folder)
-    staging = unique_name(f"{folder.rstrip('/')}.staging")
-    fs, located = _locate(spark, staging)
-    try:
-        write_parts(f"{staging}/parts")
-        _join_parts(spark, f"{staging}/parts", "joined", opening)
-        _publish(spark, f"{staging}/parts/joined", f"{staging}/complete/{file_name}")
-        _publish(spark, f"{staging}/complete", folder)
-    finally:
-        fs.delete(located, True)
-
-
-def _join_parts(spark: SparkSession, folder: str, name: str, opening: str) -> None:
-    hadoop = _hadoop(spark)
-    fs, target = _locate(spark, f"{folder}/{name}")
-    listed = fs.listStatus(target.getParent(), hadoop.fs.GlobFilter("part-*"))
-    parts = [status.getPath() for status in listed if status.getLen()]
-    parts.sort(key=lambda part: int(part.getName().split("-")[1]))
-    if parts and fs.hasPathCapability(target, _CONCAT_CAPABILITY):
-        _write_text(spark, f"{folder}/{name}", opening)
-        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
-        sources[:] = parts
-        fs.concat(target, sources)
-        return
-    with closing(fs.create(target, False)) as joined:
-        joined.write(opening.encode())
-        for part in parts:
-            with closing(fs.open(part)) as source:
-                hadoop.io.IOUtils.copyBytes(source, joined, _COPY_BUFFER_BYTES)
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, located = _locate(spark, path)
+    fs, located = _locate(spark, draft)
     with closing(fs.create(located, False)) as stream:
-        stream.write(text.encode())
+        stream.write(json.dumps(document, indent=1).encode())
+    move(spark, draft, path)
 
 
-def _publish(spark: SparkSession, draft: str, path: str) -> None:
-    require_new(spark, path)
-    fs, target = _locate(spark, path)
-    fs.mkdirs(target.getParent())
-    if not fs.rename(_locate(spark, draft)[1], target):
-        raise OSError(f"could not publish {path}")
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wingtally-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    fs, located = _locate(spark, folder)
+    return fs.listStatus(located, _hadoop(spark).GlobFilter(pattern)) if fs.exists(located) else []
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    fs, located = _locate(spark, folder)
+    fs.delete(located, True)
 
 
 def _hadoop(spark: SparkSession):
-    return spark._jvm.org.apache.hadoop
+    return spark._jvm.org.apache.hadoop.fs
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and qualified path behind a path or URI."""
-    located = _hadoop(spark).fs.Path(path)
+    located = _hadoop(spark).Path(path)
     fs = located.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs, fs.makeQualified(located)

@@ -1,6 +1,7 @@
 """Parquet folders as streams."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,33 +9,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from wingtally.sources.tables import SCHEMAS, read_table, table_path
 from wingtally.storage import scratch_folder
 
+_POLL_SECONDS = 5
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder, by the declared schema of ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Stream all rows of a stored table in about ``batches`` batches, to backfill a streaming job.
 
-    The table is streamed where it lies. Only one with fewer files than batches is first cut into
-    more, in the order of its leading id.
+    The table is streamed where it lies. A batch takes whole files, so only the ``columns`` of a table
+    with fewer files than batches are first copied into more.
     """
-    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table).select(*columns)
     n_files = len(rows.inputFiles())
     if n_files < batches:
-        folder, n_files = scratch_folder(spark, "replay"), batches * max(rows.rdd.getNumPartitions(), 1)
-        rows.repartitionByRange(n_files, rows.columns[0]).write.parquet(folder)
-    return watch_folder(spark, folder, table, n_files // batches)
+        folder = scratch_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, table, math.ceil(n_files / batches)).select(*columns)
+
 
+def run_streams(writers: Iterable[DataStreamWriter], every: str | None = None) -> None:
+    """Process what has arrived since the writers' checkpoints and stop, or go on ``every`` so often.
 
-def catch_up(writers: Iterable[DataStreamWriter]) -> None:
-    """Process everything that has arrived since the writers' checkpoints, then stop."""
+    If one writer fails, all are stopped and its error is raised.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
-        for query in queries:
-            query.awaitTermination()
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

@@ -22,7 +22,9 @@ class PreparedLines:
         self._spark = spark
         self._root = root
 
-    def follow(self, lines: DataFrame, header: Header, spans: Sequence[slice] = SCORING_SPANS) -> list[DataStreamWriter]:
+    def follow(
+        self, lines: DataFrame, header: Header, spans: Sequence[slice] = SCORING_SPANS
+    ) -> list[DataStreamWriter]:
         table = LineTable(lines, header)
         outputs = {"prepared": prepare_records(table.records(), spans).rows, "quarantine": table.misfits()}
         return [

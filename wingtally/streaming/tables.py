@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wingtally.dataflow import cached
 from wingtally.functions.dates import period_start, utc_date
 from wingtally.layout import ANSWER_COLUMN, COVARIATE_TYPES
-from wingtally.models.classifier import Classifier
-from wingtally.models.node_forest import NodeForest
+from wingtally.models.stored import Scorer, bounded_scorer
 from wingtally.operators.features import with_label
 from wingtally.operators.imputation import fill_values_of_totals
 from wingtally.operators.metrics import is_hit, is_pair, with_accuracy
@@ -43,11 +43,12 @@ class LivePredictions(_StreamTable):
 
     _SCHEMA = "sampling_event_id string, row_id bigint, received_at timestamp, probability double, prediction int"
 
-    def follow(self, checklists: DataFrame, model: NodeForest | Classifier) -> list[DataStreamWriter]:
+    def follow(self, checklists: DataFrame, model: Scorer) -> list[DataStreamWriter]:
         rows = checklists.dropna(subset=["sampling_event_id"]).select(
             "sampling_event_id", "row_id", "received_at", model.vector().alias("features")
         )
-        return self._for_each_batch(rows, lambda batch: self._table.merge(model.predict(batch)))
+        scorer = bounded_scorer(checklists.sparkSession, model)
+        return self._for_each_batch(rows, lambda batch: self._table.merge(scorer.predict(batch)))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("received_at").withColumnRenamed("prediction", ANSWER_COLUMN)
@@ -116,7 +117,12 @@ class DailyAccuracy(_StreamTable):
             F.lit(1).cast("bigint").alias("n_pairs"),
             is_hit().cast("bigint").alias("n_hits"),
         )
-        return self._for_each_batch(entries, lambda batch: self._table.merge_once(batch.distinct(), "entry_id"))
+
+        def count_new(batch: DataFrame) -> None:
+            with cached(batch.distinct()) as distinct:
+                self._table.merge_once(distinct, "entry_id")
+
+        return self._for_each_batch(entries, count_new)
 
     def read(self) -> DataFrame:
         return with_accuracy(self._table.read())
