@@ -80,6 +80,15 @@ def as_lines(files: dict[str, list[str]], first_id: int = 1) -> list[dict]:
     ]
 
 
+def write_text_files(folder: Path, lines: list[dict]) -> str:
+    """Write the rows of a line table as the text files that they stand for."""
+    folder.mkdir()
+    for line in lines:
+        with open(folder / line.get("file_name", "names"), "a", encoding="utf-8") as file:
+            print(line["line_text"], file=file)
+    return str(folder)
+
+
 def as_names(lines: list[str]) -> list[dict]:
     return [{"line_id": line_id, "line_text": text} for line_id, text in enumerate(lines, 1)]
 
@@ -230,4 +239,68 @@ def featureless() -> dict[str, list[dict]]:
     }
 
 
-BUILDERS = {"awkward": awkward, "narrow": narrow, "featureless": featureless, "empty": dict}
+LEARNABLE_FEATURES = ("elev_gt", "latitude", "bcr", "longitude", "elev_ned")
+LEARNABLE_SPECIES = [*(f"Species_{at}" for at in range(19, 26)), "Agelaius_phoeniceus"]
+
+
+def _learnable_checklists(rng: random.Random, n_rows: int) -> list[dict]:
+    def checklist(row_id: int) -> dict:
+        latitude = round(rng.random(), 2)
+        is_seen = (latitude > 0.3) == (rng.random() > 0.04)
+        return {
+            "row_id": row_id,
+            "sampling_event_id": rng.choice(EVENT_IDS) if row_id % 10 == 0 else f"S{row_id}",
+            "loc_id": rng.choice([None, "L0", "L0", *(f"L{rng.randrange(60)}" for _ in range(3))]),
+            "received_at": YEAR_END,
+            "agelaius_phoeniceus": rng.choice([None, *5 * ([1.0, 7.0, inf] if is_seen else [0.0, -2.0, nan])]),
+            "latitude": latitude,
+            "longitude": 2 * latitude,
+            "elev_gt": rng.choice([None, 0, 1, 2]),
+            "elev_ned": rng.choice([None, nan, -inf, 1.5, 4.0]),
+        }
+
+    return [checklist(row_id) for row_id in range(n_rows)]
+
+
+def _learnable_lines(rng: random.Random, n_rows: int, seen: list[str], not_seen: list[str]) -> list[dict]:
+    names = ["SAMPLING_EVENT_ID", "LOC_ID", "LATITUDE", "LONGITUDE", "ELEV_GT", *(f"C{at}" for at in range(5, 19))]
+
+    def record(row: dict) -> str:
+        is_seen = [row["latitude"] > south for south in (0.5, 2.0, 0.4, 0.6, 0.9, 0.7, 0.7, 0.3)]
+        is_seen[-1] ^= rng.random() < 0.04
+        elevation = rng.choice(10 * ["0", " 1", "?", ""] + ["7d"])
+        cells = [f"S0{row['row_id']}", "L1", row["latitude"], row["longitude"], elevation, *14 * [0]]
+        return ",".join(map(str, cells + [rng.choice(seen if flag else not_seen) for flag in is_seen] + ['say "hi']))
+
+    header = ",".join([*names, *LEARNABLE_SPECIES, "REMARKS"])
+    records = [record(row) for row in _learnable_checklists(rng, n_rows)]
+    return as_lines({"a.csv": [header, *records[::2], "", "S9,cut short"], "b.csv": records[1::2]})
+
+
+def learnable() -> dict[str, list[dict]]:
+    """Dirty tables with a plain rule: the target is seen north of latitude 0.3, but for 4% of the rows.
+
+    Seen is thus the commoner label. Of the features, one is constant and two are collinear.
+    """
+    rng = random.Random(9)
+    return {
+        "labeled_lines": _learnable_lines(rng, 900, 8 * ["X", " X", "1", "1.0", "12"] + ["many"], ["0", "0", "?"]),
+        "unlabeled_lines": _learnable_lines(rng, 200, ["?"], ["?"]),
+        "extract_lines": _learnable_lines(rng, 2500, 20 * ["1"] + ["2"], ["0", "?"]),
+        "feature_names": as_names([f"{name}: continuous." for name in ("Agelaius_phoeniceus", *LEARNABLE_FEATURES)]),
+        "checklists": _learnable_checklists(rng, 1200),
+        "new_checklists": _learnable_checklists(rng, 200),
+    }
+
+
+def always_seen() -> dict[str, list[dict]]:
+    """Checklists that all have the same label."""
+    tables = awkward()
+    return tables | {"checklists": [row | {"agelaius_phoeniceus": 2.0} for row in tables["checklists"]]}
+
+
+def empty() -> dict[str, list[dict]]:
+    return {}
+
+
+BUILDERS = {build.__name__: build for build in (awkward, narrow, featureless, learnable, always_seen, empty)}

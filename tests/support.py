@@ -1,11 +1,14 @@
 """Helpers shared by the tests."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wingtally.dataflow import small_table
@@ -24,6 +27,14 @@ _DUCKDB_TYPES = {
     "VARCHAR": "string",
 }
 
+# Makes small tables behave like large ones: many splits and shuffle partitions, nothing broadcast unasked.
+AS_IF_LARGE = {
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session far from UTC, so that any reliance on the session's time zone shows."""
@@ -57,6 +68,53 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def raw_records(data_dir: str, name: str) -> tuple[list[str], dict[int, list[str]]]:
+    """A line table's header and the cells of its records by ``line_id``, worked out in plain Python."""
+    lines = sorted((row["line_id"], row["line_text"].split(",")) for row in table_rows(data_dir, name))
+    header = next((cells for _, cells in lines if cells[0] == "SAMPLING_EVENT_ID"), [])
+    return header, {line_id: cells for line_id, cells in lines if len(cells) == len(header) and cells[0] != header[0]}
+
+
+def number(cell: str) -> float | None:
+    """The value of a cell, worked out in plain Python."""
+    is_numeral = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell)
+    return float(cell) if is_numeral and math.isfinite(float(cell)) else None
+
+
+def present(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def labels_by_row(data_dir: str) -> dict[int, int]:
+    counts = {row["row_id"]: row["agelaius_phoeniceus"] for row in table_rows(data_dir, "checklists")}
+    return {row_id: int(count >= 1) for row_id, count in counts.items() if count is not None}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands in for a job being killed."""
+
+
+def interrupt(*_args, **_kwargs):
+    raise Interrupted
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.toArrow().columns]))
 

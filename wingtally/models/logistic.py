@@ -23,6 +23,8 @@ class WhitenedLogistic(Estimator):
         self._regression = regression
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
+        # If the label declares two classes but holds only one, Spark predicts index 1 whichever that is.
+        dataset = dataset.withMetadata("label", {})
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True).fit(dataset)
         if not scaler.std.numNonzeros():
             return PipelineModel([self._regression.fit(dataset)])

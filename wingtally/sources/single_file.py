@@ -38,24 +38,25 @@ def write_single_file(lines: DataFrame, heading: str, folder: str) -> None:
 
 def _join_parts(spark: SparkSession, folder: str) -> str:
     """Join a folder's part files in the order of their tasks, and return the path of the result."""
-    sizes = storage.file_sizes(spark, folder, "part-*")
-    names = sorted(sizes, key=lambda name: int(name.split("-")[1]))
-    first, *others = (f"{folder}/{name}" for name in names)
-    if not others:
-        return first
-    if storage.can_concatenate(spark, folder):
-        storage.concatenate(spark, first, others)
-        return first
-
-    mounted = Path(storage.mounted_path(spark, folder))
-    (mounted / "joined").touch()
+    listed = storage.file_sizes(spark, folder, "part-*")
+    if len(listed) == 1:
+        return f"{folder}/{min(listed)}"
+    sizes = {name: listed[name] for name in sorted(listed, key=lambda name: int(name.split("-")[1])) if listed[name]}
+    if mounted := storage.mounted_path(spark, folder):
+        _copy_side_by_side(spark, sizes, Path(mounted, "joined"))
+    else:
+        storage.concatenate(spark, [f"{folder}/{name}" for name in sizes], f"{folder}/joined")
+    return f"{folder}/joined"
+
+
+def _copy_side_by_side(spark: SparkSession, sizes: dict[str, int], target: Path) -> None:
+    """Let tasks copy the target's neighbours into it. A repeated task writes the same bytes again."""
 
     def copy(part: Row) -> None:
-        # A repeated task writes the same bytes to the same place.
-        with open(mounted / part.name, "rb") as source, open(mounted / "joined", "r+b") as joined:
-            joined.seek(part.offset)
+        with open(target.with_name(part.name), "rb") as source, open(target, "r+b") as joined:
+            joined.seek(part.end - part.size)
             shutil.copyfileobj(source, joined)
 
-    offsets = accumulate((sizes[name] for name in names[:-1]), initial=0)
-    small_table(spark, zip(names, offsets, strict=True), "name string, offset bigint").foreach(copy)
-    return f"{folder}/joined"
+    target.touch()
+    parts = zip(sizes, sizes.values(), accumulate(sizes.values()), strict=True)
+    small_table(spark, parts, "name string, size bigint, end bigint").foreach(copy)

@@ -75,11 +75,12 @@ def can_concatenate(spark: SparkSession, path: str) -> bool:
     return fs.hasPathCapability(located, "fs.capability.paths.concat")
 
 
-def concatenate(spark: SparkSession, path: str, others: Sequence[str]) -> None:
-    """Have the file system append ``others`` to the file at ``path``. HDFS moves no bytes for that."""
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Have the file system join non-empty ``parts`` into a new file. HDFS moves no bytes for that."""
     fs, located = _locate(spark, path)
-    sources = spark.sparkContext._gateway.new_array(_hadoop(spark).Path, len(others))
-    sources[:] = [_locate(spark, other)[1] for other in others]
+    sources = spark.sparkContext._gateway.new_array(_hadoop(spark).Path, len(parts))
+    sources[:] = [_locate(spark, part)[1] for part in parts]
+    fs.create(located, False).close()
     fs.concat(located, sources)
 
 
