@@ -76,9 +76,9 @@ def test_forest_over_the_broadcast_limit_is_scored_in_groups(spark, forest, rows
 
 @pytest.mark.parametrize("depth", [1, 3, 6])
 def test_deep_forest_cut_off_is_the_shallow_forest(spark, forest, rows, depth):
-    cut_off = NodeForest(node_table(spark, forest).where(F.col("min_depth") <= depth), LEARNABLE_FEATURES)
+    cut_off = NodeForest(node_table(spark, forest), LEARNABLE_FEATURES).predict(rows, max_depth=depth)
     shallow = fit(presets.forest(depth), rows, LEARNABLE_FEATURES, "row_id")
-    assert_same_rows(probabilities(cut_off, rows), probabilities(shallow, rows))
+    assert_same_rows(rows_of(cut_off.select("row_id", "probability")), probabilities(shallow, rows))
 
 
 def test_depth_validation_equals_a_fit_per_depth_and_fold(rows):

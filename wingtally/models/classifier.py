@@ -22,9 +22,8 @@ PRESENCE_CLASSES = (0, SEEN)
 MAX_CLASSES = 10_000
 
 # What it costs to send and merge one task's statistics in a training pass, as a number of rows that
-# take as long to process. A perceptron's rows are far more work than those of other models.
+# take a forest of 30 trees as long to process.
 _TASK_COST_IN_ROWS = 2_500
-_PERCEPTRON_TASK_COST_IN_ROWS = 100
 
 # Keeps a task's cached rows to a few hundred megabytes.
 _MAX_ROWS_PER_TASK = 500_000
@@ -152,10 +151,16 @@ def hold_out(estimator: Estimator, rows: DataFrame, features: Sequence[str], key
 
 def _task_count(estimator: Estimator, n_rows: int, cores: int) -> int:
     """More tasks shorten the scan of a pass but lengthen its merge; the sum is least at the square root."""
-    is_perceptron = isinstance(estimator, MultilayerPerceptronClassifier)
-    balanced = math.sqrt(n_rows / (_PERCEPTRON_TASK_COST_IN_ROWS if is_perceptron else _TASK_COST_IN_ROWS))
+    balanced = math.sqrt(n_rows * _work_per_row(estimator) / _TASK_COST_IN_ROWS)
     return math.ceil(max(n_rows / _MAX_ROWS_PER_TASK, min(cores, balanced)))
 
 
+def _work_per_row(estimator: Estimator) -> float:
+    """Roughly, as a multiple of that of a forest of 30 trees."""
+    if isinstance(estimator, MultilayerPerceptronClassifier):
+        return 25
+    return estimator.getOrDefault("numTrees") / 30 if estimator.hasParam("numTrees") else 1
+
+
 def _class_array(classes: Sequence) -> Column:
     return literal_array(classes, "string" if isinstance(classes[0], str) else "int")

@@ -1,17 +1,47 @@
 """Unpenalized logistic regression that converges in few passes despite correlated features."""
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wingtally.functions.values import literal_array
 
 # A component with less than this share of the variance is rounding noise from collinear features.
 _NOISE_SHARE = 1e-12
 
 
+class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """The log-odds of class index 1 as a linear function of the unscaled features."""
+
+    terms = Param(Params._dummy(), "terms", "a coefficient per feature, then the intercept", TypeConverters.toListFloat)
+
+    def __init__(self, terms: Sequence[float] = ()):
+        super().__init__()
+        self.set(self.terms, terms)
+
+    def log_odds(self, features: Column) -> Column:
+        *coefficients, intercept = self.getOrDefault(self.terms)
+        products = F.zip_with(features, literal_array(coefficients, "double"), lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        log_odds = F.col("log_odds")
+        chances = F.array(1 / (1 + F.exp(log_odds)), 1 / (1 + F.exp(-log_odds)))
+        return dataset.withColumn("log_odds", self.log_odds(vector_to_array("features"))).withColumns(
+            {"probability": array_to_vector(chances), "prediction": (log_odds > 0).cast("double")}
+        )
+
+
 class WhitenedLogistic(Estimator):
-    """Fit ``regression`` on the principal components of the standardized features.
+    """Fit ``regression`` on the principal components of the standardized features, and rotate it back.
 
     Land cover barely changes between years, and on such nearly equal features the optimizer needs
     hundreds of passes. Without a penalty, rotating the features leaves the best model the same, and
@@ -22,27 +52,21 @@ class WhitenedLogistic(Estimator):
         super().__init__()
         self._regression = regression
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> LogisticModel:
         # If the label declares two classes but holds only one, Spark predicts index 1 whichever that is.
         dataset = dataset.withMetadata("label", {})
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True).fit(dataset)
-        if not scaler.std.numNonzeros():
-            return PipelineModel([self._regression.fit(dataset)])
-        pca = PCA(k=scaler.std.size, inputCol="standardized", outputCol="rotated").fit(scaler.transform(dataset))
+        mean, std = scaler.mean.toArray(), scaler.std.toArray()
+        if not std.any():
+            return LogisticModel([*np.zeros_like(std), self._regression.fit(dataset).intercept])
+
+        standardized = scaler.transform(dataset)
+        pca = PCA(k=std.size, inputCol="standardized", outputCol="rotated").fit(standardized)
         rank = int(np.sum(pca.explainedVariance.toArray() > _NOISE_SHARE))
-        stages = [scaler, pca, VectorSlicer(inputCol="rotated", outputCol="components", indices=range(rank))]
-        regression = self._regression.copy().setFeaturesCol("components")
-        return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(dataset))])
-
-
-def raw_coefficients(model: PipelineModel) -> tuple[np.ndarray, float]:
-    """The log-odds of class index 1 per unscaled unit of each feature, and the intercept."""
-    *rotation, regression = model.stages
-    weights = regression.coefficients.toArray()
-    if not rotation:
-        return np.zeros_like(weights), regression.intercept
-    scaler, pca, _ = rotation
-    std = scaler.std.toArray()
-    standardized = pca.pc.toArray()[:, : weights.size] @ weights
-    coefficients = np.divide(standardized, std, out=np.zeros_like(std), where=std > 0)
-    return coefficients, regression.intercept - float(coefficients @ scaler.mean.toArray())
+        leading = VectorSlicer(inputCol="rotated", outputCol="components", indices=range(rank))
+        components = leading.transform(pca.transform(standardized))
+        fitted = self._regression.copy().setFeaturesCol("components").fit(components)
+
+        per_std = pca.pc.toArray()[:, :rank] @ fitted.coefficients.toArray()
+        coefficients = np.divide(per_std, std, out=np.zeros_like(std), where=std > 0)
+        return LogisticModel([*coefficients, fitted.intercept - coefficients @ mean])

@@ -5,6 +5,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 
@@ -32,15 +33,15 @@ def by_kind(kind: str, n_features: int) -> Estimator:
 
 
 def forest(max_depth: int = 10, trees: int = 30, bins: int = 100) -> RandomForestClassifier:
-    """The production forest. Caching each row's node spares every level a walk from the root."""
-    return RandomForestClassifier(
+    """The production forest. Deep trees cache each row's node rather than travel with every task."""
+    return _Forest(
         impurity="gini",
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=bins,
         featureSubsetStrategy="sqrt",
         minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**max_depth > MAX_LEAVES_PER_TREE else 0.0,
-        cacheNodeIds=True,
+        cacheNodeIds=max_depth > 10,
         seed=DEFAULT_SEED,
     )
 
@@ -65,3 +66,16 @@ def perceptron(n_features: int) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
         layers=[n_features, *HIDDEN_LAYERS, 2], maxIter=400, tol=1e-10, blockSize=128, seed=1234
     )
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """Unless ``trees`` is a plain property, PySpark fetches all of them after each fit, which takes seconds."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees

@@ -7,17 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import concurrently, small_table, union_all
-from wingtally.functions.values import literal_array
 from wingtally.models import presets
-from wingtally.models.classifier import (
-    SEEN,
-    Classifier,
-    as_model_input,
-    fit,
-    label_index,
-    predict,
-)
-from wingtally.models.logistic import raw_coefficients
+from wingtally.models.classifier import SEEN, Classifier, as_model_input, fit, label_index, predict
 from wingtally.operators.metrics import binary_outcomes, is_hit
 from wingtally.operators.sampling import TEST, TRAIN, in_sample, on_side
 
@@ -107,14 +98,11 @@ def logistic_terms(rows: DataFrame, features: Sequence[str], key: str) -> DataFr
     classifier = fit(presets.logistic(), rows, features, key) if has_both_labels else None
     if classifier is None:
         return small_table(spark, [], schema)
-    sign = 1 if classifier.classes[1] == SEEN else -1
-    weights, intercept = (sign * part for part in raw_coefficients(classifier.model))
-    terms = F.zip_with("features", literal_array(weights, "double"), lambda value, weight: value * weight)
-    log_odds = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
-    fitted = rows.select("label", log_odds.alias("log_odds"))
+    model, sign = classifier.final_stage, 1 if classifier.classes[1] == SEEN else -1
+    fitted = rows.select("label", (sign * model.log_odds(F.col("features"))).alias("log_odds"))
     n_used, log_loss = fitted.agg(F.count("*"), F.avg(_log_loss(F.col("log_odds")))).first()
-    coefficients = [*zip(features, weights, strict=True), ("intercept", intercept)]
-    return small_table(spark, [(term, value + 0.0, n_used, log_loss) for term, value in coefficients], schema)
+    terms = zip([*features, "intercept"], model.getOrDefault(model.terms), strict=True)
+    return small_table(spark, [(term, sign * value or 0.0, n_used, log_loss) for term, value in terms], schema)
 
 
 def feature_importance(spark: SparkSession, forest: Classifier | None) -> DataFrame:

@@ -19,7 +19,9 @@ def link_nodes(nodes: pa.Table) -> dict[str, np.ndarray]:
     tree_no, node_no = (nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no"))
     keys, first = np.unique((tree_no << 32) + node_no, return_index=True)
     node_no = node_no[first]
-    feature, threshold, share = (nodes[name].to_numpy()[first] for name in ("feature_pos", "threshold", "seen_share"))
+    feature, threshold, share, min_depth = (
+        nodes[name].to_numpy()[first] for name in ("feature_pos", "threshold", "seen_share", "min_depth")
+    )
     wanted = (keys + node_no)[:, None] + [0, 1]
     found = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
     moves_on = (keys[found] == wanted) & ((feature >= 0) & np.isfinite(threshold))[:, None]
@@ -29,10 +31,11 @@ def link_nodes(nodes: pa.Table) -> dict[str, np.ndarray]:
         "feature": np.maximum(feature, 0),
         "threshold": threshold,
         "share": share,
+        "min_depth": min_depth,
     }
 
 
-def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array) -> pa.Array:
+def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array, max_depth: int | None) -> pa.Array:
     """Move rows down all trees level by level, and add up for each row the shares where it stops."""
     values = vectors.flatten().to_numpy()
     starts = np.arange(len(vectors)) * (values.size // max(len(vectors), 1))
@@ -42,6 +45,8 @@ def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array) -> pa.Array:
         while not np.array_equal(previous, at):
             goes_right = values.take(rows + trees["feature"].take(at)) > trees["threshold"].take(at)
             previous, at = at, trees["children"].take(2 * at + goes_right)
+            if max_depth is not None:
+                at = np.where(trees["min_depth"].take(at) <= max_depth, at, previous)
         # Adding tree by tree rounds a row's total alike in batches of any size.
         totals.append(trees["share"].take(at).cumsum(axis=0)[-1])
     return pa.array(np.concatenate(totals))
