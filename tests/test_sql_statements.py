@@ -1,13 +1,35 @@
 """Every query that has a SQL statement returns exactly its rows, names and types."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from tests.datasets import BUILDERS
 from tests.support import assert_matches_sql
 from wingtally.plans.catalog import QUERIES, STATEMENTS
 
+_BUILT = {name: BUILDERS[name]() for name in ("awkward", "narrow", "featureless", "empty")}
+_CONTENTS = {name: {table: repr(rows) for table, rows in tables.items()} for name, tables in _BUILT.items()}
+
+
+def differing_sets(statement: str) -> list[str]:
+    """The built sets of tables, leaving out those that equal an earlier one in all that a statement reads."""
+    words, sets = set(re.findall(r"\w+", statement)), {}
+    for name, contents in _CONTENTS.items():
+        sets.setdefault(tuple(rows for table, rows in contents.items() if table in words), name)
+    return list(sets.values())
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "narrow", "featureless", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [(name, tables) for name, statement in STATEMENTS.items() for tables in ("sf0.01", *differing_sets(statement))],
+)
 def test_query_matches_its_statement(spark, data_dir, name, tables):
     folder = data_dir(tables)
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []

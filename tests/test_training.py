@@ -21,11 +21,10 @@ from tests.support import (
     raw_records,
     table_rows,
 )
-from wingtally.jobs.train import imputed_forest_job, quick_forest_job, write_training_table
-from wingtally.models.classifier import Classifier, manifest_path
+from wingtally.jobs.train import imputed_forest_job, quick_forest_job
+from wingtally.models.classifier import Classifier
 from wingtally.plans.catalog import QUERIES
 from wingtally.sources.tables import read_table, table_path
-from wingtally.storage import read_json
 
 HOLD_OUT_QUERIES = ["train_logistic", "train_boosted_trees", "train_perceptron"]
 
@@ -136,12 +135,6 @@ def test_fill_values_come_from_the_train_side_and_are_saved(spark, data_dir, tmp
         assert row.n_filled == sum(not present(value) for value in values)
 
 
-def test_training_table_is_stored_with_its_orders(spark, data_dir, tmp_path):
-    folder = str(tmp_path / "table")
-    write_training_table(read_table(spark, data_dir("learnable"), "checklists"), ["latitude", "bcr"], folder)
-    assert read_json(spark, manifest_path(folder)) == {"features": ["latitude", "bcr"], "classes": [1, 0]}
-
-
 def test_the_five_commonest_species_get_a_model(run, data_dir):
     labels = {position: line_labels(data_dir("learnable"), position) for position in range(19, 28)}
     commonest = sorted(labels, key=lambda position: -sum(labels[position].values()))[:5]

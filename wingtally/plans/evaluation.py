@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wingtally.jobs.exports import publish_predictions
 from wingtally.operators.metrics import accuracy_breakdown, class_metrics, confusion, overall_metrics
 from wingtally.operators.roc import auc_of_predictions, auc_of_probabilities, sweep_thresholds
-from wingtally.operators.runs import compare_runs, decode_entries, depth_scoreboard, run_scoreboard
+from wingtally.operators.runs import compare_runs, depth_scoreboard, run_scoreboard
 from wingtally.plans import sql_terms as sql
-from wingtally.sources.delimited import write_csv_by
 from wingtally.sources.tables import read_table
 from wingtally.storage import scratch_folder
 
@@ -192,10 +192,7 @@ def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Index 0 is a run's commonest class, so publishing indexes inverts any run in which seen is commoner.
     """
-    decoded = decode_entries(_log(spark, data_dir), _runs(spark, data_dir))
-    published = decoded.select("run_id", "sampling_event_id", "predicted_class")
-    write_csv_by(published, scratch_folder(spark, "decoded"), "run_id")
-    return decoded
+    return publish_predictions(_log(spark, data_dir), _runs(spark, data_dir), scratch_folder(spark, "decoded"))
 
 
 DECODE_PREDICTIONS_SQL = """

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wingtally.dataflow import lookup_join, store
 from wingtally.functions.labels import label_of_count
 from wingtally.functions.values import feature_vector
-from wingtally.jobs.train import write_training_table
+from wingtally.jobs.exports import write_class_list, write_training_table
 from wingtally.layout import TARGET_COLUMN
 from wingtally.operators.columns import cast_to_double, map_columns, rename_columns, select_columns
-from wingtally.operators.features import rank_classes, target_classes, with_label
+from wingtally.operators.features import with_label
 from wingtally.operators.parsing import cast_features
 from wingtally.plans import sql_terms as sql
 from wingtally.plans.inputs import feature_list, line_table
@@ -26,9 +25,7 @@ BINARIZE_LABEL_SQL = f"SELECT row_id, sampling_event_id, {sql.LABEL} AS label FR
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the target's raw values by frequency, save that list for decoding, and index each record."""
-    records = store(target_classes(line_table(spark, data_dir, "labeled_lines").records()))
-    classes = store(rank_classes(records, "class_value"), scratch_folder(spark, "classes"))
-    return lookup_join(records, classes, "class_value").select("line_id", *classes.columns)
+    return write_class_list(line_table(spark, data_dir, "labeled_lines").records(), scratch_folder(spark, "classes"))
 
 
 LABEL_INDEX_SQL = f"""

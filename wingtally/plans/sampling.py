@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wingtally.dataflow import store
 from wingtally.functions.draws import event_key
+from wingtally.jobs.exports import write_split
 from wingtally.layout import TARGET_COLUMN
 from wingtally.operators.features import labeled
-from wingtally.operators.sampling import LARGE_FRACTION, in_sample, nested_samples, with_fold, with_side
+from wingtally.operators.sampling import LARGE_FRACTION, in_sample, nested_samples, with_fold
 from wingtally.sources.tables import read_table
 from wingtally.storage import scratch_folder
 
@@ -32,8 +32,7 @@ WHERE draw < 0.2
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the checklists in a train and a test folder, 70/30 by event, and return each row's side."""
-    sides = with_side(read_table(spark, data_dir, "checklists"), event_key())
-    stored = store(sides, scratch_folder(spark, "split"), partition_by=["side"])
+    stored = write_split(read_table(spark, data_dir, "checklists"), scratch_folder(spark, "split"))
     return stored.select("row_id", "sampling_event_id", "side")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from wingtally.storage import count_files, read_json, unique_name, write_json
+from wingtally.storage import count_files, exists, read_json, unique_name, write_json
 
 
 class Journal:
@@ -24,7 +24,9 @@ class Journal:
 
     def latest(self) -> dict:
         """The current state; empty before the first commit."""
-        version = count_files(self._spark, self.path("_journal"), "*.json")
+        version = self._version or count_files(self._spark, self.path("_journal"), "*.json")
+        while exists(self._spark, self._entry(version + 1)):
+            version += 1
         if version != self._version:
             self._version, self._state = version, read_json(self._spark, self._entry(version))
         return self._state

@@ -12,7 +12,7 @@ from wingtally.storage import folder_bytes, unique_name
 
 REWRITE_LIMIT_BYTES = 32 << 20
 
-Transform = Callable[[DataFrame], DataFrame]
+type Transform = Callable[[DataFrame], DataFrame]
 
 
 class MergedTable:
@@ -47,29 +47,32 @@ class MergedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Merge rows of the table's columns. A replay is harmless if ``combine`` ignores repeats."""
-        stored = self._journal.latest().get("rows", [])
-        self._journal.commit(rows=self._add("rows", stored, rows.select(*self._columns), self._combine))
+        self._journal.commit(rows=self._add_rows(self._journal.latest(), rows))
+
+    def merge_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Merge a stream's batch unless it is a replay, which would inflate counts and sums."""
+        state = self._journal.latest()
+        if batch_no > state.get("batch_no", -1):
+            self._journal.commit(rows=self._add_rows(state, rows), batch_no=batch_no)
 
     def merge_once(self, rows: DataFrame, id_column: str) -> None:
-        """Merge only the rows whose id no earlier call has seen.
+        """Merge only the rows whose id no earlier call has seen, in whichever batch they come again.
 
-        For counts and sums, which a replay would inflate. The ids are stored beside the table by
-        the same journal entry. They must be unique within ``rows``, which are read several times.
+        The ids are stored beside the table by the same journal entry. They must be unique within
+        ``rows``, which are read several times.
         """
         state = self._journal.latest()
-        stored, seen = state.get("rows", []), state.get("ids", [])
-        ids = rows.select(id_column)
+        ids, seen = rows.select(id_column), state.get("ids", [])
         if seen:
             # Ids mostly rise, so their range lets Parquet skip nearly all stored ones.
             lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
             in_range = self._scan(seen, ids.schema).where(F.col(id_column).between(lowest, highest))
             # Repeats are rare. Looking for them by id alone usually spares the whole rows a join.
-            repeats = ids.join(in_range, id_column, "left_semi")
+            repeats = in_range.join(ids, id_column, "left_semi")
             if not repeats.isEmpty():
                 rows = rows.join(repeats, id_column, "left_anti")
         self._journal.commit(
-            rows=self._add("rows", stored, rows.select(*self._columns), self._combine),
-            ids=self._add("ids", seen, rows.select(id_column), lambda merged: merged),
+            rows=self._add_rows(state, rows), ids=self._add("ids", seen, rows.select(id_column), lambda merged: merged)
         )
 
     def compact(self) -> None:
@@ -80,7 +83,8 @@ class MergedTable:
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Others under the root can go once their readers are done."""
-        return self._paths([folder for folders in self._journal.latest().values() for folder in folders])
+        state = self._journal.latest()
+        return self._paths([*state.get("rows", []), *state.get("ids", [])])
 
     def _read(self, folders: list[dict]) -> DataFrame:
         if not folders:
@@ -88,6 +92,9 @@ class MergedTable:
         rows = self._scan(folders, self._schema)
         return rows if len(folders) == 1 else self._combine(rows).select(*self._columns)
 
+    def _add_rows(self, state: dict, rows: DataFrame) -> list[dict]:
+        return self._add("rows", state.get("rows", []), rows.select(*self._columns), self._combine)
+
     def _add(self, kind: str, folders: list[dict], rows: DataFrame, combine: Transform) -> list[dict]:
         """Write ``rows`` together with the folders that are due for a rewrite; return the new list."""
         sizes = [folder["bytes"] for folder in folders]

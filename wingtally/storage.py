@@ -19,12 +19,17 @@ _OWN_SCRATCH = unique_name("wingtally")
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, inside the shared folder named by ``spark.checkpoint.dir``."""
+    if not _shared_folder(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wingtally-"))
     return f"{_shared_folder(spark)}/{_OWN_SCRATCH}/{unique_name(purpose)}"
 
 
 def remove_scratch(spark: SparkSession) -> None:
     """Delete what this process wrote to scratch folders. Results that read from them become unusable."""
-    _delete(spark, f"{_shared_folder(spark)}/{_OWN_SCRATCH}")
+    if shared := _shared_folder(spark):
+        _delete(spark, f"{shared}/{_OWN_SCRATCH}")
 
 
 @contextmanager
@@ -109,14 +114,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wingtally-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or "").rstrip("/")
 
 
 def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:

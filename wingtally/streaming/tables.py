@@ -17,7 +17,7 @@ from wingtally.models.stored import Scorer, bounded_scorer
 from wingtally.operators.features import with_label
 from wingtally.operators.imputation import fill_values_of_totals
 from wingtally.operators.metrics import is_hit, is_pair, with_accuracy
-from wingtally.operators.statistics import TOTALS_SCHEMA, column_totals
+from wingtally.operators.statistics import column_totals
 from wingtally.operators.versions import latest_per_key
 from wingtally.sources.merged_table import MergedTable
 
@@ -33,9 +33,10 @@ class _StreamTable(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce stored and new rows to one per key."""
 
-    def _for_each_batch(self, stream: DataFrame, update: Callable[[DataFrame], None]) -> list[DataStreamWriter]:
+    def _for_each_batch(self, stream: DataFrame, update: Callable[[DataFrame, int], None]) -> list[DataStreamWriter]:
+        """A writer that calls ``update`` with each batch and its number."""
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
-        return [writer.foreachBatch(lambda batch, _: update(batch))]
+        return [writer.foreachBatch(update)]
 
 
 class LivePredictions(_StreamTable):
@@ -48,7 +49,7 @@ class LivePredictions(_StreamTable):
             "sampling_event_id", "row_id", "received_at", model.vector().alias("features")
         )
         scorer = bounded_scorer(checklists.sparkSession, model)
-        return self._for_each_batch(rows, lambda batch: self._table.merge(scorer.predict(batch)))
+        return self._for_each_batch(rows, lambda batch, _: self._table.merge(scorer.predict(batch)))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("received_at").withColumnRenamed("prediction", ANSWER_COLUMN)
@@ -60,13 +61,14 @@ class LivePredictions(_StreamTable):
 class RunningFillValues(_StreamTable):
     """Each covariate's mean and fill value so far. The state is three numbers per covariate."""
 
-    _SCHEMA = TOTALS_SCHEMA
+    _SCHEMA = "col_name string, n_present bigint, n_missing bigint, mean_value double, fill_value double"
 
     def follow(self, checklists: DataFrame) -> list[DataStreamWriter]:
-        return self._for_each_batch(column_totals(checklists, COVARIATE_TYPES), self._table.merge)
+        fill_values = fill_values_of_totals(column_totals(checklists, COVARIATE_TYPES))
+        return self._for_each_batch(fill_values, lambda batch, _: self._table.merge(batch))
 
     def read(self) -> DataFrame:
-        return fill_values_of_totals(self._table.read())
+        return self._table.read()
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         # Running counts only grow, so the highest are the newest.
@@ -74,30 +76,28 @@ class RunningFillValues(_StreamTable):
 
 
 class LabelBalance(_StreamTable):
-    """Sightings per site and UTC month of the visit. Tasks count first, so a busy site is no burden."""
+    """Sightings per site and UTC month of the visit. Tasks count first, so a busy site is no burden.
+
+    No month is ever closed, so the counts are kept in the stored table and not in executor state.
+    """
 
     _SCHEMA = "loc_id string, month_start date, n_seen bigint, n_not_seen bigint, n_unlabeled bigint"
 
     def follow(self, checklists: DataFrame) -> list[DataStreamWriter]:
         label = F.col("label")
-        counts = (
-            with_label(checklists)
-            .groupBy("loc_id", period_start(F.col("observed_at"), "month").alias("month_start"))
-            .agg(
-                F.count_if(label == 1).alias("n_seen"),
-                F.count_if(label == 0).alias("n_not_seen"),
-                F.count_if(label.isNull()).alias("n_unlabeled"),
-            )
+        counters = {"n_seen": label.eqNullSafe(1), "n_not_seen": label.eqNullSafe(0), "n_unlabeled": label.isNull()}
+        visits = with_label(checklists).select(
+            "loc_id",
+            period_start(F.col("observed_at"), "month").alias("month_start"),
+            *[applies.cast("bigint").alias(name) for name, applies in counters.items()],
         )
-        return self._for_each_batch(counts, self._table.merge)
+        return self._for_each_batch(visits, self._table.merge_batch)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("seen_share", F.expr("try_divide(n_seen, n_seen + n_not_seen)"))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        # Running counts only grow, so the highest are the newest.
-        newest = [F.max(name).alias(name) for name in ("n_seen", "n_not_seen", "n_unlabeled")]
-        return rows.groupBy("loc_id", "month_start").agg(*newest)
+        return _add_up(rows, "loc_id", "month_start")
 
 
 class DailyAccuracy(_StreamTable):
@@ -118,7 +118,7 @@ class DailyAccuracy(_StreamTable):
             is_hit().cast("bigint").alias("n_hits"),
         )
 
-        def count_new(batch: DataFrame) -> None:
+        def count_new(batch: DataFrame, _: int) -> None:
             with cached(batch.distinct()) as distinct:
                 self._table.merge_once(distinct, "entry_id")
 
@@ -128,5 +128,8 @@ class DailyAccuracy(_StreamTable):
         return with_accuracy(self._table.read())
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("n_pairs", "n_hits")]
-        return rows.groupBy("run_id", "scored_date").agg(*totals)
+        return _add_up(rows, "run_id", "scored_date")
+
+
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
