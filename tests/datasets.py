@@ -33,7 +33,7 @@ EVENT_IDS = [
 NUMBERS = ["0", "-0", "00", "1", " 7 ", "+5", "-3", "1.", ".5", "0.999", "1.0", "1e2", "2.5E-3", "1e-999"]
 GAPS = ["", " ", "?", " ? "]
 JUNK = ["x", "many", "7d", "NaN", "Infinity", "1e999", "0x1F", "１２", "1 2", "\t1", "1 ", ".", "-", "1e", "Xa"]
-MARKED = ["X", " X", "X  ", "1?", "??", "?.5", 'a"b', '"', "é沼🐦", "back\\slash"]
+MARKED = ["X", " X", "X  ", "1?", "??", "?.5", 'a"b', '"', "é沼🐦", "back\\slash", "a\rb", "\0"]
 
 # Cells from which a column draws its values, one list for each way its type can turn out.
 _COLUMN_KINDS = [

@@ -67,6 +67,12 @@ def test_any_cells_can_be_kept_or_picked(spark, data):
     ]
 
 
+def test_hundreds_of_separate_cells_can_be_kept(spark):
+    cells = [str(position) if position % 7 else "" for position in range(1000)]
+    [kept] = apply(spark, lambda line: keep_cells(line, 1000, range(0, 1000, 3)), [",".join(cells)])
+    assert kept == ",".join(cells[::3])
+
+
 def test_label_of_a_count(spark):
     counts = [None, nan, -inf, -1.0, 0.0, 0.999, 1.0, 2.5, inf]
     assert apply(spark, label_of_count, counts, "double") == [None, 0, 0, 0, 0, 0, 1, 1, 1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.datasets import LEARNABLE_FEATURES
 from tests.support import accuracy, assert_same_rows, rows_of
-from wingtally.dataflow import store
+from wingtally.dataflow import small_table, store
 from wingtally.models import presets
 from wingtally.models.classifier import Classifier, fit
 from wingtally.models.node_forest import NodeForest, node_table
@@ -114,3 +114,11 @@ def test_logistic_fit_reaches_the_optimum_despite_constant_and_collinear_feature
     assert terms["intercept"].log_loss == pytest.approx(log_loss(published))
     assert terms["intercept"].log_loss == pytest.approx(log_loss(newton))
     assert terms["bcr"].coefficient == 0
+
+
+@pytest.mark.parametrize("spread", [0.0, 1e300], ids=["constant", "overflowing"])
+def test_logistic_fit_on_useless_features_gives_the_label_share(spark, spread):
+    made_up = [(no, int(no % 4 == 0), [7.0, spread * (no % 5)]) for no in range(40)]
+    useless = small_table(spark, made_up, "row_id bigint, label int, features array<double>")
+    fitted = fit(presets.logistic(), useless, ["bcr", "latitude"], "row_id")
+    assert [probability for _, probability in probabilities(fitted, useless)] == pytest.approx(40 * [0.25])

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from operator import call
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -71,6 +72,11 @@ def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions, such as writes to different folders, at the same time."""
+    concurrently(spark, call, actions)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

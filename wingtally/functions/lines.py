@@ -6,6 +6,7 @@ stretches whose cells are needed.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from wingtally.layout import HEADER_PREFIX, MISSING_MARKER, PRESENCE_MARKER
 # Splitting this many unwanted cells costs about as much as locating one more stretch.
 _CHEAP_GAP = 8
 
+# Locating this many stretches costs about as much as splitting the whole line once.
+_MAX_SPANS = 32
+
 
 def is_header_line(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
@@ -44,18 +48,19 @@ def cell_span(line: Column, width: int, span: range) -> Column:
 
 def keep_cells(line: Column, width: int, positions: Iterable[int]) -> Column:
     """A ``width``-cell line reduced to the cells at ``positions``."""
-    return F.concat_ws(",", *[cell_span(line, width, span) for span in _spans(positions)])
+    spans = _spans(positions)
+    if len(spans) > _MAX_SPANS:
+        return F.concat_ws(",", _elements(F.split(line, ","), chain(*spans)))
+    return F.concat_ws(",", *[cell_span(line, width, span) for span in spans])
 
 
 def pick_cells(line: Column, width: int, positions: Sequence[int | None]) -> Column:
     """An array of the cells at ``positions``, in that order. ``None`` gives an empty cell."""
     wanted = [position for position in positions if position is not None]
-    covered = [position for span in _spans(wanted, _CHEAP_GAP) for position in span]
+    covered = list(chain(*_spans(wanted, _CHEAP_GAP)))
     slots = {position: slot for slot, position in enumerate([None, *covered])}
-    order = literal_array([slots[position] for position in positions], "int")
     cells = F.split(F.concat(F.lit(","), keep_cells(line, width, covered)), ",")
-    # The outer transform binds the split to a variable, so it runs once, not once per position.
-    return F.transform(F.array(cells), lambda bound: F.transform(order, lambda slot: bound[slot]))[0]
+    return _elements(cells, [slots[position] for position in positions])
 
 
 def replace_missing(line: Column, replacement: str) -> Column:
@@ -86,6 +91,12 @@ def presence_prefix_to_one(line: Column) -> Column:
     return F.regexp_replace(line, f", ?{PRESENCE_MARKER}", ",1")
 
 
+def _elements(array: Column, indexes: Iterable[int]) -> Column:
+    order = literal_array(indexes, "int")
+    # The outer transform binds the array to a variable, so it is computed once, not once per index.
+    return F.transform(F.array(array), lambda bound: F.transform(order, lambda index: bound[index]))[0]
+
+
 def _bytes_of_cells(line: Column, cells: int) -> Column:
     """The size of the first ``cells`` cells, or of the last if negative, each with one comma."""
     return F.octet_length(F.substring_index(line, ",", cells)) + 1 if cells else F.lit(0)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wingtally.dataflow import side_by_side
 from wingtally.functions.dates import day_start, period_start
 from wingtally.functions.values import is_finite
 from wingtally.layout import COVARIATE_TYPES
@@ -29,8 +30,12 @@ class CurrentChecklists:
 
     def merge(self, delivery: DataFrame) -> None:
         has_id = F.col("sampling_event_id").isNotNull()
-        self._without_id.merge(delivery.where(~has_id))
-        self._events.merge_once(delivery.where(has_id).withColumn("n_versions", F.lit(1).cast("bigint")), "row_id")
+        versions = delivery.where(has_id).withColumn("n_versions", F.lit(1).cast("bigint"))
+        side_by_side(
+            delivery.sparkSession,
+            lambda: self._events.merge_once(versions, "row_id"),
+            lambda: self._without_id.merge(delivery.where(~has_id)),
+        )
 
     def read(self) -> DataFrame:
         return self._events.read()

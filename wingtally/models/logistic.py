@@ -57,8 +57,10 @@ class WhitenedLogistic(Estimator):
         dataset = dataset.withMetadata("label", {})
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True).fit(dataset)
         mean, std = scaler.mean.toArray(), scaler.std.toArray()
-        if not std.any():
-            return LogisticModel([*np.zeros_like(std), self._regression.fit(dataset).intercept])
+        if not (std.any() and np.isfinite(std).all()):
+            # Features that are all constant, or whose variance overflows, have no principal components.
+            fitted = self._regression.fit(dataset)
+            return LogisticModel([*fitted.coefficients.toArray(), fitted.intercept])
 
         standardized = scaler.transform(dataset)
         pca = PCA(k=std.size, inputCol="standardized", outputCol="rotated").fit(standardized)
