@@ -44,7 +44,7 @@ def run(spark, inputs, tmp_path, capsys, caplog):
     [
         ("check {labeled_lines} {feature_names}", ["b.csv|absent", "elev_ned", "bad_label"]),
         ("schema {labeled_lines}", ["LATITUDE", "double"]),
-        ("ingest {labeled_lines} {feature_names} {out}", ["bad_feature"]),
+        ("ingest {labeled_lines} {feature_names} {out}", ["bad_feature", "count as missing: bcr, elev_ned"]),
         ("train-quick {labeled_lines} {out}/sample {feature_names} --fraction 0.2", ["test weighted_precision: 0."]),
         ("train-large {extract_lines} {feature_names}", ["test weighted_precision: 0.9"]),
         ("train-species {labeled_lines} {feature_names} {out}/models --species 1", ["Agelaius_phoeniceus"]),

@@ -18,6 +18,7 @@ from wingtally.models.studies import logistic_terms
 from wingtally.models.tuning import validate_depths
 from wingtally.operators.sampling import FOLDS, with_fold
 from wingtally.plans.inputs import labeled_vectors
+from wingtally.sources.tables import NODE_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,13 @@ def test_exported_nodes_score_like_the_forest(spark, forest, rows, tmp_path):
         export_nodes(spark, replace(forest, fill_values=(1.0,) * 5), str(tmp_path / "other"))
 
 
+def test_exact_tie_is_not_seen(spark, rows):
+    """Added up in this order as plain doubles, the shares would come to a little over 3."""
+    stumps = [(no, no, 1, None, None, share) for no, share in enumerate([0.8, 0.9, 0.7, 0.2, 0.1, 0.3])]
+    tied = NodeForest(small_table(spark, stumps, NODE_SCHEMA), LEARNABLE_FEATURES).predict(rows)
+    assert set(rows_of(tied.select("probability", "prediction"))) == {(0.5, 0)}
+
+
 def test_forest_over_the_broadcast_limit_is_scored_in_groups(spark, forest, rows):
     assert bounded_scorer(spark, forest) is forest
     grouped = bounded_scorer(spark, forest, limit_nodes=forest.final_stage.totalNumNodes // 3)

@@ -239,3 +239,10 @@ def test_reports_keep_their_rows_when_no_model_can_be_fitted(run):
     assert {row.prediction for row in run("train_per_species_forests", "featureless")} == {None}
     assert [row.accuracy for row in run("forest_sample_curve", "empty")] == [None, None, None]
     assert run("forest_depth_grid", "narrow") == run("logistic_coefficients", "always_seen") == []
+
+
+@pytest.mark.parametrize("name", ["train_logistic", "train_boosted_trees", "train_on_imputed", "out_of_fold_by_site"])
+def test_corrupt_values_cost_no_row_its_prediction(run, data_dir, name):
+    rows = run(name, "awkward")
+    assert sorted((row.row_id, row.label) for row in rows) == sorted(labels_by_row(data_dir("awkward")).items())
+    assert {row.prediction for row in rows} <= {0, 1}

@@ -158,7 +158,7 @@ def _task_count(estimator: Estimator, n_rows: int, cores: int) -> int:
 def _work_per_row(estimator: Estimator) -> float:
     """Roughly, as a multiple of that of a forest of 30 trees."""
     if isinstance(estimator, MultilayerPerceptronClassifier):
-        return 25
+        return 6
     return estimator.getOrDefault("numTrees") / 30 if estimator.hasParam("numTrees") else 1
 
 

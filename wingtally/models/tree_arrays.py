@@ -47,9 +47,9 @@ def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array, max_depth: int
             previous, at = at, trees["children"].take(2 * at + goes_right)
             if max_depth is not None:
                 at = np.where(trees["min_depth"].take(at) <= max_depth, at, previous)
-        # Adding tree by tree gives a row the same total, to the last bit, in batches of any size.
-        totals.append(trees["share"].take(at).cumsum(axis=0)[-1])
-    return pa.array(np.concatenate(totals))
+        # Extended precision keeps rounding errors from tipping an exact tie.
+        totals.append(trees["share"].take(at).sum(axis=0, dtype=np.longdouble))
+    return pa.array(np.concatenate(totals).astype(np.float64))
 
 
 def number_nodes(tree: pa.Table) -> pa.Table:
