@@ -10,9 +10,7 @@ import pytest
 from tests import datasets
 from tests.support import data_files
 from wingtally.cli import build_parser
-from wingtally.jobs.upserts import CurrentChecklists
 from wingtally.streaming.lines import PreparedLines
-from wingtally.streaming.tables import LivePredictions
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +81,17 @@ def test_train_then_export_then_score_in_batch_and_stream(spark, run, tmp_path):
     [by_model], [by_nodes] = (data_files(tmp_path / name / "submission") for name in ("by-model", "by-nodes"))
     assert by_model.read_text() == by_nodes.read_text()
 
-    run("stream-score {feature_names} {out}/model {checklists_inbox} {out}/live")
-    run("merge checklists {checklists_inbox} {out}/current")
-    live, current = LivePredictions(spark, str(tmp_path / "live")), CurrentChecklists(spark, str(tmp_path / "current"))
-    assert sorted(live.read().select("row_id").collect()) == sorted(current.read().select("row_id").collect())
+    run("stream-score {feature_names} {out}/model {checklists_inbox} {out}/live --output {out}/predictions")
+    run("merge checklists {checklists_inbox} {out}/current --output {out}/events")
+    predictions, events = (spark.read.parquet(str(tmp_path / name)) for name in ("predictions", "events"))
+    assert sorted(predictions.select("row_id").collect()) == sorted(events.select("row_id").collect())
+
+
+def test_whole_run_from_a_stored_line_table(run):
+    assert "903 lines" in run("load-lines {labeled_lines} {out}/lines.parquet")
+    assert "answers in" in run("run {out}/lines.parquet {unlabeled_lines} {feature_names} {out}/work --allow C5")
+    with pytest.raises(ValueError, match="must end in"):
+        run("load-lines {labeled_lines} {out}/lines")
 
 
 def test_stream_prepare(spark, run, tmp_path):

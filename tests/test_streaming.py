@@ -73,9 +73,14 @@ def test_prepared_lines_resume_and_quarantine(spark, data_dir, tmp_path):
     assert sorted(rows_of(job.quarantine().select("line_id", "line_text"))) == sorted(misfits)
 
 
-def test_replay_delivers_a_whole_table_in_several_batches(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_delivers_a_whole_table_in_several_batches(spark, data_dir, tmp_path, n_files):
+    rows, folder = table_rows(data_dir("awkward"), "checklists"), tmp_path / "checklists.parquet"
+    folder.mkdir()
+    for file_no in range(n_files):
+        datasets.write_table(folder / f"{file_no}.parquet", "checklists", rows[file_no::n_files])
     sizes = []
-    writer = replay_table(spark, data_dir("awkward"), "checklists", ["row_id"]).writeStream
-    writer = writer.option("checkpointLocation", str(tmp_path))
+    writer = replay_table(spark, str(tmp_path), "checklists", ["row_id"]).writeStream
+    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
     run_streams([writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))])
     assert sizes == [40, 40, 40]

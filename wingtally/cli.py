@@ -64,7 +64,7 @@ _ARGUMENTS = {
     "delivery": {"help": "Parquet file or folder"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "tables": {"help": "folder of NAME.parquet tables"},
-    "table": {"choices": _MERGED},
+    "table": {"choices": _MERGED, "help": "a delivery to the fill history must hold whole UTC quarters"},
     "monitor": {"choices": _MONITORS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--allow": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "further columns the names file may list"},
@@ -137,6 +137,11 @@ def _show(title: str, table: DataFrame, rows: int) -> None:
     table.show(rows, truncate=False)
 
 
+def _deliver(title: str, table: DataFrame, args: Namespace) -> None:
+    """Print a result, and store it as plain Parquet if ``--output`` was given."""
+    _show(title, store(table, args.output) if args.output else table, args.rows)
+
+
 def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
     if features := read_features(spark, args.names, args.allow):
         return features
@@ -166,6 +171,12 @@ def _schema(spark: SparkSession, args: Namespace) -> None:
     _show("Columns", columns.orderBy("col_pos"), records.header.width)
 
 
+@_command("load-lines source output")
+def _load_lines(spark: SparkSession, args: Namespace) -> None:
+    """Store raw text as a line table, which other commands read faster."""
+    print(prepare.store_lines(spark, args.source, args.output).count(), "lines in", args.output)
+
+
 @_command("ingest source names root --allow --rows")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Add labeled files to a typed table with a quarantine, each file once."""
@@ -262,11 +273,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     print(answers.count(), "answers in", folder)
 
 
-@_command("merge table delivery root")
+@_command("merge table delivery root --output")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into a stored table. Replaying a delivery changes nothing."""
     kind, schema = _MERGED[args.table]
-    kind(spark, args.root).merge(spark.read.schema(SCHEMAS[schema]).parquet(args.delivery))
+    table = kind(spark, args.root)
+    table.merge(spark.read.schema(SCHEMAS[schema]).parquet(args.delivery))
+    if args.output:
+        store(table.read(), args.output)
 
 
 @_command("stream-prepare header inbox root --every")
@@ -276,26 +290,26 @@ def _stream_prepare(spark: SparkSession, args: Namespace) -> None:
     run_streams(PreparedLines(spark, args.root).follow(lines, header), args.every)
 
 
-@_command("stream-score names model inbox root --classes --allow --every")
+@_command("stream-score names model inbox root --classes --allow --every --output --rows", rows=20)
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Keep one current prediction per event as typed checklists arrive."""
     model = load_model(spark, args.model, _features(spark, args), args.classes)
-    checklists = watch_folder(spark, args.inbox, "new_checklists")
-    run_streams(LivePredictions(spark, args.root).follow(checklists, model), args.every)
+    predictions = LivePredictions(spark, args.root)
+    run_streams(predictions.follow(watch_folder(spark, args.inbox, "new_checklists"), model), args.every)
+    _deliver("Current predictions", predictions.read(), args)
 
 
-@_command("stream-monitor monitor inbox root --every --rows")
+@_command("stream-monitor monitor inbox root --every --output --rows")
 def _stream_monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep fill values, label balance or daily accuracy current as files arrive."""
     kind, schema = _MONITORS[args.monitor]
     monitor = kind(spark, args.root)
     run_streams(monitor.follow(watch_folder(spark, args.inbox, schema)), args.every)
-    _show(args.monitor, monitor.read(), args.rows)
+    _deliver(args.monitor, monitor.read(), args)
 
 
 @_command("query query tables --output --rows", rows=20)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
     query = QUERIES[args.query]
-    result = query(spark, args.tables)
-    _show(inspect.getdoc(query), store(result, args.output) if args.output else result, args.rows)
+    _deliver(inspect.getdoc(query), query(spark, args.tables), args)

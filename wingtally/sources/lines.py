@@ -147,9 +147,13 @@ def find_header(lines: DataFrame) -> Header:
     return Header()
 
 
+def is_line_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A stored line table if the path ends in ``.parquet``; otherwise a text file, folder or glob."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_line_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
     return read_text_lines(spark, path)
 
