@@ -1,6 +1,8 @@
 """Result tables that a stream updates after every batch.
 
-Spark repeats the batch that was running at a stop, so every update here is safe to repeat.
+Late rows always count, so no group is ever closed. What has been counted therefore lives in the stored
+table, not in executor state that could only grow. Spark repeats the batch that was running at a stop, so
+every update here is safe to repeat.
 """
 
 from abc import ABC, abstractmethod
@@ -10,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wingtally.dataflow import cached
 from wingtally.functions.dates import period_start, utc_date
 from wingtally.layout import ANSWER_COLUMN, COVARIATE_TYPES
 from wingtally.models.stored import Scorer, bounded_scorer
 from wingtally.operators.features import with_label
 from wingtally.operators.imputation import fill_values_of_totals
 from wingtally.operators.metrics import is_hit, is_pair, with_accuracy
-from wingtally.operators.statistics import column_totals
+from wingtally.operators.statistics import TOTALS_SCHEMA, column_totals
 from wingtally.operators.versions import latest_per_key
 from wingtally.sources.merged_table import MergedTable
 
@@ -35,8 +36,7 @@ class _StreamTable(ABC):
 
     def _for_each_batch(self, stream: DataFrame, update: Callable[[DataFrame, int], None]) -> list[DataStreamWriter]:
         """A writer that calls ``update`` with each batch and its number."""
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
-        return [writer.foreachBatch(update)]
+        return [stream.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(update)]
 
 
 class LivePredictions(_StreamTable):
@@ -59,27 +59,28 @@ class LivePredictions(_StreamTable):
 
 
 class RunningFillValues(_StreamTable):
-    """Each covariate's mean and fill value so far. The state is three numbers per covariate."""
+    """Each covariate's mean and fill value so far, stored with the totals that the next batch adds to."""
 
-    _SCHEMA = "col_name string, n_present bigint, n_missing bigint, mean_value double, fill_value double"
+    _SCHEMA = f"{TOTALS_SCHEMA}, mean_value double, fill_value double"
+    _WORKING_COLUMNS = ("col_type", "total")
 
     def follow(self, checklists: DataFrame) -> list[DataStreamWriter]:
-        fill_values = fill_values_of_totals(column_totals(checklists, COVARIATE_TYPES))
-        return self._for_each_batch(fill_values, lambda batch, _: self._table.merge(batch))
+        def add(batch: DataFrame, batch_no: int) -> None:
+            totals = column_totals(batch, COVARIATE_TYPES)
+            self._table.merge_batch(fill_values_of_totals(totals, self._WORKING_COLUMNS), batch_no)
+
+        return self._for_each_batch(checklists.select(*COVARIATE_TYPES), add)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop(*self._WORKING_COLUMNS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        # Running counts only grow, so the highest are the newest.
-        return latest_per_key(rows, ["col_name"], ["n_present", "n_missing"])
+        totals = _add_up(rows.drop("mean_value", "fill_value"), "col_name", "col_type")
+        return fill_values_of_totals(totals, self._WORKING_COLUMNS)
 
 
 class LabelBalance(_StreamTable):
-    """Sightings per site and UTC month of the visit. Tasks count first, so a busy site is no burden.
-
-    No month is ever closed, so the counts are kept in the stored table and not in executor state.
-    """
+    """Sightings per site and UTC month of the visit. Tasks count first, so a busy site is no burden."""
 
     _SCHEMA = "loc_id string, month_start date, n_seen bigint, n_not_seen bigint, n_unlabeled bigint"
 
@@ -103,8 +104,7 @@ class LabelBalance(_StreamTable):
 class DailyAccuracy(_StreamTable):
     """Each run's accuracy per UTC day of scoring, counting every log entry once.
 
-    A copy of an entry may come at any time, so streaming deduplication would hold every id in
-    executor state for ever. The counted ids are kept in Parquet beside the table instead.
+    A copy of an entry may come at any time, so the counted ids are kept beside the table.
     """
 
     _SCHEMA = "run_id bigint, scored_date date, n_pairs bigint, n_hits bigint"
@@ -117,12 +117,7 @@ class DailyAccuracy(_StreamTable):
             F.lit(1).cast("bigint").alias("n_pairs"),
             is_hit().cast("bigint").alias("n_hits"),
         )
-
-        def count_new(batch: DataFrame, _: int) -> None:
-            with cached(batch.distinct()) as distinct:
-                self._table.merge_once(distinct, "entry_id")
-
-        return self._for_each_batch(entries, count_new)
+        return self._for_each_batch(entries, lambda batch, _: self._table.merge_once(batch.distinct(), "entry_id"))
 
     def read(self) -> DataFrame:
         return with_accuracy(self._table.read())
