@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join, store
+from wingtally.functions.values import quoted
 
 _WHILE_WRITING = {
     # The written table replaces the shuffle files, which would otherwise stay until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the partitions of hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole text or a page of shingle sets, so few are decoded at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
@@ -39,11 +42,6 @@ def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
 
-def uniform_draw(*keys: Column | str) -> Column:
-    """A number in [0, 1) that depends only on the keys, so a retried task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
-
-
 def only_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id occurs in ``chosen``. Texts are shuffled only if those ids are many."""
     return _filter_by_id(documents, chosen, "left_semi")
@@ -54,11 +52,6 @@ def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _filter_by_id(documents, rejected, "left_anti")
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark must be given it if it may hold dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     kept = lookup_join(documents, settle(ids.select("doc_id").distinct()), "doc_id", how)
     return kept.select(*map(quoted, documents.columns))

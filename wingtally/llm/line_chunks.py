@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join
-from wingtally.llm.frames import identified_texts, quoted, settle
+from wingtally.functions.values import quoted
+from wingtally.llm.frames import identified_texts, settle
 from wingtally.storage import unique_name
 
 # Blank lines count as part of the line above them.
@@ -89,8 +90,10 @@ def repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> D
     return later.select("doc_id", "text_hash", "chunk_no", "chunk", F.col("first.doc_id").alias("first_doc_id"))
 
 
-def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """All rows and columns, with later copies of multi-line chunks cut from ``text``, and ``n_removed_chunks``.
+def remove_repeated_chunks(
+    documents: DataFrame, window: int = 2, radius: int = 1, count_column: str = "n_removed_chunks"
+) -> DataFrame:
+    """All rows and columns, with later copies of multi-line chunks cut from ``text`` and counted in ``count_column``.
 
     A text of one line is never touched, nor is a null or empty one, nor a row without an id. A text that
     loses all chunks becomes empty. Rows equal in id and text are one document and get the same result; rows
@@ -113,6 +116,6 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
         lookup_join(documents.withColumn(text_hash, F.xxhash64(text)), losses, ["doc_id", text_hash], "left")
         .select(*map(quoted, documents.columns), removed)
         .withColumn("text", F.when(F.col(removed).isNull(), text).otherwise(shortened))
-        .withColumn("n_removed_chunks", F.coalesce(F.array_size(removed), F.lit(0)))
+        .withColumn(count_column, F.coalesce(F.array_size(removed), F.lit(0)))
         .drop(removed)
     )

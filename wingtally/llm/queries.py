@@ -1,15 +1,21 @@
 """Each corpus operator applied, with production settings, to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import spread
 from wingtally.llm.decontamination import find_contamination
 from wingtally.llm.frames import text_bytes, texts_of
+from wingtally.llm.jaccard import similarity_classes
+from wingtally.llm.language import LanguageCode
 from wingtally.llm.line_chunks import remove_repeated_chunks
+from wingtally.llm.lm_scoring import attention_scores
 from wingtally.llm.neighbours import OneBitIndex
 from wingtally.llm.packing import cut_pieces, pack_pieces
+from wingtally.llm.passages import repeated_passages
 from wingtally.llm.sharding import assign_shards
+from wingtally.llm.toxicity import ClassifierChain
+from wingtally.llm.unigram import unigram_scores
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +26,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2).alias("held_out")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -31,6 +41,42 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return remove_repeated_chunks(texts_of(_documents(spark, data_dir)))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under links of at least 75% Jaccard similarity of five-word shingles."""
+    return similarity_classes(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability by self-attention and by word counts, learned from six sevenths of them."""
+    documents, held_out = _documents(spark, data_dir), _held_out(7)
+    scores = attention_scores(documents, ~held_out).join(unigram_scores(documents, ~held_out), "doc_id")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """The chain that a folder's ``labels`` allow: low quality first, then toxicity."""
+    labels = read_table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    return ClassifierChain.fit(read_table(spark, data_dir, "documents"), labels, ["low_quality", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities of the chain's categories."""
+    scores = toxicity_chain(spark, data_dir).predict(_documents(spark, data_dir))
+    return scores.select("doc_id", (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score", "low_quality_score")
+
+
+def fuzzy_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document shares, with up to 20% edits, with an earlier one."""
+    return repeated_passages(_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language, learned from a sample of three quarters of the documents."""
+    held_out = _held_out(4)
+    model = LanguageCode.fit(read_table(spark, data_dir, "documents").where(~held_out))
+    return model.predict(_documents(spark, data_dir)).select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
 def packing_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
     return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

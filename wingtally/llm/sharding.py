@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join, small_table
-from wingtally.llm.frames import quoted, settle, text_bytes, uniform_draw
+from wingtally.functions.draws import uniform_draw
+from wingtally.functions.values import quoted
+from wingtally.llm.frames import settle, text_bytes
 from wingtally.storage import unique_name
 
 # A row lies in the range of the last splitter that is at most its (key, tie). The flag puts null keys first.
@@ -62,7 +64,7 @@ def _choose_ranges(keys: DataFrame, target: float, seed: int) -> tuple[list[Spli
     ranges: list[Row] = []
     crowded = keys
     while True:
-        drawn = crowded.where(uniform_draw("key", "tie", F.lit(seed), F.lit(len(splitters))) * step < F.col("size"))
+        drawn = crowded.where(uniform_draw("tie", f"splitters after {len(splitters)}", seed) * step < F.col("size"))
         sample = drawn.groupBy("key", "tie").agg(F.sum(F.greatest("size", F.lit(step))).alias("weight")).collect()
         refined = sorted(_quantile_splitters(sample, target).union(splitters))
         if ranges and len(refined) == len(splitters):
