@@ -9,12 +9,12 @@ comes from corpus counts. That keeps a token cheap enough to train on, and score
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 
 from wingtally.llm.words import offsets_of
 
-_TRAINING_WINDOWS = 64
-_SCORING_WINDOWS = 128
+_WINDOWS_PER_BATCH = 128
+# The part of its squared gradients that a weight remembers from one update to the next.
+_MEMORY = 0.9
 # Attention scores are held below this, so that their exponentials fit single precision.
 _SCORE_LIMIT = 30.0
 
@@ -39,6 +39,15 @@ def _normalize(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _distinct(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and each id's place among them, without sorting."""
+    seen, places = np.zeros(vocabulary, bool), np.empty(vocabulary, np.int64)
+    seen[ids] = True
+    distinct = np.flatnonzero(seen)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(ids)
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """The last id of the vocabulary ends every text and stands before its first subword."""
@@ -122,7 +131,7 @@ class AttentionModel:
         d_embedded += d_scores.transpose(0, 2, 1) @ queries
         d_embedded += (d_hidden + d_queries @ weights["query"].T.copy()).reshape(embedded.shape)
 
-        rows, ids = pd.factorize(inputs.ravel())
+        ids, rows = _distinct(inputs.ravel(), len(self.class_of))
         cells = np.arange(len(ids) * width).reshape(-1, width).take(rows, axis=0)
         return ids, {
             "embedding": np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, width).astype(embedded.dtype),
@@ -134,22 +143,23 @@ class AttentionModel:
         }
 
     def trained_on(self, ids: np.ndarray, rate: float, seed: int = 0) -> "AttentionModel":
-        """A copy after one pass of AdaGrad over texts laid end to end, in shuffled windows.
+        """A copy after one pass of RMSProp, at a falling rate, over texts laid end to end, in shuffled windows.
 
         The last window wraps around to the beginning, so every id is a target.
         """
         model, window = self.with_weights(self.flat_weights()), self.shape.window
         count = -(-len(ids) // window)
         inputs, targets = (np.resize(stream, (count, window)) for stream in (np.roll(ids, 1), ids))
-        squares = {name: np.ones_like(values) for name, values in model.weights.items()}
+        squares = {name: np.zeros_like(values) for name, values in model.weights.items()}
         order = np.random.default_rng(seed).permutation(count)
-        for start in range(0, count, _TRAINING_WINDOWS):
-            batch = order[start : start + _TRAINING_WINDOWS]
+        for start in range(0, count, _WINDOWS_PER_BATCH):
+            batch = order[start : start + _WINDOWS_PER_BATCH]
             seen, gradients = model.gradients(inputs[batch].astype(np.int64), targets[batch])
             for name, gradient in gradients.items():
-                rows = seen if name == "embedding" else slice(None)
-                squares[name][rows] = total = squares[name][rows] + gradient * gradient
-                model.weights[name][rows] -= rate * gradient / np.sqrt(total)
+                rows = seen if name == "embedding" else np.arange(len(gradient))
+                squares[name][rows] = total = _MEMORY * squares[name].take(rows, axis=0) + gradient * gradient
+                step = rate * (1 - start / count) * gradient / np.sqrt(total + 1)
+                model.weights[name][rows] = model.weights[name].take(rows, axis=0) - step
         return model
 
     def token_log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -167,8 +177,8 @@ class AttentionModel:
         previous = np.roll(ids, 1).astype(np.int64)
         previous[offsets[:-1]] = self.end_id
         classes, chances = self.class_of.take(ids), []
-        for start in range(0, len(text), _SCORING_WINDOWS):
-            batch = slice(start, start + _SCORING_WINDOWS)
+        for start in range(0, len(text), _WINDOWS_PER_BATCH):
+            batch = slice(start, start + _WINDOWS_PER_BATCH)
             places = firsts[batch, None] + np.arange(-skipped, stride)
             odds = self._forward(previous.take(places, mode="clip"), skipped, number[batch] == 0)[-1]
             scored = places[:, skipped:]

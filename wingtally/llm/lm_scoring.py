@@ -83,7 +83,7 @@ def attention_scores(
     learn_from: Column | None = None,
     shape: ModelShape = ModelShape(),
     shard_tokens: int = 1 << 22,
-    learning_rate: float = 0.1,
+    learning_rate: float = 0.2,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_subwords`` and ``score``, the log10 probability of the text's subwords and their end.

@@ -1,5 +1,7 @@
 """Each corpus operator applied, with production settings, to a folder of Parquet tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,28 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_documents(spark, data_dir))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
+    WHERE 100 * shared.n >= 75 * (one.n + other.n - shared.n)),
+reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other_id)
+SELECT doc_id, n AS n_shingles, min(other_id) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log10 probability by self-attention and by word counts, learned from six sevenths of them."""
     documents, held_out = _documents(spark, data_dir), _held_out(7)
@@ -92,6 +116,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM documents),
+items AS (
+    SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words,
+           least(len(words), 5) AS width
+    FROM benchmark),
+wanted AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id, words) AS n_shingles
+    FROM (SELECT DISTINCT item_id, words,
+                 unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS shingle
+          FROM items WHERE width > 0)),
+held AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM texts, (SELECT DISTINCT width FROM items WHERE width > 0))
+SELECT doc_id, item_id, count(*) AS n_shared, n_shingles, count(*) / n_shingles AS containment
+FROM held JOIN wanted USING (shingle)
+GROUP BY doc_id, item_id, words, n_shingles HAVING 100 * count(*) >= 75 * n_shingles
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes. A null text has the checksum of no bytes."""
     return assign_shards(texts_of(_documents(spark, data_dir)), shards=16).select(

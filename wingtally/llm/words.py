@@ -71,8 +71,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash for each run of ``width`` consecutive hashes."""
-    count = max(len(hashes) - width + 1, 0)
-    combined = hashes[:count].astype(np.uint64)
+    hashes, count = hashes.astype(np.uint64, copy=False), max(len(hashes) - width + 1, 0)
+    combined = hashes[:count].copy()
     for shift in range(1, width):
         combined *= _ODD
         combined += hashes[shift : shift + count]
