@@ -15,7 +15,7 @@ from wingtally.llm.words import offsets_of
 _WINDOWS_PER_BATCH = 128
 # The part of its squared gradients that a weight remembers from one update to the next.
 _MEMORY = 0.9
-# Attention scores are held below this, so that their exponentials fit single precision.
+# Scores are held within this, so that their exponentials fit single precision.
 _SCORE_LIMIT = 30.0
 
 
@@ -33,6 +33,10 @@ class ModelShape:
             raise ValueError("stride must be 1 to window")
 
 
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+
+
 def _normalize(rows: np.ndarray) -> np.ndarray:
     flat = rows.reshape(-1, rows.shape[-1])
     flat *= (1 / (flat @ np.ones(flat.shape[1], flat.dtype)))[:, None]
@@ -102,27 +106,26 @@ class AttentionModel:
         embedded += weights["position"]
         current = embedded[:, skipped:].reshape(-1, width)
         queries = (current @ weights["query"]).reshape(count, -1, width)
-        attention = queries @ np.ascontiguousarray(embedded.transpose(0, 2, 1))
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention = _exponentiate(queries @ np.ascontiguousarray(embedded.transpose(0, 2, 1)))
         attention *= np.tri(window, dtype=attention.dtype)[skipped:]
         if padded is not None:
             attention[padded, :, :skipped] = 0
         context = (_normalize(attention) @ embedded).reshape(-1, width)
-        hidden = context @ weights["value"]
-        np.tanh(np.add(hidden, current, out=hidden), out=hidden)
+        update = np.tanh(context @ weights["value"])
+        hidden = current + update
         odds = weights["output"] @ hidden.T
-        np.exp(np.add(odds, weights["bias"], out=odds), out=odds)
-        return embedded, queries, attention, context, hidden, odds
+        odds += weights["bias"]
+        return embedded, queries, attention, context, update, hidden, _exponentiate(odds)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct input ids, and the gradients of the summed loss; that of the embedding for those ids only."""
         weights, width = self.weights, self.shape.width
-        embedded, queries, attention, context, hidden, d_logits = self._forward(inputs)
+        embedded, queries, attention, context, update, hidden, d_logits = self._forward(inputs)
         d_logits *= 1 / d_logits.sum(axis=0)
         d_logits[self.class_of.take(targets.ravel()), np.arange(targets.size)] -= 1
         d_hidden = d_logits.T @ weights["output"]
-        d_hidden *= 1 - hidden * hidden
-        d_context = (d_hidden @ weights["value"].T.copy()).reshape(embedded.shape)
+        d_update = d_hidden * (1 - update * update)
+        d_context = (d_update @ weights["value"].T.copy()).reshape(embedded.shape)
         d_scores = d_context @ np.ascontiguousarray(embedded.transpose(0, 2, 1))
         d_scores -= np.einsum("wti,wti->wt", d_context, context.reshape(embedded.shape))[..., None]
         d_scores *= attention
@@ -137,7 +140,7 @@ class AttentionModel:
             "embedding": np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, width).astype(embedded.dtype),
             "position": d_embedded.sum(axis=0),
             "query": embedded.reshape(-1, width).T @ d_queries,
-            "value": context.T @ d_hidden,
+            "value": context.T @ d_update,
             "output": d_logits @ hidden,
             "bias": d_logits @ np.ones((targets.size, 1), d_logits.dtype),
         }
