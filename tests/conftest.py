@@ -21,6 +21,8 @@ def data_dir(tmp_path_factory):
 
     def locate(name: str) -> str:
         if name not in datasets.BUILDERS:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
             return str(Path(os.environ["TEST_DATA_DIR"], name))
         if name not in built:
             built[name] = datasets.write_tables(tmp_path_factory.mktemp(name), **datasets.BUILDERS[name]())

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from wingtally.dataflow import small_table
@@ -139,6 +140,18 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def counting(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been computed so far."""
+    computed = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), computed
+
+
 def assert_binomial(count: int, trials: int, chance: float) -> None:
     """Within five standard deviations, plus one, of the expected count."""
     assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 1

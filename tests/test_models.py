@@ -4,18 +4,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.datasets import LEARNABLE_FEATURES
 from tests.support import accuracy, assert_same_rows, rows_of
 from wingtally.dataflow import small_table, store
 from wingtally.models import presets
-from wingtally.models.classifier import Classifier, fit
+from wingtally.models.classifier import Classifier, class_order, fit
+from wingtally.models.logistic import LogisticModel
 from wingtally.models.node_forest import NodeForest, node_table
 from wingtally.models.stored import bounded_scorer, export_nodes, load_model
 from wingtally.models.studies import logistic_terms
-from wingtally.models.tuning import validate_depths
+from wingtally.models.tuning import DepthSearch, validate_depths
 from wingtally.operators.sampling import FOLDS, with_fold
 from wingtally.plans.inputs import labeled_vectors
 from wingtally.sources.tables import NODE_SCHEMA
@@ -31,6 +32,12 @@ def forest(rows):
     return fit(presets.forest(), rows, LEARNABLE_FEATURES, "row_id")
 
 
+@pytest.fixture(scope="module")
+def supplied(spark, data_dir, tmp_path_factory):
+    vectors, features = labeled_vectors(spark, data_dir("sf0.01"))
+    return store(vectors, str(tmp_path_factory.mktemp("models") / "supplied")), features
+
+
 def probabilities(model, rows) -> list[tuple]:
     return rows_of(model.predict(rows).select("row_id", "probability"))
 
@@ -75,6 +82,32 @@ def test_exact_tie_is_not_seen(spark, rows):
     assert set(rows_of(tied.select("probability", "prediction"))) == {(0.5, 0)}
 
 
+def test_tie_is_not_seen_although_seen_has_index_zero(rows):
+    undecided = Classifier(PipelineModel([LogisticModel([0.0] * 6)]), LEARNABLE_FEATURES, (1, 0))
+    assert set(rows_of(undecided.predict(rows).select("probability", "prediction"))) == {(0.5, 0)}
+
+
+def test_trees_over_the_broadcast_limit_score_as_spark_scores_them(spark, supplied):
+    rows, features = supplied
+    fitted = fit(presets.forest(14, trees=2), rows, features, "row_id")
+    in_parts = bounded_scorer(spark, fitted, limit_nodes=min(tree.numNodes for tree in fitted.final_stage.trees) // 3)
+    scored = [rows_of(each.predict(rows).select("row_id", "probability", "prediction")) for each in (in_parts, fitted)]
+    assert_same_rows(*scored)
+    whole = NodeForest(node_table(spark, fitted), features)
+    assert_same_rows(*(rows_of(each.probabilities(rows, [2, 9]).drop("features")) for each in (in_parts, whole)))
+
+
+def test_deepest_forest_gives_the_other_depths_of_the_grid_in_one_walk(spark, supplied):
+    rows, features = supplied
+    noise = rows.withColumn("label", F.pmod(F.hash("row_id", "label"), F.lit(2)))
+    fitted = [fit(presets.forest(depth, trees=4), noise, features, "row_id") for depth in presets.FOREST_DEPTHS]
+    assert max(tree.depth for tree in fitted[-1].final_stage.trees) > 20
+    cut_off = NodeForest(node_table(spark, fitted[-1]), features).probabilities(rows, presets.FOREST_DEPTHS)
+    walked = rows_of(cut_off.select("row_id", "probabilities"))
+    for at, separate in enumerate(fitted):
+        assert_same_rows([(row_id, by_depth[at]) for row_id, by_depth in walked], probabilities(separate, rows))
+
+
 def test_forest_over_the_broadcast_limit_is_scored_in_groups(spark, forest, rows):
     assert bounded_scorer(spark, forest) is forest
     grouped = bounded_scorer(spark, forest, limit_nodes=forest.final_stage.totalNumNodes // 3)
@@ -95,14 +128,63 @@ def test_depth_validation_equals_a_fit_per_depth_and_fold(rows):
     for depth, fold in ((depth, fold) for depth in depths for fold in range(FOLDS)):
         model = fit(presets.forest(depth), folded.where(F.col("fold") != fold), LEARNABLE_FEATURES, "row_id")
         expected.append((depth, fold, accuracy(model.predict(folded.where(F.col("fold") == fold)).collect())))
-    grid = validate_depths(folded, LEARNABLE_FEATURES, "row_id", depths)
+    grid = validate_depths(folded, LEARNABLE_FEATURES, "row_id", DepthSearch(depths))
     assert_same_rows(rows_of(grid.select("max_depth", "fold", "accuracy")), expected)
 
 
-def test_only_forests_too_deep_to_be_bounded_limit_their_leaves():
-    unlimited = RandomForestClassifier().getMinWeightFractionPerNode()
-    limited = [presets.forest(depth).getMinWeightFractionPerNode() > unlimited for depth in presets.FOREST_DEPTHS]
-    assert limited == [False, False, False, True]
+def test_grid_is_the_same_for_any_cores_and_fold_concurrency(spark, supplied, monkeypatch):
+    rows, features = supplied
+    grids = []
+    for cores, parallel_folds in ((1, 4), (64, 1)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        more_rows = with_fold(rows.union(rows.withColumn("row_id", -F.col("row_id"))), "row_id")
+        grids.append(sorted(rows_of(validate_depths(more_rows, features, "row_id", DepthSearch((3,), parallel_folds)))))
+    assert grids[0] == grids[1]
+
+
+def test_bound_on_fitted_rows_still_validates_every_row(rows):
+    small = fit(presets.forest(30), rows, LEARNABLE_FEATURES, "row_id", max_rows=20)
+    assert small.final_stage.totalNumNodes < 30 * 20
+    grid = validate_depths(with_fold(rows, "row_id"), LEARNABLE_FEATURES, "row_id", DepthSearch((2,), max_fit_rows=50))
+    assert sum(cell.n_validation for cell in grid.collect()) == rows.count()
+
+
+def test_any_number_of_classes_is_ranked(spark):
+    classes, n_rows = class_order(spark.range(12_001).selectExpr("string(least(id, 11999)) AS label"))
+    assert (classes[:3], len(classes), n_rows) == (("11999", "0", "1"), 12_000, 12_001)
+
+
+_FOREST = {
+    "impurity": "gini",
+    "featureSubsetStrategy": "sqrt",
+    "seed": 5043,
+    "minWeightFractionPerNode": 0,
+    "minInstancesPerNode": 1,
+    "subsamplingRate": 1,
+}
+_LAYERS = [66, 60, 55, 52, 47, 42, 37, 32, 27, 22, 17, 12, 7, 4, 2]
+
+
+@pytest.mark.parametrize(
+    ("build", "expected"),
+    [
+        (lambda: presets.forest(30), _FOREST | {"numTrees": 30, "maxDepth": 30, "maxBins": 100}),
+        (presets.forest, _FOREST | {"numTrees": 30, "maxDepth": 10, "maxBins": 100}),
+        (presets.quick_forest, _FOREST | {"numTrees": 10, "maxDepth": 5, "maxBins": 32}),
+        (presets.large_forest, _FOREST | {"numTrees": 300, "maxDepth": 5, "maxBins": 32}),
+        (presets.boosted_trees, {"maxIter": 10, "maxDepth": 5, "maxBins": 32, "stepSize": 0.1}),
+        (lambda: presets.logistic().regression, {"maxIter": 300, "tol": 1e-10, "regParam": 0}),
+        (lambda: presets.perceptron(66), dict(layers=_LAYERS, maxIter=400, tol=1e-10, blockSize=128, seed=1234)),
+    ],
+    ids=["deepest forest", "forest", "quick forest", "large forest", "boosted", "logistic", "perceptron"],
+)
+def test_settings(spark, build, expected):
+    assert {name: build().getOrDefault(name) for name in expected} == expected
+
+
+def test_fitting_changes_no_setting(forest):
+    expected = _FOREST | {"numTrees": 30, "maxDepth": 10, "maxBins": 100}
+    assert {name: forest.final_stage.getOrDefault(name) for name in expected} == expected
 
 
 def test_logistic_fit_reaches_the_optimum_despite_constant_and_collinear_features(rows):

@@ -65,16 +65,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
     """Map ``work`` over a few items side by side, so that their Spark jobs fill each other's gaps."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions, such as writes to different folders, at the same time."""
-    concurrently(spark, call, actions)
+    return concurrently(spark, call, actions)
 
 
 def lookup_join(

@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassificationModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import cached
+from wingtally.functions.draws import uniform_draw
+from wingtally.functions.labels import label_of_probability
 from wingtally.functions.values import feature_vector, literal_array
 from wingtally.operators.sampling import TRAIN, on_side
 from wingtally.storage import read_json, require_new, write_json
 
 SEEN = 1
 PRESENCE_CLASSES = (0, SEEN)
-MAX_CLASSES = 10_000
 
 # What it costs to send and merge one task's statistics in a training pass, as a number of rows that
 # take a forest of 30 trees as long to process.
@@ -47,12 +48,13 @@ class Classifier:
         return feature_vector(self.features, self.fill_values)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the decoded ``prediction`` and, for a presence model, the ``probability`` of seen."""
+        """Add the decoded ``prediction`` and, for a presence model, the ``probability`` of seen. A tie is not seen."""
         scored = self.model.transform(rows.select(F.struct("*").alias("row"), as_model_input()))
-        outputs = [F.get(_class_array(self.classes), F.col("prediction").cast("int")).alias("prediction")]
-        if SEEN in self.classes:
-            outputs.append(vector_to_array("probability")[self.classes.index(SEEN)].alias("probability"))
-        return scored.select("row.*", *outputs)
+        if set(self.classes) != set(PRESENCE_CLASSES):
+            decoded = F.get(_class_array(self.classes), F.col("prediction").cast("int"))
+            return scored.select("row.*", decoded.alias("prediction"))
+        seen = vector_to_array("probability")[self.classes.index(SEEN)]
+        return scored.select("row.*", label_of_probability(seen).alias("prediction"), seen.alias("probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder. The manifest comes last, so a half-written model cannot be loaded."""
@@ -67,18 +69,6 @@ class Classifier:
         lists = {name: tuple(values) for name, values in manifest.items() if values is not None}
         return cls(PipelineModel.load(f"{path}/model"), **lists)
 
-    @classmethod
-    def load_spark_forest(cls, path: str, features: Sequence[str], classes: Sequence[int]) -> Classifier:
-        """Adopt a forest that plain Spark saved. It records neither ``features`` nor ``classes`` itself."""
-        forest = RandomForestClassificationModel.load(path)
-        if (forest.numFeatures, forest.numClasses) != (len(features), len(classes)):
-            raise ValueError(
-                f"{path} has {forest.numFeatures} features and {forest.numClasses} classes, "
-                f"not {len(features)} and {len(classes)}"
-            )
-        forest.setFeaturesCol("features").setPredictionCol("prediction").setProbabilityCol("probability")
-        return cls(PipelineModel([forest]), tuple(features), tuple(classes))
-
 
 def manifest_path(path: str) -> str:
     return f"{path}/manifest.json"
@@ -93,10 +83,7 @@ def class_order(rows: DataFrame) -> tuple[tuple, int]:
 
     A presence label always has both of its classes, even if only one occurs.
     """
-    ranked = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
-    if len(ranked) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
-    counts = dict(ranked)
+    counts = dict(sorted(rows.groupBy("label").count().collect(), key=lambda row: (-row["count"], row.label)))
     if counts.keys() <= set(PRESENCE_CLASSES):
         counts |= {label: 0 for label in PRESENCE_CLASSES if label not in counts}
     return tuple(counts), sum(counts.values())
@@ -107,22 +94,32 @@ def label_index(classes: Sequence) -> Column:
 
 
 def fit(
-    estimator: Estimator, rows: DataFrame, features: Sequence[str], key: str, *, concurrent_fits: int = 1
+    estimator: Estimator,
+    rows: DataFrame,
+    features: Sequence[str],
+    key: str,
+    *,
+    classes: Sequence | None = None,
+    max_rows: int | None = None,
 ) -> Classifier | None:
-    """Fit on all ``rows``, whose unique ``key`` spreads them evenly. ``None`` without rows or features.
+    """Fit on ``rows``, whose unique ``key`` spreads them evenly. ``None`` without rows or features.
 
-    ``concurrent_fits`` says how many fits share the cluster's cores.
+    The model follows from the rows alone, not from their layout or the cluster. ``classes`` fixes the class
+    order, which is otherwise by frequency. Spark builds a forest in one process, and a deep one grows with
+    its rows; ``max_rows`` fits on a random sample of about that many instead of all.
     """
-    classes, n_rows = class_order(rows)
+    by_frequency, n_rows = class_order(rows)
     if not (features and n_rows):
         return None
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
+    classes = tuple(classes or by_frequency)
+    if max_rows and n_rows > max_rows:
+        return fit(estimator, rows.where(uniform_draw(key, "fit") * n_rows < max_rows), features, key, classes=classes)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
     # Bagging draws follow row order. Sorting fixes that order, so a partition recomputed after an
     # executor is lost gets the same draws. It also puts rows that share tree paths side by side.
     training = (
         rows.select(key, "label", "features")
-        .repartition(_task_count(estimator, n_rows, cores), key)
+        .repartition(_task_count(estimator, n_rows), key)
         .sortWithinPartitions("features", key)
         .select(key, label_index(classes).cast("double").alias("label", metadata=nominal), as_model_input())
         .withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
@@ -149,10 +146,13 @@ def hold_out(estimator: Estimator, rows: DataFrame, features: Sequence[str], key
     return predict_if_fitted(fit(estimator, on_side(rows, TRAIN), features, key), rows)
 
 
-def _task_count(estimator: Estimator, n_rows: int, cores: int) -> int:
-    """More tasks shorten the scan of a pass but lengthen its merge; the sum is least at the square root."""
-    balanced = math.sqrt(n_rows * _work_per_row(estimator) / _TASK_COST_IN_ROWS)
-    return math.ceil(max(n_rows / _MAX_ROWS_PER_TASK, min(cores, balanced)))
+def _task_count(estimator: Estimator, n_rows: int) -> int:
+    """More tasks shorten the scan of a pass but lengthen its merge; the sum is least at the square root.
+
+    Bagging draws follow the tasks, so cores must have no say. A power of two fills most machines evenly.
+    """
+    balanced = 2 ** round(math.log2(n_rows * _work_per_row(estimator) / _TASK_COST_IN_ROWS) / 2)
+    return math.ceil(max(n_rows / _MAX_ROWS_PER_TASK, balanced))
 
 
 def _work_per_row(estimator: Estimator) -> float:

@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wingtally.dataflow import cached
 from wingtally.functions.values import literal_array
 
 # A component with less than this share of the variance is rounding noise from collinear features.
@@ -45,30 +48,49 @@ class WhitenedLogistic(Estimator):
 
     Land cover barely changes between years, and on such nearly equal features the optimizer needs
     hundreds of passes. Without a penalty, rotating the features leaves the best model the same, and
-    on uncorrelated components a few dozen passes reach it. The rotation itself takes three.
+    on uncorrelated components a few dozen passes reach it. Finding the rotation takes one.
     """
 
     def __init__(self, regression: LogisticRegression):
         super().__init__()
-        self._regression = regression
+        self.regression = regression
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
         # If the label declares two classes but holds only one, Spark predicts index 1 whichever that is.
         dataset = dataset.withMetadata("label", {})
-        scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True).fit(dataset)
-        mean, std = scaler.mean.toArray(), scaler.std.toArray()
-        if not (std.any() and np.isfinite(std).all()):
+        mean, covariance = _moments(dataset)
+        std = np.sqrt(covariance.diagonal().clip(min=0))
+        if not (std.any() and np.isfinite(covariance).all()):
             # Features that are all constant, or whose variance overflows, have no principal components.
-            fitted = self._regression.fit(dataset)
+            fitted = self.regression.fit(dataset)
             return LogisticModel([*fitted.coefficients.toArray(), fitted.intercept])
 
-        standardized = scaler.transform(dataset)
-        pca = PCA(k=std.size, inputCol="standardized", outputCol="rotated").fit(standardized)
-        rank = int(np.sum(pca.explainedVariance.toArray() > _NOISE_SHARE))
-        leading = VectorSlicer(inputCol="rotated", outputCol="components", indices=range(rank))
-        components = leading.transform(pca.transform(standardized))
-        fitted = self._regression.copy().setFeaturesCol("components").fit(components)
+        per_std = np.divide(1, std, out=np.zeros_like(std), where=std > 0)[:, None]
+        variances, axes = np.linalg.eigh(per_std * covariance * per_std.T)
+        rotation = per_std * axes[:, variances > _NOISE_SHARE * variances.sum()]
 
-        per_std = pca.pc.toArray()[:, :rank] @ fitted.coefficients.toArray()
-        coefficients = np.divide(per_std, std, out=np.zeros_like(std), where=std > 0)
+        @F.arrow_udf("array<double>")
+        def rotate(vectors: pa.Array) -> pa.Array:
+            rotated = (vectors.flatten().to_numpy().reshape(-1, mean.size) - mean) @ rotation
+            return pa.ListArray.from_arrays(np.arange(0, rotated.size + 1, rotation.shape[1]), rotated.ravel())
+
+        components = array_to_vector(rotate(vector_to_array("features")))
+        width = {"ml_attr": {"num_attrs": rotation.shape[1]}}
+        with cached(dataset.select("label", components.alias("features", metadata=width))) as whitened:
+            fitted = self.regression.fit(whitened)
+        coefficients = rotation @ fitted.coefficients.toArray()
         return LogisticModel([*coefficients, fitted.intercept - coefficients @ mean])
+
+
+def _moments(dataset: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features' means and covariances, from one pass that sums the products of 1 and all features.
+
+    Measuring from the first row keeps large values with a small spread from cancelling.
+    """
+    origin = dataset.select("features").first()[0].toArray()
+    offsets = F.zip_with(vector_to_array("features"), literal_array(origin, "double"), lambda value, zero: value - zero)
+    rows = dataset.select(array_to_vector(F.array_prepend(offsets, 1.0)).alias("row"))
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), 0, origin.size + 1).computeGramianMatrix().toArray()
+    with np.errstate(over="ignore", invalid="ignore"):
+        products = products / products[0, 0]
+        return origin + products[0, 1:], products[1:, 1:] - np.outer(products[0, 1:], products[0, 1:])

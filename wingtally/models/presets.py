@@ -14,10 +14,6 @@ from wingtally.models.logistic import WhitenedLogistic
 
 KINDS = ("forest", "logistic", "boosted", "perceptron")
 
-# A very deep tree would grow with its training set, so each of its leaves must hold one part in this
-# many of the rows. Up to as many rows that changes nothing.
-MAX_LEAVES_PER_TREE = 2_000_000
-
 # The depths among which cross-validation chooses.
 FOREST_DEPTHS = (10, 15, 20, 30)
 
@@ -40,7 +36,6 @@ def forest(max_depth: int = 10, trees: int = 30, bins: int = 100) -> RandomFores
         maxDepth=max_depth,
         maxBins=bins,
         featureSubsetStrategy="sqrt",
-        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**max_depth > MAX_LEAVES_PER_TREE else 0.0,
         cacheNodeIds=max_depth > 10,
         seed=DEFAULT_SEED,
     )

@@ -26,7 +26,7 @@ def compare_models(
     shared = [F.lit(size).cast("bigint").alias(name) for name, size in sizes.asDict().items()]
 
     def evaluate(kind: str) -> DataFrame:
-        classifier = fit(estimators[kind], train, features, key, concurrent_fits=len(estimators))
+        classifier = fit(estimators[kind], train, features, key)
         outcomes = predict(classifier, test).agg(*binary_outcomes()).where(F.lit(classifier is not None))
         return outcomes.select(F.lit(kind).alias("model_kind"), *shared, "*")
 

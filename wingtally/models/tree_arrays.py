@@ -1,6 +1,10 @@
-"""Array helpers for trees in which node k has the children 2k and 2k + 1."""
+"""Array helpers for trees in which node k has the children 2k and 2k + 1.
+
+A node's key is its tree's number times 2**32 plus its own, so keys rise along every path.
+"""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,63 +15,72 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Few enough pairs of row and tree for their working arrays to stay in the processor's cache.
 _WALKS_PER_STEP = 16_384
+_NODE_NO = 0xFFFFFFFF
+
 
+def link_nodes(nodes: pa.Table, depths: Sequence[float]) -> dict[str, np.ndarray]:
+    """Arrange a range of keys for ``walk``. A node links to itself wherever a row must stop or leave the range.
 
-def link_nodes(nodes: pa.Table) -> dict[str, np.ndarray]:
-    """Arrange nodes for ``sum_of_stops``. A node links to itself wherever a row must stop in it."""
-    nodes = nodes.sort_by("node_id")
-    tree_no, node_no = (nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no"))
-    keys, first = np.unique((tree_no << 32) + node_no, return_index=True)
-    node_no = node_no[first]
-    feature, threshold, share, min_depth = (
-        nodes[name].to_numpy()[first] for name in ("feature_pos", "threshold", "seen_share", "min_depth")
+    ``shares`` has a column per depth limit, with the share of the last node on the path within that limit,
+    or NaN if that node lies before the range.
+    """
+    nodes = nodes.sort_by("key")
+    keys, feature, threshold, share, min_depth = (
+        nodes[name].to_numpy() for name in ("key", "feature_pos", "threshold", "seen_share", "min_depth")
     )
-    wanted = (keys + node_no)[:, None] + [0, 1]
+    own, splits = np.arange(keys.size), (feature >= 0) & np.isfinite(threshold)
+    wanted = (keys + (keys & _NODE_NO))[:, None] + [0, 1]
     found = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
-    moves_on = (keys[found] == wanted) & ((feature >= 0) & np.isfinite(threshold))[:, None]
-    return {
-        "roots": np.flatnonzero(node_no == 1),
-        "children": np.where(moves_on, found, np.arange(keys.size)[:, None]).ravel(),
-        "feature": np.maximum(feature, 0),
-        "threshold": threshold,
-        "share": share,
-        "min_depth": min_depth,
-    }
+    children = np.where((keys[found] == wanted) & splits[:, None], found, own[:, None])
+    shares, level = np.where(min_depth[:, None] <= depths, share[:, None], np.nan), np.frexp(keys & _NODE_NO)[1]
+    for parents in (own[level == number] for number in np.unique(level)):
+        below = shares[children[parents]]
+        shares[children[parents]] = np.where(np.isnan(below), shares[parents, None], below)
+    roots, feature = own[level == 1], np.maximum(feature, 0)
+    return dict(
+        keys=keys, roots=roots, children=children, feature=feature, threshold=threshold, splits=splits, shares=shares
+    )
 
 
-def sum_of_stops(trees: dict[str, np.ndarray], vectors: pa.Array, max_depth: int | None) -> pa.Array:
-    """Move rows down all trees level by level, and add up for each row the shares where it stops."""
-    values = vectors.flatten().to_numpy()
-    starts = np.arange(len(vectors)) * (values.size // max(len(vectors), 1))
-    totals = []
-    for rows in np.array_split(starts, 1 + starts.size * trees["roots"].size // _WALKS_PER_STEP):
-        previous, at = None, np.repeat(trees["roots"][:, None], rows.size, axis=1)
+def walk(trees: dict[str, np.ndarray], values: np.ndarray, awaited: np.ndarray, sums: np.ndarray) -> None:
+    """Move rows down a range of nodes, level by level, and update where they stand.
+
+    ``sums[:, 0]`` adds up the shares of finished trees. ``sums[:, 1]`` holds those of the last tree, which may
+    go on in a later range, at the key in ``awaited``. Key 0 is no node's.
+    """
+    keys = trees["keys"]
+    for rows in np.array_split(np.arange(len(values)), 1 + len(values) * trees["roots"].size // _WALKS_PER_STEP):
+        resumed = np.minimum(np.searchsorted(keys, awaited[rows]), keys.size - 1)
+        goes_on, starts = keys[resumed] == awaited[rows], rows * values.shape[1]
+        previous, at = None, np.vstack([resumed, np.repeat(trees["roots"][:, None], rows.size, axis=1)])
         while not np.array_equal(previous, at):
-            goes_right = values.take(rows + trees["feature"].take(at)) > trees["threshold"].take(at)
+            goes_right = values.take(starts + trees["feature"].take(at)) > trees["threshold"].take(at)
             previous, at = at, trees["children"].take(2 * at + goes_right)
-            if max_depth is not None:
-                at = np.where(trees["min_depth"].take(at) <= max_depth, at, previous)
+        stops = trees["shares"].take(at, axis=0)
+        stops[0] = np.where(goes_on[:, None] & ~np.isnan(stops[0]), stops[0], sums[rows, 1])
         # Extended precision keeps rounding errors from tipping an exact tie.
-        totals.append(trees["share"].take(at).sum(axis=0, dtype=np.longdouble))
-    return pa.array(np.concatenate(totals).astype(np.float64))
+        sums[rows, 0] += stops[:-1].sum(axis=0, dtype=np.longdouble)
+        sums[rows, 1] = stops[-1]
+        following = (keys[at[-1]] + (keys[at[-1]] & _NODE_NO) + goes_right[-1]) * trees["splits"][at[-1]]
+        awaited[rows] = np.where(goes_on | (len(at) > 1), following, awaited[rows])
 
 
 def number_nodes(tree: pa.Table) -> pa.Table:
-    """Add ``node_no`` and ``min_depth`` to the nodes of one saved Spark tree, whose ids are in preorder.
+    """Add ``node_no`` and ``min_depth`` to the nodes of one saved Spark tree, whose ids count from 0.
 
     Spark drops a split if all leaves beneath it vote alike. A node therefore exists under a depth
     limit only from the depth at which some descendant of its parent first dissents.
     """
     tree = tree.sort_by("id")
-    vote = tree["vote"].to_pylist()
-    splits = [(parent, pair) for parent, pair in enumerate(tree["children"].to_pylist()) if pair[0] >= 0]
-    node_no, min_depth, dissent = [1] * len(tree), [0] * len(tree), [np.iinfo(np.int32).max] * len(tree)
-    for parent, (left, right) in splits:
-        node_no[left], node_no[right] = 2 * node_no[parent], 2 * node_no[parent] + 1
-    for parent, (left, right) in reversed(splits):
-        agreed = vote[left] == vote[right] == vote[parent]
-        dissent[parent] = min(dissent[left], dissent[right]) if agreed else node_no[parent].bit_length()
-        min_depth[left] = min_depth[right] = dissent[parent]
-    return tree.append_column("node_no", pa.array(node_no, pa.int32())).append_column(
-        "min_depth", pa.array(min_depth, pa.int32())
-    )
+    vote, left, right = (tree[name].to_numpy() for name in ("vote", "left", "right"))
+    node_no, min_depth, dissent = (np.full(len(tree), value, np.int32) for value in (1, 0, np.iinfo(np.int32).max))
+    levels, level = [], np.zeros(1, np.int32)
+    while (parents := level[left[level] >= 0]).size:
+        node_no[left[parents]], node_no[right[parents]] = 2 * node_no[parents], 2 * node_no[parents] + 1
+        levels.append(parents)
+        level = np.append(left[parents], right[parents])
+    for depth, parents in reversed(list(enumerate(levels, 1))):
+        pair = np.stack([left[parents], right[parents]])
+        dissent[parents] = np.where((vote[pair] == vote[parents]).all(axis=0), dissent[pair].min(axis=0), depth)
+        min_depth[pair] = dissent[parents]
+    return tree.append_column("node_no", pa.array(node_no)).append_column("min_depth", pa.array(min_depth))
