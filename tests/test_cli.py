@@ -1,5 +1,6 @@
 """The commands, from raw text files to what they print and write."""
 
+import json
 import logging
 import subprocess
 import sys
@@ -88,10 +89,36 @@ def test_train_then_export_then_score_in_batch_and_stream(spark, run, tmp_path):
 
 
 def test_whole_run_from_a_stored_line_table(run):
-    assert "903 lines" in run("load-lines {labeled_lines} {out}/lines.parquet")
-    assert "answers in" in run("run {out}/lines.parquet {unlabeled_lines} {feature_names} {out}/work --allow C5")
-    with pytest.raises(ValueError, match="must end in"):
-        run("load-lines {labeled_lines} {out}/lines")
+    assert "903 lines" in run("load-lines {labeled_lines} {out}/lines")
+    assert "203 lines" in run("follow-lines {unlabeled_lines} {out}/followed --output {out}/snapshot")
+    assert "answers in" in run("run {out}/lines {out}/snapshot {feature_names} {out}/work --allow C5")
+
+
+def test_prepared_folder_feeds_the_other_commands_without_losing_a_record(spark, run, tmp_path):
+    run("prepare {labeled_lines} {out}/raw")
+    with pytest.raises(ValueError, match="--first-line-header"):
+        run("train {out}/raw/prepared {out}/table {feature_names} {out}/model")
+    run("impute {out}/raw/prepared {out}/filled --first-line-header")
+    run("compact {out}/filled/table {out}/merged --first-line-header")
+    run("load-doubles {out}/merged {out}/doubles --first-line-header")
+    assert spark.read.parquet(str(tmp_path / "doubles")).where("LATITUDE IS NOT NULL").count() == 900
+    trained = run("train {out}/raw/prepared {out}/table {feature_names} {out}/model --first-line-header --depths 2")
+    assert "test accuracy: 0.9" in trained
+
+
+def test_names_file_alone_chooses_the_inputs_of_a_prepared_folder(run, tmp_path):
+    (tmp_path / "names").write_text("Species_21: count.\nPOND: deep.\nlatitude:\nAgelaius_phoeniceus: count.\n")
+    run("prepare {labeled_lines} {out}/raw")
+    printed = run("train-prepared {out}/raw/prepared {out}/names {out}/model --depths 2 --parallel-folds 2")
+    assert "no usable column: POND\n" in printed and "test accuracy: 0.9" in printed
+    assert json.loads((tmp_path / "model" / "manifest.json").read_text())["features"] == ["species_21", "latitude"]
+
+
+def test_tidy_names_the_folders_that_earlier_runs_left(run, tmp_path):
+    for _ in range(2):
+        run("merge fill-history {checklists_inbox} {out}")
+    unused = run("tidy fill-history {out}").split()
+    assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
 
 
 def test_stream_prepare(spark, run, tmp_path):

@@ -9,16 +9,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import AS_IF_LARGE, data_files, line_table, rows_of, settings
+from tests.support import AS_IF_LARGE, counting, data_files, interrupt, line_table, rows_of, settings
 from wingtally import storage
 from wingtally.dataflow import small_table
+from wingtally.sources import single_file
 from wingtally.sources.delimited import read_csv, write_csv, write_csv_by, write_records
 from wingtally.sources.lines import read_lines
 from wingtally.sources.names import read_features
 from wingtally.sources.single_file import write_single_file
 
 
-@pytest.fixture(params=["mounted", "concatenating", "object store"])
+@pytest.fixture(params=["shared mount", "concatenating", "any other"])
 def file_system(request, spark, monkeypatch):
     """Let local folders act as each kind of file system in turn."""
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
@@ -26,10 +27,13 @@ def file_system(request, spark, monkeypatch):
     if request.param == "concatenating":
         for key, value in raw.items():
             hadoop.set(key, value)
-    if request.param != "mounted":
-        monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
+    if request.param == "shared mount":
+        spark.conf.set(single_file.SHARED_MOUNT, "true")
+    else:
+        monkeypatch.setattr(single_file, "_copy_side_by_side", interrupt)
     assert storage.can_concatenate(spark, "any") == (request.param == "concatenating")
     yield
+    spark.conf.unset(single_file.SHARED_MOUNT)
     for key in raw:
         hadoop.unset(key)
 
@@ -46,10 +50,11 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path, change
     assert sorted(numbered) == list(enumerate(lines, 1))
 
 
-def test_names_file_never_selects_the_target(spark, tmp_path):
+def test_names_file_never_selects_the_target_and_reports_what_it_ignores(spark, tmp_path, caplog):
     names = tmp_path / "features.names"
     names.write_text("EFFORT_HRS: continuous.\nBCR: discrete.\nAgelaius_phoeniceus: continuous.\n\n latitude\nbcr:")
     assert read_features(spark, str(names)) == ("bcr", "latitude")
+    assert caplog.messages == ["listed names that are no usable column: EFFORT_HRS"]
     assert read_features(spark, str(names), ["Effort_Hrs", "Agelaius_phoeniceus"]) == ("effort_hrs", "bcr", "latitude")
 
 
@@ -62,10 +67,12 @@ def test_every_part_file_has_the_header(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("file_system")
-def test_single_file_is_headed_and_in_order(spark, tmp_path):
+def test_single_file_is_headed_in_order_and_computed_once(spark, tmp_path):
     lines = spark.range(-500, 500).repartition(5).selectExpr("id AS line_id", "concat('é', id) AS line_text")
+    lines, computed = counting(lines)
     with settings(spark, AS_IF_LARGE):
         write_single_file(lines, "heading", str(tmp_path / "o ut"))
+    assert computed.value == 1000
     [file] = data_files(tmp_path)
     assert file.read_text().splitlines() == ["heading", *(f"é{no}" for no in range(-500, 500))]
     assert spark.read.text(str(file)).count() == 1001
@@ -79,16 +86,22 @@ def test_failed_single_file_leaves_nothing_behind(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_csv_keeps_text_exactly_and_is_never_overwritten(spark, tmp_path, single_file):
+@pytest.mark.parametrize("one_file", [False, True])
+def test_csv_keeps_text_exactly_and_is_never_overwritten(spark, tmp_path, one_file):
     texts = [" S1 ", "S001", 'S"2', "a,b", "back\\slash", "#3", "two\nlines"]
     table, folder = small_table(spark, enumerate(texts), "line_id bigint, `a,b` string"), str(tmp_path / "out")
-    write_csv(table, folder, ["a,b"], single_file=single_file)
+    write_csv(table, folder, ["a,b"], single_file=one_file)
     parts = [list(csv.reader(part.read_text().splitlines(keepends=True))) for part in data_files(folder)]
     assert {part[0][0] for part in parts} == {"a,b"}
     assert [text for part in parts for (text,) in part[1:]] == texts
     with pytest.raises(FileExistsError):
-        write_csv(table, folder, single_file=single_file)
+        write_csv(table, folder, single_file=one_file)
+
+
+def test_csv_types_are_inferred(spark, tmp_path):
+    table = small_table(spark, [(1, 2**40, 0.5, "x"), (None,) * 4], "a int, b bigint, c double, d string")
+    write_csv(table, str(tmp_path / "out"))
+    assert read_csv(spark, str(tmp_path / "out")).dtypes == table.dtypes
 
 
 def test_csv_by_value_makes_one_folder_each(spark, tmp_path):

@@ -1,5 +1,8 @@
 """What the preparing and loading jobs leave on disk."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from tests import datasets
@@ -7,16 +10,21 @@ from tests.support import (
     Interrupted,
     assert_binomial,
     assert_same_rows,
+    counting,
     data_files,
     interrupt,
+    line_table,
     raw_records,
     rows_of,
     sql,
 )
+from wingtally.dataflow import small_table
 from wingtally.jobs import prepare
 from wingtally.jobs.ingest import ChecklistStore
+from wingtally.operators.imputation import impute
 from wingtally.plans.cleaning import PREPARE_TRAINING_LINES_SQL, prepare_training_sample
 from wingtally.sources.delimited import read_csv
+from wingtally.sources.file_table import LineStore
 from wingtally.sources.journal import Journal
 from wingtally.sources.lines import LineTable
 
@@ -113,3 +121,68 @@ def test_files_are_loaded_once_even_after_a_stop(spark, source, output, monkeypa
     )
     with pytest.raises(ValueError, match="another feature list"):
         checklists.load(LineTable.read(spark, source), ["bcr"])
+
+
+def test_changed_file_under_an_old_name_is_refused_or_replaces_its_lines(spark, source, output):
+    checklists = ChecklistStore(spark, output)
+    checklists.load(LineTable.read(spark, source), ["latitude"])
+    Path(source, "b.csv").write_text("S7,1,b,1,0,z\nS8,2,b,0,0,z\n")
+    with pytest.raises(ValueError, match="other content.*b.csv"):
+        checklists.load(LineTable.read(spark, source), ["latitude"])
+    checklists.load(LineTable.read(spark, f"{source}/b.csv"), ["latitude"], replace=True)
+    assert sorted(row.sampling_event_id for row in checklists.checklists().collect()) == ["S002", "S1", "S7", "S8"]
+    assert len({row.line_id for row in checklists.statuses().collect()}) == 6
+
+
+def test_line_store_follows_added_reordered_and_merely_touched_files(spark, tmp_path, output):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def follow() -> dict[tuple, tuple]:
+        LineStore(spark, output).follow(str(inbox))
+        rows = LineStore(spark, output).read().collect()
+        assert len({row.line_id for row in rows}) == len(rows)
+        return {(row.file_name.rpartition("/")[2][0], row.line_no): (row.line_text, row.line_id) for row in rows}
+
+    (inbox / "a[1].txt").write_text("one\ntwo\n")
+    (inbox / "c.txt").write_text("same\n\n")
+    before = follow()
+    (inbox / "a[1].txt").write_text("two\none\n")
+    (inbox / "b.gz").write_bytes(gzip.compress(b"new\n"))
+    (inbox / "c.txt").touch()
+    after = follow()
+    assert [after[place][0] for place in sorted(after)] == ["two", "one", "new", "same", ""]
+    assert after["c", 2] == before["c", 2]
+    assert follow() == after
+
+
+def test_sample_reads_its_input_once_and_rejects_all_misfits(spark, output):
+    table = line_table(spark, *FILES["a.csv"] * 100)
+    lines, computed = counting(table.lines.repartition(12))
+    prepare.prepare_file(spark, LineTable(lines, table.header), output, [slice(2, 5)], fraction=0.1, single_file=True)
+    assert computed.value == 400
+    assert spark.read.parquet(f"{output}/rejected").count() == 100
+
+
+@pytest.mark.parametrize("job", [prepare.impute_file, prepare.load_as_doubles, prepare.compact_files])
+def test_lines_without_a_header_are_an_error(spark, source, output, job):
+    with pytest.raises(ValueError, match="has no header line"):
+        job(spark, f"{source}/b.csv", output)
+
+
+def test_first_lines_are_headers_and_must_agree(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"A,B\r\n1,x\ry\r\nA,B\r\n")
+    (tmp_path / "b.csv").write_text("A,B\nSAMPLING_EVENT_ID,2\nshort\n")
+    table = LineTable.read_by_first_line(spark, str(tmp_path))
+    assert table.header.names == ("A", "B")
+    assert sorted(row.line_text for row in table.records().rows.collect()) == ["1,x\ry", "A,B", "SAMPLING_EVENT_ID,2"]
+    (tmp_path / "c.csv").write_text("B,A\n")
+    with pytest.raises(ValueError, match="c.csv opens with another line"):
+        LineTable.read_by_first_line(spark, str(tmp_path))
+
+
+def test_means_of_the_largest_numbers_do_not_overflow(spark, output):
+    lines = line_table(spark, "SAMPLING_EVENT_ID,N", "S1,1e308", "S2,1e308", "S3,?")
+    filled, _ = prepare.impute_file(spark, lines, output)
+    typed = impute(small_table(spark, [(1e308,), (1e308,), (None,)], "N double"))
+    assert [row.N for row in filled.collect()] == [row.N for row in typed.collect()] == 3 * [1e308]

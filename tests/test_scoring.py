@@ -3,16 +3,22 @@
 from statistics import fmean
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import Normalizer, StringIndexer, VectorAssembler
 
+from tests import datasets
 from tests.datasets import LEARNABLE_FEATURES
 from tests.support import Interrupted, data_files, interrupt, raw_records, table_rows
+from wingtally.functions.values import feature_vector
 from wingtally.jobs import end_to_end
 from wingtally.jobs.score import score_file
 from wingtally.models import classifier, presets
-from wingtally.models.stored import export_nodes
+from wingtally.models.stored import export_nodes, load_model
+from wingtally.operators.columns import array_to_columns
 from wingtally.plans import scoring
 from wingtally.plans.inputs import labeled_vectors
-from wingtally.sources.tables import table_path
+from wingtally.sources.tables import read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +69,53 @@ def test_plain_forest_with_other_features_is_refused(spark, folder, models, tmp_
         score_file(spark, LEARNABLE_FEATURES[:4], str(models / "plain"), source, str(tmp_path / "out"))
 
 
+def test_bare_staged_and_tuned_forms_give_the_same_answers(spark, folder):
+    rows = scoring.score_any_saved_model(spark, folder).collect()
+    bare, staged, tuned = (sorted(row[1:] for row in rows if row[0] == form) for form in ("bare", "staged", "tuned"))
+    assert bare == staged == tuned
+    assert all(depth in presets.FOREST_DEPTHS and saw == (chance > 0.5) for *_, depth, chance, saw in bare)
+    assert_answers_follow_the_rule(folder, [(line_id, event_id, saw) for line_id, event_id, *_, saw in bare])
+
+
+def test_pipeline_brings_its_own_feature_and_class_order(spark, folder, tmp_path):
+    table = array_to_columns(labeled_vectors(spark, folder)[0], "features", LEARNABLE_FEATURES)
+    assembler = VectorAssembler(inputCols=["elev_gt", "latitude"], outputCol="inputs")
+    forest = RandomForestClassifier(featuresCol="inputs", labelCol="index", numTrees=5, seed=1)
+    fitted = Pipeline(stages=[assembler, StringIndexer(inputCol="label", outputCol="index"), forest]).fit(table)
+    fitted.save(str(tmp_path / "pipeline"))
+    source = table_path(folder, "unlabeled_lines")
+    answers = score_file(spark, LEARNABLE_FEATURES, str(tmp_path / "pipeline"), source, str(tmp_path / "out"))
+    assert_answers_follow_the_rule(folder, answers.collect())
+
+    fitted.stages.insert(1, Normalizer())
+    fitted.save(str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="Normalizer stage"):
+        load_model(spark, str(tmp_path / "other"))
+
+
+def test_saved_forest_agrees_with_one_that_plain_spark_fits(spark, data_dir):
+    rows, features = labeled_vectors(spark, data_dir("sf0.01"))
+    plain = RandomForestClassifier(numTrees=30, maxDepth=10, maxBins=100, seed=1)
+    independent = plain.fit(rows.select("label", classifier.as_model_input()))
+    fresh = read_table(spark, data_dir("sf0.01"), "new_checklists").withColumn("features", feature_vector(features))
+    scored = independent.transform(fresh.select("row_id", classifier.as_model_input()))
+    expected = dict(scored.select("row_id", "prediction").collect())
+    answers = scoring.model_save_load_parity(spark, data_dir("sf0.01")).collect()
+    assert fmean(row.prediction == expected[row.row_id] for row in answers) >= 0.88
+
+
+def test_restart_answers_the_lines_that_arrived_meanwhile_without_training_again(spark, folder, tmp_path):
+    inbox, lines = tmp_path / "inbox", table_rows(folder, "unlabeled_lines")
+    inputs = (table_path(folder, "labeled_lines"), str(inbox), LEARNABLE_FEATURES, str(tmp_path / "work"))
+    inbox.mkdir()
+    for name, part in (("a", lines[:100]), ("b", lines[100:])):
+        datasets.write_table(inbox / name, "unlabeled_lines", part)
+        answers, submission = end_to_end.raw_to_submission(spark, *inputs)
+    assert_answers_follow_the_rule(folder, answers.collect())
+    assert_submission_holds(submission, answers.collect())
+    assert len(list(tmp_path.glob("work/model-*"))) == 1
+
+
 def test_raw_files_become_answers(spark, folder):
     assert_answers_follow_the_rule(folder, scoring.raw_to_submission_resumable(spark, folder).collect())
 

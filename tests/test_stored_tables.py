@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Interrupted, assert_same_rows, interrupt, plan_of, rows_of, sql
+from tests.support import Interrupted, assert_matches_sql, assert_same_rows, interrupt, plan_of, rows_of, sql
 from wingtally.dataflow import small_table
 from wingtally.jobs.upserts import CurrentChecklists, FillHistory, LatestPredictions
 from wingtally.operators.versions import deliveries
+from wingtally.plans.imputation import INCREMENTAL_FILL_VALUES_SQL
 from wingtally.sources.journal import Journal, Stages
 from wingtally.sources.merged_table import MergedTable
 from wingtally.sources.tables import read_table
@@ -47,6 +48,42 @@ def test_each_id_counts_once_across_overlapping_batches(spark, tmp_path):
     assert sorted(rows_of(sums(spark, tmp_path).read())) == [(0, 3), (1, 3)]
 
 
+def test_one_very_old_copy_reads_only_its_own_bucket(spark, tmp_path):
+    table = sums(spark, tmp_path)
+    table.merge_once(spark.range(1_000_000).selectExpr("id", "0 AS key", "1L AS amount"), "id")
+    batch = amounts(spark, [4, 999_998, 1_000_002])
+    near = table.seen_near(batch.select("id"))
+    assert sorted(row.id for row in near.collect()) == [4, 999_998, 999_999]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * 2**16
+    table.merge_once(batch, "id")
+    assert rows_of(table.read()) == [(0, 1_000_001)]
+
+
+def test_scattered_ids_count_once(spark, tmp_path):
+    ids = [-(2**63), 2**63 - 1, *range(0, 2**30, 2**22)]
+    for _ in range(2):
+        sums(spark, tmp_path).merge_once(amounts(spark, ids), "id")
+    assert sorted(rows_of(sums(spark, tmp_path).read())) == [(0, 257), (1, 1)]
+
+
+def test_long_run_removes_its_own_superseded_folders_and_no_others(spark, tmp_path):
+    sums(spark, tmp_path).merge_once(amounts(spark, [0]), "id")
+    earlier, table = set(tmp_path.glob("*-*")), sums(spark, tmp_path)
+    for batch_no in range(1, 21):
+        table.merge_once(amounts(spark, [2 * batch_no]), "id")
+        assert len(set(tmp_path.glob("*-*")) - earlier) <= 4
+    assert rows_of(table.read()) == [(0, 21)]
+    assert set(map(str, earlier)) < set(table.unused_folders())
+
+
+def test_quarter_sent_in_overlapping_parts_counts_every_row_once(spark, data_dir, tmp_path):
+    rows, history = read_table(spark, data_dir("awkward"), "checklists"), FillHistory(spark, str(tmp_path))
+    for part in ("row_id < 100", "row_id > 80", "row_id < 100"):
+        history.merge(rows.where(part))
+    assert_matches_sql(history.read(), data_dir("awkward"), INCREMENTAL_FILL_VALUES_SQL)
+
+
 def test_stop_during_a_merge_leaves_the_last_table(spark, tmp_path, monkeypatch):
     sums(spark, tmp_path).merge_once(amounts(spark, [0]), "id")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 from collections import Counter
 from functools import cache
 from statistics import fmean
@@ -99,6 +100,7 @@ def test_quick_forest_keeps_spellings_apart_and_reports(spark, data_dir, tmp_pat
     assert fmean((label == "0") == (prediction == "0") for label, prediction in pairs) > 0.9
     [file] = data_files(sample)
     assert file.read_text().startswith("line_id,LATITUDE,")
+    assert len(file.read_text().splitlines()) == 1 + len(raw_records(folder, "labeled_lines")[1]) > 1 + len(rows)
     assert "LATITUDE: double" in caplog.text
     assert caplog.text.count("test line") == 5
 
@@ -193,6 +195,23 @@ def test_out_of_fold_predictions_keep_sites_together(run, data_dir):
     assert accuracy(rows) > 0.9
 
 
+def test_a_label_that_only_the_site_explains_is_not_predicted_out_of_fold(spark, tmp_path):
+    rng = random.Random(1)
+    sites = [{"loc_id": f"L{no}", "latitude": no, "agelaius_phoeniceus": rng.randrange(2)} for no in range(80)]
+    checklists = [site | {"row_id": row_id} for row_id, site in enumerate(10 * sites)]
+    folder = datasets.write_tables(tmp_path, checklists=checklists, feature_names=datasets.as_names(["LATITUDE"]))
+    assert accuracy(on("test", QUERIES["train_on_imputed"](spark, folder).collect())) > 0.8
+    assert accuracy(QUERIES["out_of_fold_by_site"](spark, folder).collect()) < 0.65
+
+
+def test_f1_punishes_ignoring_the_rare_label(spark, tmp_path):
+    """With nothing to learn from, the forest always says not seen: accuracy 0.8, but F1 only 0.8 * 8 / 9."""
+    checklists = [{"row_id": no, "latitude": no % 2, "agelaius_phoeniceus": float(no % 5 == 0)} for no in range(1000)]
+    folder = datasets.write_tables(tmp_path, checklists=checklists, feature_names=datasets.as_names(["LATITUDE"]))
+    grid = QUERIES["quick_forest_depth_by_f1"](spark, folder).collect()
+    assert [row.mean_f1 for row in grid] == pytest.approx(2 * [0.8 * 8 / 9], abs=0.01)
+
+
 def test_importance_finds_the_rule(run):
     ranking = sorted(run("forest_feature_importance"), key=lambda row: row.importance_rank)
     assert {row.feature_name for row in ranking[:2]} == {"latitude", "longitude"}
@@ -211,7 +230,9 @@ def test_sample_curve(run):
 
 @pytest.mark.parametrize("name", ["train_logistic", "train_boosted_trees", "train_on_imputed", "train_tuned_forest"])
 def test_models_beat_guessing_on_the_supplied_tables(run, name):
-    assert lift(on("test", run(name, "sf0.01"))) >= 0.04
+    test = on("test", run(name, "sf0.01"))
+    assert lift(test) >= 0.04
+    assert accuracy(test) < 0.95, "only a leak of the label explains these tables so well"
 
 
 @pytest.mark.parametrize("name", [*HOLD_OUT_QUERIES, "train_on_imputed"])
@@ -227,7 +248,7 @@ def test_a_single_label_is_simply_predicted(run, name):
         *("train_tuned_forest", "train_quick_forest", "train_large_forest", "train_on_imputed", "compare_classifiers"),
         *("logistic_coefficients", "boosting_loss_by_round", "forest_depth_grid", "quick_forest_depth_by_f1"),
         *("forest_feature_importance", "export_trained_forest_nodes", "model_save_load_parity"),
-        "raw_to_submission_resumable",
+        *("raw_to_submission_resumable", "score_any_saved_model"),
     ],
 )
 def test_nothing_to_train_on_gives_no_rows(run, name, tables):

@@ -22,14 +22,16 @@ from wingtally.layout import SCORING_SPANS, TRAINING_SPANS
 from wingtally.models import presets
 from wingtally.models.classifier import PRESENCE_CLASSES
 from wingtally.models.stored import export_nodes, load_model
+from wingtally.models.tuning import DepthSearch
 from wingtally.operators.imputation import with_fill_value
 from wingtally.operators.metrics import accuracy_and_baseline
 from wingtally.operators.parsing import cast_features
 from wingtally.operators.profiling import infer_types
-from wingtally.operators.sampling import LARGE_FRACTION, TEST, TRIAL_FRACTION, on_side
+from wingtally.operators.sampling import FOLDS, LARGE_FRACTION, TEST, TRIAL_FRACTION, on_side
 from wingtally.operators.validation import check_feature_list, check_file_headers, screen_lines
 from wingtally.plans.catalog import QUERIES
 from wingtally.session import build_session
+from wingtally.sources.file_table import LineStore
 from wingtally.sources.lines import LineTable, read_lines
 from wingtally.sources.names import read_features
 from wingtally.sources.tables import SCHEMAS
@@ -49,8 +51,9 @@ _MONITORS = {
     "label-balance": (LabelBalance, "checklists"),
     "daily-accuracy": (DailyAccuracy, "prediction_log"),
 }
+_STORED = {name: kind for name, (kind, _) in (_MERGED | _MONITORS).items()} | {"live-predictions": LivePredictions}
 
-_LINES = "text file, folder or glob, or a line table ending in .parquet"
+_LINES = "text file, folder or glob, or a Parquet table of lines"
 _ARGUMENTS = {
     "source": {"help": f"raw checklists: {_LINES}"},
     "labeled": {"help": f"raw checklists to train on: {_LINES}"},
@@ -62,9 +65,11 @@ _ARGUMENTS = {
     "prepared": {"help": "new folder for the prepared input"},
     "root": {"help": "folder that the job keeps from run to run"},
     "delivery": {"help": "Parquet file or folder"},
+    "folder": {"help": "folder of plain or compressed text files"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "tables": {"help": "folder of NAME.parquet tables"},
-    "table": {"choices": _MERGED, "help": "a delivery to the fill history must hold whole UTC quarters"},
+    "table": {"choices": _MERGED},
+    "stored": {"choices": _STORED},
     "monitor": {"choices": _MONITORS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--allow": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "further columns the names file may list"},
@@ -79,10 +84,19 @@ _ARGUMENTS = {
     "--classifier": {"choices": presets.KINDS, "help": "fit this once instead of tuning a forest"},
     "--depths": {"nargs": "+", "type": int, "default": presets.FOREST_DEPTHS, "help": "forest depths to try"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes', instead of catching up once"},
+    "--first-line-header": {
+        "action": "store_const",
+        "dest": "read",
+        "const": LineTable.read_by_first_line,
+        "help": "take each file's first line as its header, as in the output of other commands",
+    },
     "--for-scoring": {"action": "store_true", "help": "the file has no labels and keeps its leading ids"},
     "--fraction": {"type": float, "help": "share of the records to use (default: %(default)s)"},
     "--many-files": {"action": "store_true", "help": "write a file per task instead of one file"},
+    "--max-fit-rows": {"type": int, "help": "fit each forest on a sample of about this many rows (default: all)"},
     "--output": {"help": "store the result as Parquet in this new folder"},
+    "--parallel-folds": {"type": int, "default": FOLDS, "help": "forests to build at a time (default: %(default)s)"},
+    "--replace": {"action": "store_true", "help": "let a changed file replace its earlier lines instead of failing"},
     "--rows": {"type": int, "default": 100, "help": "rows to print of each table (default: %(default)s)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the sample (default: %(default)s)"},
     "--single-file": {"action": "store_true", "help": "write one file instead of a file per task"},
@@ -90,6 +104,8 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on a feature cell that is no number, naming it"},
 }
 
+_SEARCH = "--depths --parallel-folds --max-fit-rows"
+
 type Command = Callable[[SparkSession, Namespace], None]
 
 _COMMANDS: dict[str, tuple[Command, list[str], dict]] = {}
@@ -117,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, **defaults)
+        command.set_defaults(run=run, read=LineTable.read_headed, **defaults)
     return parser
 
 
@@ -142,6 +158,14 @@ def _deliver(title: str, table: DataFrame, args: Namespace) -> None:
     _show(title, store(table, args.output) if args.output else table, args.rows)
 
 
+def _source(spark: SparkSession, args: Namespace) -> LineTable:
+    return args.read(spark, args.source)
+
+
+def _search(args: Namespace) -> DepthSearch:
+    return DepthSearch(args.depths, args.parallel_folds, args.max_fit_rows)
+
+
 def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
     if features := read_features(spark, args.names, args.allow):
         return features
@@ -151,7 +175,7 @@ def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
 @_command("check source names --for-scoring --strict --allow --rows")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Report the files, names and lines that a run could not use."""
-    table, features = LineTable.read(spark, args.source), _features(spark, args)
+    table, features = _source(spark, args), _features(spark, args)
     files = check_file_headers(table).where("header_status <> 'same' OR n_rejected > 0")
     _show("Files with another header or with lines of the wrong width", files.orderBy("file_name"), args.rows)
     names = check_feature_list(read_lines(spark, args.names), {"col_pos": table.header}, features)
@@ -163,10 +187,10 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         print(cast_features(table.records(), features, strict=True).count(), "records pass the strict cast")
 
 
-@_command("schema source")
+@_command("schema source --first-line-header")
 def _schema(spark: SparkSession, args: Namespace) -> None:
     """Print each column's inferred type, missing count, mean and fill value."""
-    records = LineTable.read(spark, args.source).records()
+    records = _source(spark, args).records()
     columns = with_fill_value(infer_types(records, presence_is_one=True))
     _show("Columns", columns.orderBy("col_pos"), records.header.width)
 
@@ -177,11 +201,19 @@ def _load_lines(spark: SparkSession, args: Namespace) -> None:
     print(prepare.store_lines(spark, args.source, args.output).count(), "lines in", args.output)
 
 
-@_command("ingest source names root --allow --rows")
+@_command("follow-lines folder root --output")
+def _follow_lines(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored table of numbered lines in step with a folder whose files are added to or changed."""
+    lines = LineStore(spark, args.root)
+    lines.follow(args.folder)
+    print((store(lines.read(), args.output) if args.output else lines.read()).count(), "lines in", args.root)
+
+
+@_command("ingest source names root --replace --allow --rows")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Add labeled files to a typed table with a quarantine, each file once."""
     checklists = ChecklistStore(spark, args.root)
-    checklists.load(LineTable.read(spark, args.source), _features(spark, args))
+    checklists.load(LineTable.read(spark, args.source), _features(spark, args), replace=args.replace)
     _show("Stored lines by status", checklists.statuses().groupBy("status").count().orderBy("status"), args.rows)
 
 
@@ -194,59 +226,68 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("impute source output --single-file --audit")
+@_command("impute source output --first-line-header --single-file --audit")
 def _impute(spark: SparkSession, args: Namespace) -> None:
     """Infer column types, fill missing values by type and write CSV."""
-    table, _ = prepare.impute_file(spark, args.source, args.output, single_file=args.single_file, audit=args.audit)
+    table, _ = prepare.impute_file(spark, _source(spark, args), args.output, single_file=args.single_file, audit=args.audit)
     table.printSchema()
 
 
-@_command("load-doubles source output")
+@_command("load-doubles source output --first-line-header")
 def _load_doubles(spark: SparkSession, args: Namespace) -> None:
     """Store a file as Parquet with one double column per header name."""
-    prepare.load_as_doubles(spark, args.source, args.output).printSchema()
+    prepare.load_as_doubles(spark, _source(spark, args), args.output).printSchema()
 
 
 @_command("recover source output")
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the files that lack a header under the header of the others."""
-    prepare.recover_headless_files(spark, args.source, args.output)
+    prepare.recover_headless_files(spark, _source(spark, args), args.output)
 
 
-@_command("compact source output")
+@_command("compact source output --first-line-header")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge files into one with a single header."""
-    prepare.compact_files(spark, args.source, args.output)
+    prepare.compact_files(spark, _source(spark, args), args.output)
 
 
-@_command("train source prepared names model --classifier --depths --allow")
+@_command(f"train source prepared names model --first-line-header --classifier --allow {_SEARCH}")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune a forest by cross-validation, save it and report its hold-out accuracy."""
-    inputs = (spark, args.source, args.prepared, _features(spark, args), args.model)
+    inputs = (spark, _source(spark, args), args.prepared, _features(spark, args), args.model)
     if args.classifier:
         predictions = train.classifier_job(*inputs, args.classifier)
     else:
-        predictions = train.tuned_forest_job(*inputs, args.depths)
+        predictions = train.tuned_forest_job(*inputs, _search(args))
     if predictions.isEmpty():
         raise ValueError(f"{args.source} has no lines to train on")
 
 
+@_command(f"train-prepared folder names model --rows {_SEARCH}")
+def _train_prepared(spark: SparkSession, args: Namespace) -> None:
+    """Tune and save a forest on headed CSV files, with the names file alone choosing the input columns."""
+    inputs = train.prepared_forest_job(spark, args.folder, args.names, args.model, _search(args))
+    if inputs.isEmpty():
+        raise ValueError(f"{args.folder} has no listed columns or no lines to train on")
+    _show("Inputs of the model", inputs.orderBy("feature_pos"), args.rows)
+
+
 @_command("train-quick source prepared names --fraction --allow", fraction=TRIAL_FRACTION)
 def _train_quick(spark: SparkSession, args: Namespace) -> None:
     """Try ten trees on a small sample and report their weighted precision."""
-    train.quick_forest_job(spark, args.source, args.prepared, _features(spark, args), args.fraction)
+    train.quick_forest_job(spark, _source(spark, args), args.prepared, _features(spark, args), args.fraction)
 
 
-@_command("train-large source names --fraction --allow", fraction=LARGE_FRACTION)
+@_command("train-large source names --first-line-header --fraction --allow", fraction=LARGE_FRACTION)
 def _train_large(spark: SparkSession, args: Namespace) -> None:
     """Fit 300 trees on a sample of an all-numeric file and report their weighted precision."""
-    train.large_forest_job(spark, args.source, _features(spark, args), args.fraction)
+    train.large_forest_job(spark, _source(spark, args), _features(spark, args), args.fraction)
 
 
 @_command("train-species source names output --species --allow")
 def _train_species(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a presence model for each of the most often seen species."""
-    predictions = species_forests_job(spark, args.source, _features(spark, args), args.output, args.species)
+    predictions = species_forests_job(spark, _source(spark, args), _features(spark, args), args.output, args.species)
     scores = accuracy_and_baseline(on_side(predictions, TEST), ["col_pos", "species"])
     _show("Hold-out accuracy", scores.orderBy("col_pos"), args.species)
 
@@ -257,19 +298,19 @@ def _export_nodes(spark: SparkSession, args: Namespace) -> None:
     export_nodes(spark, load_model(spark, args.model, _features(spark, args), args.classes), args.output)
 
 
-@_command("score names model source output --classes --many-files --allow")
+@_command("score names model source output --first-line-header --classes --many-files --allow")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a raw file with a stored model and write the id and prediction CSV."""
-    inputs = (_features(spark, args), args.model, args.source, args.output)
+    inputs = (_features(spark, args), args.model, _source(spark, args), args.output)
     answers = score_file(spark, *inputs, classes=args.classes, single_file=not args.many_files)
     print(answers.count(), "answers in", f"{args.output}/submission")
 
 
-@_command("run labeled unlabeled names root --many-files --allow")
+@_command("run labeled unlabeled names root --first-line-header --many-files --allow")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train, save, load and score in one job that resumes after a stop."""
     inputs = (args.labeled, args.unlabeled, _features(spark, args), args.root)
-    answers, folder = raw_to_submission(spark, *inputs, single_file=not args.many_files)
+    answers, folder = raw_to_submission(spark, *inputs, single_file=not args.many_files, read=args.read)
     print(answers.count(), "answers in", folder)
 
 
@@ -283,6 +324,15 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         store(table.read(), args.output)
 
 
+@_command("tidy stored root")
+def _tidy(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored table as one folder, and print the folders that it no longer uses, which may be deleted."""
+    for table in _STORED[args.stored](spark, args.root).parts:
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 @_command("stream-prepare header inbox root --every")
 def _stream_prepare(spark: SparkSession, args: Namespace) -> None:
     """Prepare unlabeled lines for scoring as their files arrive."""

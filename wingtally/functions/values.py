@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums are kept in this unit, so that no number of finite values overflows. A power of two rounds nothing.
+_SUM_UNIT = 2.0**64
+
 
 def quoted(name: str) -> str:
     """A column name escaped so that dots, spaces and backticks in it are taken literally."""
@@ -30,6 +33,15 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def in_sum_units(value: Column) -> Column:
+    return value / _SUM_UNIT
+
+
+def mean_of(scaled_total: Column, count: Column) -> Column:
+    """The mean of ``count`` values that were added up ``in_sum_units``; null without any."""
+    return F.try_divide(scaled_total, count) * _SUM_UNIT
+
+
 def double_array(columns: Sequence[str]) -> Column:
     """The named numeric columns as one ``array<double>``."""
     return F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<double>")

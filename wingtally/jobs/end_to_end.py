@@ -1,5 +1,7 @@
 """From raw files to a submission in one job that can be stopped and started again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wingtally.jobs.score import write_submission
 from wingtally.layout import ANSWER_COLUMN
 from wingtally.models import presets
 from wingtally.models.classifier import Classifier, fit, manifest_path, predict_if_fitted
-from wingtally.sources.journal import Stages
+from wingtally.sources.journal import Stages, files_digest
 from wingtally.sources.lines import LineTable
 from wingtally.sources.names import Names, read_features
 from wingtally.storage import exists
@@ -18,36 +20,49 @@ _ANSWER_SCHEMA = f"line_id bigint, sampling_event_id string, {ANSWER_COLUMN} int
 
 
 def raw_to_submission(
-    spark: SparkSession, labeled: str, unlabeled: str, names: Names, work: str, *, single_file: bool = True
+    spark: SparkSession,
+    labeled: str,
+    unlabeled: str,
+    names: Names,
+    work: str,
+    *,
+    single_file: bool = True,
+    read: Callable[[SparkSession, str], LineTable] = LineTable.read_headed,
 ) -> tuple[DataFrame, str]:
     """Prepare both files, train and save a forest, and score with it as loaded from storage.
 
     Every stage writes to a folder of its own under ``work``. Run again with the same arguments, the
-    job reuses the finished stages and redoes the one that was interrupted. Returns the answers and
-    the folder of the submission file.
+    job reuses the finished stages and redoes the one that was interrupted. If input files were added
+    or changed meanwhile, it also redoes what depends on them. Returns the answers and the folder of the
+    submission file.
     """
     features = read_features(spark, names)
     stages = Stages(spark, work, {"labeled": labeled, "unlabeled": unlabeled, "features": list(features)})
 
-    def prepare(stage: str, source: str, *, labeled: bool) -> DataFrame:
+    def prepare(stage: str, source: str, *, labeled: bool) -> str:
         def write(folder: str) -> None:
-            write_screened(LineTable.read(spark, source), features, folder, labeled=labeled)
+            write_screened(read(spark, source), features, folder, labeled=labeled)
 
-        return read_accepted(spark, stages.run(stage, write))
+        return stages.run(stage, write, [files_digest(spark, source)])
 
     training = prepare("training", labeled, labeled=True)
     scoring = prepare("scoring", unlabeled, labeled=False)
 
     def train(folder: str) -> None:
-        if forest := fit(presets.forest(), training, features, "line_id"):
+        if forest := fit(presets.forest(), read_accepted(spark, training), features, "line_id"):
             forest.save(spark, folder)
 
-    model = stages.run("model", train)
+    model = stages.run("model", train, [training])
 
     def score(folder: str) -> None:
         forest = Classifier.load(spark, model) if exists(spark, manifest_path(model)) else None
-        scored = predict_if_fitted(forest, scoring)
+        scored = predict_if_fitted(forest, read_accepted(spark, scoring))
         store(scored.select("line_id", "sampling_event_id", F.col("prediction").alias(ANSWER_COLUMN)), folder)
 
-    answers = spark.read.schema(_ANSWER_SCHEMA).parquet(stages.run("answers", score))
-    return answers, stages.run("submission", lambda folder: write_submission(answers, folder, single_file=single_file))
+    scored = stages.run("answers", score, [model, scoring])
+    answers = spark.read.schema(_ANSWER_SCHEMA).parquet(scored)
+
+    def publish(folder: str) -> None:
+        write_submission(answers, folder, single_file=single_file)
+
+    return answers, stages.run("submission", publish, [scored])

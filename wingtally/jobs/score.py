@@ -14,7 +14,7 @@ from wingtally.models.stored import bounded_scorer, load_model
 from wingtally.operators.columns import rename_columns
 from wingtally.operators.validation import ACCEPTED, screen_lines
 from wingtally.sources.delimited import write_csv
-from wingtally.sources.lines import LineTable
+from wingtally.sources.lines import Source, open_lines
 from wingtally.sources.names import Names, read_features
 from wingtally.storage import require_new
 
@@ -23,11 +23,12 @@ def score_file(
     spark: SparkSession,
     names: Names,
     model: str,
-    source: str,
+    source: Source,
     output: str,
     *,
     classes: Sequence[int] = PRESENCE_CLASSES,
     single_file: bool = True,
+    with_probability: bool = False,
 ) -> DataFrame:
     """Score a raw file with a stored model, in one pass and without training.
 
@@ -40,18 +41,19 @@ def score_file(
     loaded = load_model(spark, model, listed, classes)
     # A node table may split on any covariate, but only junk in a listed one makes a line unreadable.
     checked = listed if isinstance(loaded, NodeForest) else loaded.features
-    table = LineTable.read(spark, source)
+    table = open_lines(spark, source)
     screened = screen_lines(table, checked, labeled=False, unchecked=loaded.features[len(checked) :])
     # Lines that are no records get a vector of fill values, so that one pass serves all lines.
     vector = fill_gaps(F.coalesce("readings", F.array()), loaded.fill_values or [0] * len(loaded.features))
     scored = bounded_scorer(spark, loaded).predict(screened.withColumn("features", vector))
     is_accepted = F.col("outcome") == ACCEPTED
     answer = F.when(is_accepted, F.col("prediction")).alias(ANSWER_COLUMN)
-    lines = scored.select("line_id", "file_name", "status", "line_text", "sampling_event_id", answer, "outcome")
+    chance = F.when(is_accepted, F.col("probability")).alias("probability")
+    lines = scored.select("line_id", "file_name", "status", "line_text", "sampling_event_id", chance, answer, "outcome")
     stored = store(lines, f"{output}/lines", partition_by=["outcome"])
-    answers = stored.where(is_accepted).select("line_id", "sampling_event_id", ANSWER_COLUMN)
+    answers = stored.where(is_accepted).select("line_id", "sampling_event_id", "probability", ANSWER_COLUMN)
     write_submission(answers, f"{output}/submission", single_file=single_file)
-    return answers
+    return answers if with_probability else answers.drop("probability")
 
 
 def write_submission(answers: DataFrame, folder: str, *, single_file: bool = True) -> None:

@@ -12,14 +12,16 @@ from wingtally.models.classifier import fit, predict
 from wingtally.operators.parsing import readable_records
 from wingtally.operators.sampling import TRAIN, on_side, with_side
 from wingtally.operators.species import prevalence
-from wingtally.sources.lines import LineTable
+from wingtally.sources.lines import Source, open_lines
 from wingtally.sources.names import Names, read_features
 from wingtally.storage import require_new
 
 _SCHEMA = "col_pos int, line_id bigint, species string, side string, label int, prediction int"
 
 
-def species_forests_job(spark: SparkSession, source: str, names: Names, models: str, n_species: int = 5) -> DataFrame:
+def species_forests_job(
+    spark: SparkSession, source: Source, names: Names, models: str, n_species: int = 5
+) -> DataFrame:
     """Fit a small forest per species on one shared split, and save each to ``models/column-<position>``.
 
     The wide file is read twice, to rank the species and to extract one narrow table with all their
@@ -27,7 +29,7 @@ def species_forests_job(spark: SparkSession, source: str, names: Names, models:
     """
     require_new(spark, models)
     features = read_features(spark, names)
-    records = readable_records(LineTable.read(spark, source).records(), features)
+    records = readable_records(open_lines(spark, source).records(), features)
     chosen = prevalence(records).orderBy("seen_rank").take(n_species)
     if not chosen:
         return small_table(spark, [], _SCHEMA)
@@ -41,7 +43,7 @@ def species_forests_job(spark: SparkSession, source: str, names: Names, models:
 
     def train(species: Row) -> DataFrame:
         rows = shared.withColumn("label", F.col("labels")[species.seen_rank - 1]).dropna(subset=["label"])
-        forest = fit(presets.quick_forest(), on_side(rows, TRAIN), features, "line_id", concurrent_fits=len(chosen))
+        forest = fit(presets.quick_forest(), on_side(rows, TRAIN), features, "line_id")
         if forest:
             forest.save(spark, f"{models}/column-{species.col_pos}")
         return predict(forest, rows).select(

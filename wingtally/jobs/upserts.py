@@ -1,15 +1,18 @@
-"""Stored tables that deliveries keep current, in any order and however often they are replayed."""
+"""Stored tables that deliveries keep current, in any order and however often they are replayed.
+
+Each lists the merged tables that it consists of as ``parts``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import side_by_side
-from wingtally.functions.dates import day_start, period_start
+from wingtally.functions.dates import period_start
 from wingtally.functions.values import is_finite
 from wingtally.layout import COVARIATE_TYPES
 from wingtally.operators.imputation import fill_value_history
 from wingtally.operators.runs import latest_entries
-from wingtally.operators.statistics import TOTALS_SCHEMA, column_totals
+from wingtally.operators.statistics import TOTALS_SCHEMA, add_up, column_totals
 from wingtally.operators.versions import latest_per_key
 from wingtally.sources.merged_table import MergedTable
 from wingtally.sources.tables import SCHEMAS
@@ -27,6 +30,7 @@ class CurrentChecklists:
         self._without_id = MergedTable(
             spark, f"{root}/without_id", schema, lambda rows: latest_per_key(rows, ["row_id"], ["received_at"])
         )
+        self.parts = [self._events, self._without_id]
 
     def merge(self, delivery: DataFrame) -> None:
         has_id = F.col("sampling_event_id").isNotNull()
@@ -50,6 +54,7 @@ class LatestPredictions:
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = MergedTable(spark, root, SCHEMAS["prediction_log"], latest_entries)
+        self.parts = [self._table]
 
     def merge(self, entries: DataFrame) -> None:
         self._table.merge(entries.where(F.col("sampling_event_id").isNotNull() & is_finite(F.col("prediction"))))
@@ -59,25 +64,21 @@ class LatestPredictions:
 
 
 class FillHistory:
-    """Sums and counts per covariate for each delivery, which is a whole UTC quarter of ``received_at``."""
+    """Sums and counts per covariate for each UTC quarter of ``received_at``, counting every ``row_id`` once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"quarter_start date, {TOTALS_SCHEMA}"
-        self._table = MergedTable(spark, root, schema, lambda rows: rows.dropDuplicates(["quarter_start", "col_name"]))
+        def by_quarter(totals: DataFrame) -> DataFrame:
+            return add_up(totals, "quarter_start", "col_name", "col_type")
+
+        self._table = MergedTable(spark, root, f"quarter_start date, {TOTALS_SCHEMA}", by_quarter)
+        self.parts = [self._table]
 
     def merge(self, checklists: DataFrame) -> None:
-        """Add all quarters that are not stored yet, in one pass.
-
-        The stored ones are excluded as time ranges, so Parquet skips their rows without reading them.
-        """
-        stored = self._table.read().select(F.unix_date("quarter_start"), F.unix_date(F.add_months("quarter_start", 3)))
-        received_at = F.col("received_at")
-        for first_day, next_first_day in stored.distinct().collect():
-            start, end = day_start(first_day), day_start(next_first_day)
-            checklists = checklists.where((received_at < start) | (received_at >= end))
-        quarters = checklists.withColumn("quarter_start", period_start(received_at, "quarter"))
-        self._table.merge(column_totals(quarters, COVARIATE_TYPES, ["quarter_start"]))
+        """Add the rows that no earlier delivery had. A delivery may hold any part of any quarters."""
+        quarter = period_start(F.col("received_at"), "quarter").alias("quarter_start")
+        rows = checklists.select("row_id", quarter, *COVARIATE_TYPES)
+        self._table.merge_once(rows, "row_id", lambda new: column_totals(new, COVARIATE_TYPES, ["quarter_start"]))
 
     def read(self) -> DataFrame:
-        """The fill values as they stood after each delivery."""
+        """The fill values as they stood at the end of each quarter."""
         return fill_value_history(self._table.read(), "quarter_start")

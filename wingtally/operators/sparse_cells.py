@@ -1,7 +1,7 @@
 """The cells of wide records as rows, at little cost for the nine in ten that are a plain ``0``.
 
 Spark's ``split`` builds a string for every cell. Here each task finds the commas in the bytes of its
-lines and builds only the other cells, which is more than twice as fast. What a cell means is left
+lines and builds only the other cells, which takes about a third less time. What a cell means is left
 to Spark expressions.
 """
 

@@ -14,13 +14,13 @@ from wingtally.plans import sql_terms as sql
 from wingtally.plans.inputs import line_table
 from wingtally.sources.delimited import read_csv, write_csv
 from wingtally.sources.lines import read_text_lines
-from wingtally.sources.tables import read_table, table_path
+from wingtally.sources.tables import read_table
 from wingtally.storage import scratch_folder
 
 
 def prepare_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled file ready for training: markers resolved, id columns and remarks dropped."""
-    source, output = table_path(data_dir, "labeled_lines"), scratch_folder(spark, "training-lines")
+    source, output = line_table(spark, data_dir, "labeled_lines"), scratch_folder(spark, "training-lines")
     return prepare_file(spark, source, output, TRAINING_SPANS).with_header_line()
 
 
@@ -32,14 +32,14 @@ SELECT line_id, {sql.prepared_text(2)} AS line_text FROM (FROM header UNION ALL
 
 def prepare_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 0.5% of the prepared labeled file, written as one file for quick trials."""
-    source, output = table_path(data_dir, "labeled_lines"), scratch_folder(spark, "training-sample")
+    source, output = line_table(spark, data_dir, "labeled_lines"), scratch_folder(spark, "training-sample")
     sample = prepare_file(spark, source, output, TRAINING_SPANS, fraction=TRIAL_FRACTION, single_file=True)
     return sample.with_header_line()
 
 
 def prepare_scoring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabeled file ready for scoring. It keeps its leading ids, which the answers are filed under."""
-    source, output = table_path(data_dir, "unlabeled_lines"), scratch_folder(spark, "scoring-lines")
+    source, output = line_table(spark, data_dir, "unlabeled_lines"), scratch_folder(spark, "scoring-lines")
     return prepare_file(spark, source, output, SCORING_SPANS).with_header_line()
 
 
@@ -75,7 +75,7 @@ SELECT line_id, (SELECT coalesce(string_agg(col_name, ',' ORDER BY col_pos), '')
 
 def load_all_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stored with a double per header name, and how many cells of each record were no number."""
-    table = load_as_doubles(spark, table_path(data_dir, "extract_lines"), scratch_folder(spark, "doubles"))
+    table = load_as_doubles(spark, line_table(spark, data_dir, "extract_lines"), scratch_folder(spark, "doubles"))
     numbers = table.drop("line_id", "n_unreadable").columns
     return table.select("line_id", double_array(numbers).alias("cell_values"), "n_unreadable")
 
@@ -90,7 +90,7 @@ FROM (SELECT *, replace(cell, '?', '0') AS text FROM cells) GROUP BY line_id
 
 def name_headless_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the extract files that came without a header, named by their position."""
-    source, output = table_path(data_dir, "extract_lines"), scratch_folder(spark, "recovered")
+    source, output = line_table(spark, data_dir, "extract_lines"), scratch_folder(spark, "recovered")
     return named_cells(recover_headless_files(spark, source, output))
 
 
@@ -105,7 +105,7 @@ WHERE file_name NOT IN (SELECT file_name FROM lines WHERE is_header)
 def compact_to_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's files merged into one with a single header, as read back from that file."""
     output = scratch_folder(spark, "compacted")
-    compact_files(spark, table_path(data_dir, "extract_lines"), output)
+    compact_files(spark, line_table(spark, data_dir, "extract_lines"), output)
     return read_text_lines(spark, output, line_end="\n").selectExpr("line_id AS line_no", "line_text")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wingtally.dataflow import spread
 from wingtally.layout import COVARIATE_TYPES
+from wingtally.operators.drift import feature_drift
 from wingtally.operators.profiling import estimate_distinct, infer_types, profile_columns
 from wingtally.operators.sampling import LARGE_FRACTION, in_sample
 from wingtally.operators.species import prevalence, sightings
@@ -98,3 +99,25 @@ def approx_means_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariates' means with standard errors, from a repeatable 20% of the checklists."""
     sample = read_table(spark, data_dir, "checklists").where(in_sample("row_id", LARGE_FRACTION))
     return estimate_means(sample, COVARIATE_TYPES)
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the checklists awaiting scoring lies from its distribution in training."""
+    train, score = (read_table(spark, data_dir, name) for name in ("checklists", "new_checklists"))
+    return feature_drift(train, score, feature_list(spark, data_dir))
+
+
+SCORING_FEATURE_DRIFT_SQL = f"""
+WITH {sql.FEATURES},
+both_tables AS (
+    SELECT true AS in_train, {sql.COVARIATE_VALUES} AS cells FROM checklists
+    UNION ALL SELECT false, {sql.COVARIATE_VALUES} FROM new_checklists),
+observed AS (SELECT in_train, name, {sql.finite("cells[cov_no]")} AS value FROM both_tables, features),
+gaps AS (
+    SELECT *, abs(sum(in_train::INT) OVER below / nullif((SELECT count(*) FROM checklists), 0)
+                  - sum((NOT in_train)::INT) OVER below / nullif((SELECT count(*) FROM new_checklists), 0)) AS gap
+    FROM observed WINDOW below AS (PARTITION BY name ORDER BY coalesce(value, 0)))
+SELECT name AS feature_name, avg((value IS NULL)::INT) FILTER (in_train) AS train_missing_share,
+       avg((value IS NULL)::INT) FILTER (NOT in_train) AS score_missing_share, max(gap) AS max_gap
+FROM features LEFT JOIN gaps USING (name) GROUP BY name
+"""

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingtally.dataflow import small_table
+from wingtally.dataflow import cached, concurrently, small_table, union_all
 from wingtally.functions.values import feature_vector
 from wingtally.jobs.end_to_end import raw_to_submission
+from wingtally.jobs.ingest import read_accepted, write_screened
 from wingtally.jobs.score import score_file
+from wingtally.layout import ANSWER_COLUMN
 from wingtally.models import presets
-from wingtally.models.classifier import Classifier, fit, predict_if_fitted
+from wingtally.models.classifier import PRESENCE_CLASSES, Classifier, fit, predict_if_fitted
 from wingtally.models.node_forest import NodeForest
-from wingtally.models.stored import export_nodes
+from wingtally.models.stored import export_nodes, spark_forms
+from wingtally.models.tuning import fit_tuned_forest
 from wingtally.operators.features import training_rows
 from wingtally.operators.metrics import binary_outcomes
 from wingtally.plans import sql_terms as sql
-from wingtally.plans.inputs import labeled_vectors
+from wingtally.plans.inputs import feature_list, labeled_vectors, line_table
+from wingtally.sources.lines import LineTable
 from wingtally.sources.tables import NODE_SCHEMA, read_table, table_path
 from wingtally.storage import scratch_folder
 
@@ -64,7 +68,7 @@ GROUP BY state_province
 def raw_to_submission_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preparation, training, saving, loading and scoring as one job that can resume after a stop."""
     inputs = [table_path(data_dir, name) for name in ("labeled_lines", "unlabeled_lines", "feature_names")]
-    answers, _ = raw_to_submission(spark, *inputs, scratch_folder(spark, "raw-to-submission"))
+    answers, _ = raw_to_submission(spark, *inputs, scratch_folder(spark, "raw-to-submission"), read=LineTable.read)
     return answers
 
 
@@ -83,6 +87,25 @@ def model_save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "sampling_event_id", "probability_before", "probability_after", "prediction")
 
 
+def score_any_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabeled file scored by one tuned forest that Spark saved bare, in a pipeline and as a tuning result."""
+    work, features = scratch_folder(spark, "saved-forms"), feature_list(spark, data_dir)
+    names, unlabeled = table_path(data_dir, "feature_names"), line_table(spark, data_dir, "unlabeled_lines")
+    write_screened(line_table(spark, data_dir, "labeled_lines"), features, f"{work}/screened", labeled=True)
+    with cached(read_accepted(spark, f"{work}/screened")) as rows:
+        tuned = fit_tuned_forest(rows, features, "line_id", classes=PRESENCE_CLASSES)
+    forms = spark_forms(tuned) if tuned.forest else {}
+
+    def save_and_score(form: str) -> DataFrame:
+        forms[form].write().save(f"{work}/{form}")
+        answers = score_file(spark, names, f"{work}/{form}", unlabeled, f"{work}/{form}-scored", with_probability=True)
+        return answers.withColumns({"model_form": F.lit(form), "max_depth": F.lit(tuned.depth)})
+
+    schema = "model_form string, line_id bigint, sampling_event_id string, max_depth int, probability double"
+    no_answers = small_table(spark, [], f"{schema}, {ANSWER_COLUMN} int")
+    return union_all([no_answers, *concurrently(spark, save_and_score, list(forms))])
+
+
 def export_trained_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on all labeled checklists and store it as a node table that scoring can load."""
     forest = fit(presets.forest(), *labeled_vectors(spark, data_dir), "row_id")

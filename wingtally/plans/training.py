@@ -11,7 +11,7 @@ from wingtally.models.classifier import fit, hold_out
 from wingtally.models.studies import boosting_curve, compare_models, feature_importance, logistic_terms, sample_curve
 from wingtally.models.tuning import out_of_fold, search_grid, validate_depths
 from wingtally.operators.sampling import FOLDS, with_fold, with_side
-from wingtally.plans.inputs import feature_list, labeled_vectors
+from wingtally.plans.inputs import feature_list, labeled_vectors, line_table
 from wingtally.sources.tables import read_table, table_path
 from wingtally.storage import scratch_folder
 
@@ -20,20 +20,20 @@ _SCORED_COLUMNS = ("row_id", "side", "label", "probability", "prediction")
 
 def train_tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main training job: raw labeled lines to a cross-validated forest and its hold-out accuracy."""
-    source, names = table_path(data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
+    source, names = line_table(spark, data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
     work = scratch_folder(spark, "tuned-forest")
     return tuned_forest_job(spark, source, f"{work}/prepared", names, f"{work}/model")
 
 
 def train_quick_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of ten trees on 0.5% of the labeled file, predicting the target's raw values."""
-    source, names = table_path(data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
+    source, names = line_table(spark, data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
     return quick_forest_job(spark, source, scratch_folder(spark, "trial-sample"), names)
 
 
 def train_large_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three hundred trees on 20% of the extract, with their weighted precision."""
-    return large_forest_job(spark, table_path(data_dir, "extract_lines"), table_path(data_dir, "feature_names"))
+    return large_forest_job(spark, line_table(spark, data_dir, "extract_lines"), table_path(data_dir, "feature_names"))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def train_on_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_per_species_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One saved presence model for each of the five most often seen species."""
-    source, names = table_path(data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
+    source, names = line_table(spark, data_dir, "labeled_lines"), table_path(data_dir, "feature_names")
     return species_forests_job(spark, source, names, scratch_folder(spark, "species-forests"))
 
 

@@ -3,9 +3,10 @@
 Nothing is overwritten or deleted. A folder that no entry names is a leftover that nobody reads.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wingtally.storage import count_files, exists, read_json, unique_name, write_json
 
@@ -17,7 +18,7 @@ class Journal:
         self._spark = spark
         self._root = root.rstrip("/")
         self._version = 0
-        self._state: dict = {}
+        self.state: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
@@ -28,14 +29,14 @@ class Journal:
         while exists(self._spark, self._entry(version + 1)):
             version += 1
         if version != self._version:
-            self._version, self._state = version, read_json(self._spark, self._entry(version))
-        return self._state
+            self._version, self.state = version, read_json(self._spark, self._entry(version))
+        return self.state
 
     def commit(self, **changes) -> None:
         """Publish the next state. Fails if another writer has done so since ``latest`` was called."""
-        state = self._state | changes
+        state = self.state | changes
         write_json(self._spark, self._entry(self._version + 1), state)
-        self._version, self._state = self._version + 1, state
+        self._version, self.state = self._version + 1, state
 
     def _entry(self, version: int) -> str:
         return self.path(f"_journal/{version:010d}.json")
@@ -50,11 +51,26 @@ class Stages:
         if (earlier := self._journal.latest().get("inputs", inputs)) != inputs:
             raise ValueError(f"{root} belongs to a run over other inputs: {earlier}")
 
-    def run(self, stage: str, write: Callable[[str], object]) -> str:
-        """The folder of a finished stage. Unless one exists, ``write`` first fills a new one."""
-        finished = self._journal.latest().get("finished", {})
-        if stage not in finished:
+    def run(self, stage: str, write: Callable[[str], object], basis: Sequence[str] = ()) -> str:
+        """The folder of a finished stage. Unless one was made from the same ``basis``, ``write`` fills a new one.
+
+        The basis is whatever the stage reads: digests of input files and the folders of earlier stages.
+        """
+        state = self._journal.latest()
+        finished, bases = state.get("finished", {}), state.get("bases", {})
+        if bases.get(stage) != list(basis):
             finished = finished | {stage: unique_name(stage)}
             write(self._journal.path(finished[stage]))
-            self._journal.commit(inputs=self._inputs, finished=finished)
+            self._journal.commit(inputs=self._inputs, finished=finished, bases=bases | {stage: list(basis)})
         return self._journal.path(finished[stage])
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that Spark would read. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed or written to."""
+    files = list_files(spark, path)
+    return "{} files, {}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())

@@ -17,24 +17,27 @@ from wingtally.dataflow import lookup_join, preceding_total, small_table, spread
 from wingtally.functions.cells import fold_name
 from wingtally.functions.lines import cell_count, is_header_line, keep_cells, pick_cells
 from wingtally.functions.values import literal_array
+from wingtally.layout import HEADER_PREFIX
 from wingtally.sources.tables import LINE_SCHEMA
+from wingtally.storage import first_bytes
 
 # How many leading lines are searched for the header before the whole table is.
 _HEADER_PROBE_LINES = 1000
 
-# Room to broadcast one row for each of a few million file splits.
-_SPLIT_LIST_LIMIT_BYTES = 512 << 20
+_PARQUET_MAGIC = b"PAR1"
 
 
 @dataclass(frozen=True)
 class Header:
     """The column names of a line table. Without names no line fits, so there are no records.
 
-    The expressions it builds read the column ``line_text``.
+    The expressions it builds read the column ``line_text``. Header lines are told by their first name, unless
+    the header is ``set_apart``: then they were taken off the top of each file and none is among the lines.
     """
 
     names: tuple[str, ...] = ()
     line_id: int | None = None
+    set_apart: bool = False
 
     @property
     def width(self) -> int:
@@ -66,10 +69,16 @@ class Header:
             unique.append(name)
         return unique
 
+    def is_header_line(self) -> Column:
+        return F.lit(False) if self.set_apart else is_header_line(F.col("line_text"))
+
+    def is_misfit(self) -> Column:
+        """Whether a line is neither a header line nor a record."""
+        return ~self.is_header_line() & (cell_count(F.col("line_text")) != self.width)
+
     def is_record(self) -> Column:
         """Whether a line is data: no header line, and as wide as the header."""
-        line = F.col("line_text")
-        return ~is_header_line(line) & (cell_count(line) == self.width)
+        return ~self.is_header_line() & (cell_count(F.col("line_text")) == self.width)
 
     def cell(self, name: str) -> Column:
         """A record's trimmed cell in the named column; empty if there is no such column."""
@@ -122,6 +131,34 @@ class LineTable:
     def of(cls, lines: DataFrame) -> LineTable:
         return cls(spread(lines, "line_id"), find_header(lines))
 
+    @classmethod
+    def read_headed(cls, spark: SparkSession, path: str) -> LineTable:
+        """``read``, but lines without any header are an error rather than a table without records."""
+        table = cls.read(spark, path)
+        if not table.header.names and not table.lines.isEmpty():
+            raise ValueError(
+                f"{path} has no header line, which starts with {HEADER_PREFIX!r}; "
+                "if each file's first line is its header, read it that way (--first-line-header)"
+            )
+        return table
+
+    @classmethod
+    def read_by_first_line(cls, spark: SparkSession, path: str) -> LineTable:
+        """Read files whose first line is their header, whatever it names, such as the output of another job.
+
+        Only LF or CR LF ends a line. A file that opens with another header is an error.
+        """
+        lines = read_lines(spark, path, line_end="\n")
+        line = F.col("line_text")
+        lines = lines.withColumn("line_text", F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line))
+        opening_ids = store(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
+        openings = lookup_join(lines, opening_ids, "line_id", "left_semi").groupBy("line_text")
+        found = openings.agg(F.min(F.struct("line_id", "file_name")).alias("first")).orderBy("first").take(2)
+        if len(found) > 1:
+            raise ValueError(f"{found[1].first.file_name} opens with another line than {found[0].first.file_name}")
+        header = Header(tuple(found[0].line_text.split(",")), found[0].first.line_id, True) if found else Header()
+        return cls(spread(lookup_join(lines, opening_ids, "line_id", "left_anti"), "line_id"), header)
+
     def where(self, condition: Column) -> LineTable:
         return replace(self, lines=self.lines.where(condition))
 
@@ -129,9 +166,15 @@ class LineTable:
         return Records(self.lines.where(self.header.is_record()), self.header)
 
     def misfits(self) -> DataFrame:
-        """The lines that are neither header lines nor records."""
-        line = F.col("line_text")
-        return self.lines.where(~is_header_line(line) & (cell_count(line) != self.header.width))
+        return self.lines.where(self.header.is_misfit())
+
+
+# The path of a delivery, or a delivery that was already read.
+type Source = str | LineTable
+
+
+def open_lines(spark: SparkSession, source: Source) -> LineTable:
+    return LineTable.read_headed(spark, source) if isinstance(source, str) else source
 
 
 def find_header(lines: DataFrame) -> Header:
@@ -147,18 +190,22 @@ def find_header(lines: DataFrame) -> Header:
     return Header()
 
 
-def is_line_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def is_line_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds Parquet, by its name or else by the first bytes of one of its files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    files = spark.read.text(path).inputFiles()
+    return bool(files) and first_bytes(spark, files[0], len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A stored line table if the path ends in ``.parquet``; otherwise a text file, folder or glob."""
-    if is_line_table(path):
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """A stored line table, or a text file, folder or glob."""
+    if is_line_table(spark, path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return read_text_lines(spark, path)
+    return read_text_lines(spark, path, line_end)
 
 
-def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> DataFrame:
     """Read text files as a line table, numbered from 1 in the order of their paths and lines.
 
     The files are read once, into compressed scratch storage, which fixes how they were split. The
@@ -173,9 +220,11 @@ def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None)
     )
     scanned, split = store(text), ["file_name", "split_start"]
     splits = scanned.groupBy(*split).agg(F.min("scan_no").alias("first_scan_no"), F.count("*").alias("n"))
+    # A hash in place of the file's name lets a million splits fit the broadcast limit.
+    split_key = F.xxhash64(*split).alias("split")
     shifts = preceding_total(splits, split, F.col("n"), "lines_before").select(
-        *split, (F.col("lines_before") + 1 - F.col("first_scan_no")).alias("shift")
+        split_key, (F.col("lines_before") + 1 - F.col("first_scan_no")).alias("shift")
     )
-    return lookup_join(scanned, store(shifts), split, limit_bytes=_SPLIT_LIST_LIMIT_BYTES).select(
+    return lookup_join(scanned.select("*", split_key), store(shifts), "split").select(
         (F.col("scan_no") + F.col("shift")).alias("line_id"), "file_name", "received_at", "line_text"
     )

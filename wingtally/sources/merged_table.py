@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wingtally.dataflow import small_table
+from wingtally.dataflow import cached, side_by_side, small_table
+from wingtally.functions.values import quoted
 from wingtally.sources.journal import Journal
-from wingtally.storage import folder_bytes, unique_name
+from wingtally.storage import OwnFolders, file_sizes, folder_bytes
 
 REWRITE_LIMIT_BYTES = 32 << 20
 
+# A bucket of ids is about three Parquet pages. A filter names at most so many buckets.
+_BUCKET_BITS = 16
+_MAX_BUCKETS = 128
+
 type Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -25,6 +30,9 @@ class MergedTable:
     A table within ``rewrite_limit_bytes`` is rewritten by each merge. A larger one is rewritten
     only once the rows merged since weigh as much as it does. Until then they lie in further
     folders, logarithmically few, which ``read`` combines. A small batch thus stays a small write.
+
+    Folders that this object wrote are deleted by the second merge after their last use, so a long stream
+    leaves no trail and a result of ``read`` outlasts one merge. Folders of earlier runs are never deleted.
     """
 
     def __init__(
@@ -37,6 +45,7 @@ class MergedTable:
     ):
         self._spark = spark
         self._journal = Journal(spark, root)
+        self._written = OwnFolders(spark)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._combine = combine
@@ -47,45 +56,66 @@ class MergedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Merge rows of the table's columns. A replay is harmless if ``combine`` ignores repeats."""
-        self._journal.commit(rows=self._add_rows(self._journal.latest(), rows))
+        self._commit(rows=self._add_rows(self._journal.latest(), rows))
 
     def merge_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a stream's batch unless it is a replay, which would inflate counts and sums."""
         state = self._journal.latest()
         if batch_no > state.get("batch_no", -1):
-            self._journal.commit(rows=self._add_rows(state, rows), batch_no=batch_no)
+            self._commit(rows=self._add_rows(state, rows), batch_no=batch_no)
 
-    def merge_once(self, rows: DataFrame, id_column: str) -> None:
-        """Merge only the rows whose id no earlier call has seen, in whichever batch they come again.
+    def merge_once(self, rows: DataFrame, id_column: str, summarize: Transform = lambda rows: rows) -> None:
+        """Merge only the rows whose integer id no earlier call has seen, in whichever batch they come again.
 
-        The ids are stored beside the table by the same journal entry. They must be unique within
-        ``rows``, which are read several times.
+        The ids are stored beside the table by the same journal entry, and must be unique within ``rows``.
+        They lie in sorted files, of which Parquet reads only the pages in the buckets of ids that a batch
+        touches. ``summarize`` turns the new rows into rows of the table.
         """
         state = self._journal.latest()
-        ids, seen = rows.select(id_column), state.get("ids", [])
-        if seen:
-            # Ids mostly rise, so their range lets Parquet skip nearly all stored ones.
-            lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
-            in_range = self._scan(seen, ids.schema).where(F.col(id_column).between(lowest, highest))
+        seen = state.get("ids", [])
+        with cached(rows):
+            ids = rows.select(id_column)
             # Repeats are rare. Looking for them by id alone usually spares the whole rows a join.
-            repeats = in_range.join(ids, id_column, "left_semi")
-            if not repeats.isEmpty():
+            if seen and not (repeats := self.seen_near(ids).join(ids, id_column, "left_semi")).isEmpty():
                 rows = rows.join(repeats, id_column, "left_anti")
-        self._journal.commit(
-            rows=self._add_rows(state, rows), ids=self._add("ids", seen, rows.select(id_column), lambda merged: merged)
-        )
+            merged, ids = side_by_side(
+                self._spark,
+                lambda: self._add_rows(state, summarize(rows)),
+                lambda: self._add("ids", seen, rows.select(id_column), lambda all_ids: all_ids.sortWithinPartitions(1)),
+            )
+        self._commit(rows=merged, ids=ids)
+
+    def seen_near(self, ids: DataFrame) -> DataFrame:
+        """The stored ids in the buckets that hold any of ``ids``. Buckets widen until they are few."""
+        [name] = ids.columns
+        for bits in (*range(_BUCKET_BITS, 63, 4), 63):
+            spans = ids.groupBy(F.shiftright(name, bits)).agg(F.min(name), F.max(name)).take(_MAX_BUCKETS + 1)
+            if len(spans) <= _MAX_BUCKETS:
+                break
+        touched = " OR ".join(f"{quoted(name)} BETWEEN {lowest}L AND {highest}L" for _, lowest, highest in spans)
+        return self._scan(self._journal.latest()["ids"], ids.schema).where(touched or "false")
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it needs no shuffle."""
         stored = self._journal.latest().get("rows", [])
         if len(stored) > 1:
-            self._journal.commit(rows=[self._write("rows", self._read(stored))])
+            self._commit(rows=[self._write("rows", self._read(stored))])
 
     def live_folders(self) -> list[str]:
-        """The data folders in use. Others under the root can go once their readers are done."""
+        """The data folders in use."""
         state = self._journal.latest()
         return self._paths([*state.get("rows", []), *state.get("ids", [])])
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that are no longer in use. They can go once no run writes or reads the table."""
+        names = file_sizes(self._spark, self._journal.path(""), "{rows,ids}-*")
+        return sorted(set(map(self._journal.path, names)).difference(self.live_folders()))
+
+    def _commit(self, **changes) -> None:
+        previous = self._paths([*self._journal.state.get("rows", []), *self._journal.state.get("ids", [])])
+        self._journal.commit(**changes)
+        self._written.remove_all_but([*previous, *self.live_folders()])
+
     def _read(self, folders: list[dict]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._schema)
@@ -106,9 +136,9 @@ class MergedTable:
         return [*folders[:kept], self._write(kind, combine(rows))]
 
     def _write(self, kind: str, rows: DataFrame) -> dict:
-        name = unique_name(kind)
-        rows.write.parquet(self._journal.path(name))
-        return {"name": name, "bytes": folder_bytes(self._spark, self._journal.path(name))}
+        folder = self._written.new(self._journal.path(kind))
+        rows.write.parquet(folder)
+        return {"name": folder.rpartition("/")[2], "bytes": folder_bytes(self._spark, folder)}
 
     def _scan(self, folders: list[dict], schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*self._paths(folders))

@@ -1,5 +1,6 @@
 """The names file, which chooses a model's features with one ``name: kind.`` per line."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from wingtally.functions.values import literal_array
 from wingtally.layout import COVARIATES, TARGET_COLUMN
 from wingtally.sources.lines import read_lines
 
+log = logging.getLogger(__name__)
+
+_MAX_REPORTED = 2000
+
 # The path of a names file, or the features that were already read from one.
 type Names = str | Sequence[str]
 
@@ -41,9 +46,19 @@ def listed_features(lines: DataFrame, candidates: Sequence[str] = COVARIATES) ->
     return tuple(row.name for row in sorted(mentions.collect(), key=lambda row: row.line_id))
 
 
-def read_features(spark: SparkSession, names: Names, allow: Sequence[str] = ()) -> tuple[str, ...]:
-    """The features that a names file selects among the covariates and the columns in ``allow``."""
+def read_features(
+    spark: SparkSession, names: Names, allow: Sequence[str] = (), *, covariates: bool = True
+) -> tuple[str, ...]:
+    """The features that a names file selects among the columns in ``allow`` and, unless excluded, the covariates.
+
+    Listed names that select nothing, other than the target, are logged as a warning.
+    """
     if not isinstance(names, str):
         return tuple(names)
+    lines = read_lines(spark, names)
     allowed = [fold_name(name) for name in allow if fold_name(name) != TARGET_COLUMN]
-    return listed_features(read_lines(spark, names), [*COVARIATES, *allowed])
+    candidates = [*(COVARIATES if covariates else ()), *allowed]
+    is_known = F.array_contains(literal_array([*candidates, TARGET_COLUMN], "string"), F.col("name"))
+    if ignored := parse_names(lines).where(~is_known).orderBy("line_id").take(_MAX_REPORTED):
+        log.warning("listed names that are no usable column: %s", ", ".join(row.listed_name for row in ignored))
+    return listed_features(lines, candidates)

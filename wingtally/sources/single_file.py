@@ -1,8 +1,9 @@
-"""One output file, written by all executors wherever the file system allows that.
+"""One output file, computed once and sorted by all executors.
 
-Tasks sort and write their own stretch of the lines. HDFS then concatenates the parts. On a file system
-that all machines have mounted, tasks copy the parts to their offsets side by side. An object store can
-do neither, so there the lines are computed in parallel and only the last step falls to one task.
+Tasks sort their own stretch of the lines. HDFS then concatenates the parts. Elsewhere one task copies the
+sorted stretches in turn, which is the least that a single file allows. With ``spark.wingtally.sharedMount``
+set to true, tasks instead copy the parts to their offsets side by side. That needs a file system that all
+machines have mounted and that allows several writers to one file.
 """
 
 import shutil
@@ -12,9 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wingtally import storage
-from wingtally.dataflow import small_table
+from wingtally.dataflow import cached, small_table
 
 FILE_NAME = "part-00000.csv"
+SHARED_MOUNT = "spark.wingtally.sharedMount"
 
 
 def write_single_file(lines: DataFrame, heading: str, folder: str) -> None:
@@ -25,15 +27,16 @@ def write_single_file(lines: DataFrame, heading: str, folder: str) -> None:
     spark = lines.sparkSession
     storage.require_new(spark, folder)
     first = small_table(spark, [(None, heading)] if heading else [], "line_id bigint, line_text string")
-    lines = first.unionByName(lines.select(*first.columns))
-    if storage.can_concatenate(spark, folder) or storage.mounted_path(spark, folder):
-        ordered = lines.orderBy("line_id")
-    else:
-        ordered = lines.repartition(1).sortWithinPartitions("line_id")
-    with storage.staging_beside(spark, folder) as staging:
-        ordered.select("line_text").write.option("maxRecordsPerFile", 0).text(f"{staging}/parts")
-        storage.move(spark, _join_parts(spark, f"{staging}/parts"), f"{staging}/complete/{FILE_NAME}")
-        storage.move(spark, f"{staging}/complete", folder)
+    is_shared = spark.conf.get(SHARED_MOUNT, "false") == "true" and storage.mounted_path(spark, folder)
+    # The sort reads its input twice, first to sample the borders of the stretches.
+    with cached(first.unionByName(lines.select(*first.columns))) as lines:
+        ordered = lines.orderBy("line_id").select("line_text")
+        if not (is_shared or storage.can_concatenate(spark, folder)):
+            ordered = storage.checkpoint(ordered).coalesce(1)
+        with storage.staging_beside(spark, folder) as staging:
+            ordered.write.option("maxRecordsPerFile", 0).text(f"{staging}/parts")
+            storage.move(spark, _join_parts(spark, f"{staging}/parts"), f"{staging}/complete/{FILE_NAME}")
+            storage.move(spark, f"{staging}/complete", folder)
 
 
 def _join_parts(spark: SparkSession, folder: str) -> str:
@@ -42,10 +45,10 @@ def _join_parts(spark: SparkSession, folder: str) -> str:
     if len(listed) == 1:
         return f"{folder}/{min(listed)}"
     sizes = {name: listed[name] for name in sorted(listed, key=lambda name: int(name.split("-")[1])) if listed[name]}
-    if mounted := storage.mounted_path(spark, folder):
-        _copy_side_by_side(spark, sizes, Path(mounted, "joined"))
-    else:
+    if storage.can_concatenate(spark, folder):
         storage.concatenate(spark, [f"{folder}/{name}" for name in sizes], f"{folder}/joined")
+    else:
+        _copy_side_by_side(spark, sizes, Path(storage.mounted_path(spark, folder), "joined"))
     return f"{folder}/joined"
 
 

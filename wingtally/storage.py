@@ -3,10 +3,10 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name(prefix: str) -> str:
@@ -26,6 +26,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{_OWN_SCRATCH}/{unique_name(purpose)}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage in the shared folder. Unlike a written table, the result keeps its partitions and their order."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Delete what this process wrote to scratch folders. Results that read from them become unusable."""
     if shared := _shared_folder(spark):
@@ -42,6 +51,23 @@ def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
         _delete(spark, staging)
 
 
+class OwnFolders:
+    """Hands out paths that did not exist before, and deletes none but those."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        self._made.add(folder := unique_name(prefix))
+        return folder
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        for folder in self._made.difference(needed):
+            _delete(self._spark, folder)
+            self._made.remove(folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, located = _locate(spark, path)
     return fs.exists(located)
@@ -98,6 +124,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The opening bytes of a file, named by an encoded URI as ``DataFrame.inputFiles`` gives it."""
+    fs, located = _locate(spark, spark._jvm.java.net.URI(uri))
+    with closing(fs.open(located)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, located = _locate(spark, path)
     with closing(fs.open(located)) as stream:

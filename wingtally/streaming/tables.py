@@ -18,7 +18,7 @@ from wingtally.models.stored import Scorer, bounded_scorer
 from wingtally.operators.features import with_label
 from wingtally.operators.imputation import fill_values_of_totals
 from wingtally.operators.metrics import is_hit, is_pair, with_accuracy
-from wingtally.operators.statistics import TOTALS_SCHEMA, column_totals
+from wingtally.operators.statistics import TOTALS_SCHEMA, add_up, column_totals
 from wingtally.operators.versions import latest_per_key
 from wingtally.sources.merged_table import MergedTable
 
@@ -29,6 +29,7 @@ class _StreamTable(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self._checkpoint = f"{root}/checkpoint"
         self._table = MergedTable(spark, f"{root}/table", self._SCHEMA, self._combine)
+        self.parts = [self._table]
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ class RunningFillValues(_StreamTable):
     """Each covariate's mean and fill value so far, stored with the totals that the next batch adds to."""
 
     _SCHEMA = f"{TOTALS_SCHEMA}, mean_value double, fill_value double"
-    _WORKING_COLUMNS = ("col_type", "total")
+    _WORKING_COLUMNS = ("col_type", "scaled_total")
 
     def follow(self, checklists: DataFrame) -> list[DataStreamWriter]:
         def add(batch: DataFrame, batch_no: int) -> None:
@@ -75,7 +76,7 @@ class RunningFillValues(_StreamTable):
         return self._table.read().drop(*self._WORKING_COLUMNS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        totals = _add_up(rows.drop("mean_value", "fill_value"), "col_name", "col_type")
+        totals = add_up(rows.drop("mean_value", "fill_value"), "col_name", "col_type")
         return fill_values_of_totals(totals, self._WORKING_COLUMNS)
 
 
@@ -98,7 +99,7 @@ class LabelBalance(_StreamTable):
         return self._table.read().withColumn("seen_share", F.expr("try_divide(n_seen, n_seen + n_not_seen)"))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return _add_up(rows, "loc_id", "month_start")
+        return add_up(rows, "loc_id", "month_start")
 
 
 class DailyAccuracy(_StreamTable):
@@ -123,8 +124,4 @@ class DailyAccuracy(_StreamTable):
         return with_accuracy(self._table.read())
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return _add_up(rows, "run_id", "scored_date")
-
-
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+        return add_up(rows, "run_id", "scored_date")
