@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 
@@ -42,6 +43,13 @@ def test_no_contained_item_is_missed_and_no_python_runs(spark, monkeypatch, perc
     assert_same_rows(rows_of(found), brute_force(rows, items, percent))
 
 
+def test_items_too_many_to_broadcast_shuffle_no_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "lookup_join", partial(decontamination.lookup_join, limit_bytes=0))
+    found = find_contamination(documents(spark, [(1, "a b c d e f")]), documents(spark, [(2, "b c d e f")], ITEMS))
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*words#", plan_of(found))
+    assert rows_of(found) == [(1, 2, 1, 1, 1.0)]
+
+
 def test_sketches_are_sized_by_class(spark):
     rng = random.Random(1)
     items = documents(spark, [(length, prose(rng, length)) for length in (14, 20, 104, 132)], ITEMS)

@@ -62,6 +62,12 @@ def test_sequences_give_every_document_back(spark):
     assert recovered == plain_pieces(rows, 256)
 
 
+def test_one_id_on_most_rows_swells_no_pool(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, id, NULL) AS doc_id", "0 AS piece", "1L AS length")
+    sizes = [row["count"] for row in pack_pieces(pieces, pool_pieces=300).groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 600
+
+
 def test_empty_table(spark):
     assert assemble_sequences(pack_pieces(cut_pieces(documents(spark, [])))).collect() == []
 

@@ -89,7 +89,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, shingle_words: in
     known = wordings.select("wording", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     present = _shingle_rows(only_documents(texts, candidates), widths)
     present = present.select("doc_id", F.array_join("shingle", " ").alias("shingle"))
-    present = lookup_join(present, known.select("shingle"), "shingle", "left_semi")
+    # Catalyst would move a semi join ahead of the slicing, and then shuffle all of a text's words with each shingle.
+    present = lookup_join(present, settle(known.select("shingle").distinct()), "shingle")
     shared = (
         lookup_join(candidates, known, "wording")
         .join(present, ["doc_id", "shingle"], "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wingtally.dataflow import lookup_join
 from wingtally.llm.frames import settle, texts_of
 from wingtally.llm.subwords import SharedTokenizer
 from wingtally.llm.words import binary_rows, blocks, offsets_of
@@ -113,13 +114,16 @@ def pack_pieces(pieces: DataFrame, rule: PackingRule = PackingRule(), pool_piece
 
     Other columns travel along, so drop ``ids`` first if only the layout is wanted. Every row is placed once,
     repeated ones too. Pieces of equal length are placed in the order of their ids, null last, so the layout
-    does not depend on the cluster unless ids are null. No pieces give no rows.
+    does not depend on the cluster. Only a pool that null or repeated ids have swollen is dealt out again, by
+    row. No pieces give no rows.
     """
-    pool = unique_name("pool")
-    draw = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece")
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = settle(pieces.withColumn(pool, draw))
+    row, pool, crowd = map(unique_name, ("row", "pool", "crowd"))
+    stored = settle(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     pools = max(math.ceil(stored.count() / pool_pieces), 1)
+    by_id, by_row = (F.pmod(F.xxhash64(*key), F.lit(pools)) for key in (["doc_id", "piece"], [row]))
+    sized = stored.groupBy(by_id.alias(pool)).agg((F.count("*") > 2 * pool_pieces).alias(crowd))
+    dealt = lookup_join(stored.withColumn(pool, by_id), settle(sized.where(F.col(crowd))), pool, "left")
+    dealt = dealt.withColumn(pool, F.when(F.col(crowd), by_row).otherwise(F.col(pool))).drop(row, crowd)
 
     def place(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         members = members.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -127,8 +131,8 @@ def pack_pieces(pieces: DataFrame, rule: PackingRule = PackingRule(), pool_piece
         placed = members.drop_columns(pool).append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
         return placed.append_column("offset", pa.array(offsets))
 
-    schema = StructType(stored.drop(pool).schema.fields).add("sequence_id", "long").add("offset", "long")
-    return stored.withColumn(pool, F.pmod(pool, F.lit(pools))).groupBy(pool).applyInArrow(place, schema)
+    schema = StructType(stored.drop(row).schema.fields).add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy(pool).applyInArrow(place, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
