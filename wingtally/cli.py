@@ -229,7 +229,8 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 @_command("impute source output --first-line-header --single-file --audit")
 def _impute(spark: SparkSession, args: Namespace) -> None:
     """Infer column types, fill missing values by type and write CSV."""
-    table, _ = prepare.impute_file(spark, _source(spark, args), args.output, single_file=args.single_file, audit=args.audit)
+    source = _source(spark, args)
+    table, _ = prepare.impute_file(spark, source, args.output, single_file=args.single_file, audit=args.audit)
     table.printSchema()
 
 

@@ -25,8 +25,9 @@ from wingtally.storage import scratch_folder
 
 def score_unlabeled_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job: the raw unlabeled file through the stored forest into an id and prediction CSV."""
-    inputs = [table_path(data_dir, name) for name in ("feature_names", "forest_nodes", "unlabeled_lines")]
-    return score_file(spark, *inputs, scratch_folder(spark, "submission"))
+    inputs = [table_path(data_dir, name) for name in ("feature_names", "forest_nodes")]
+    unlabeled = line_table(spark, data_dir, "unlabeled_lines")
+    return score_file(spark, *inputs, unlabeled, scratch_folder(spark, "submission"))
 
 
 SCORE_UNLABELED_SUBMISSION_SQL = f"""

@@ -137,12 +137,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which must be new or empty."""
+    fs, located = _locate(spark, path)
+    with closing(fs.create(located, fs.exists(located) and fs.getFileStatus(located).getLen() == 0)) as stream:
+        stream.write(text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small new file that appears whole or not at all."""
     draft = unique_name(f"{path}.draft")
-    fs, located = _locate(spark, draft)
-    with closing(fs.create(located, False)) as stream:
-        stream.write(json.dumps(document, indent=1).encode())
+    write_text(spark, draft, json.dumps(document, indent=1))
     move(spark, draft, path)
 
 
