@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wingtally.dataflow import lookup_join
 from wingtally.llm.components import connected_components, relabel
 from wingtally.llm.frames import identified_texts, only_documents, settle, without_documents
 from wingtally.llm.shingles import private_shingle_counts, shingle_sets
@@ -103,7 +102,7 @@ def _reachable_groups(members: DataFrame, membership: DataFrame, matrix: DataFra
     tokens = members.select("doc_id", "size", F.explode("shingles").alias("token"))
     size, rest = F.col("size"), F.col("rest")
     probes = settle(
-        lookup_join(tokens, settle(columns.select("token", "holders")), "token")
+        tokens.join(settle(columns.select("token", "holders")), "token")
         .withColumn("rest", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "token")))
         .where(threshold.reachable(rest, size, F.lit(0)))
         .join(membership.select("doc_id", F.col("group_id").alias("home")), "doc_id")

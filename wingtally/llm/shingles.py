@@ -63,7 +63,7 @@ def _parcels(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Reco
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     borders = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
     packed = {name: binary_rows(values, borders) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[borders[:-1]].astype(np.int64)} | packed)
+    return pa.record_batch({"bucket": bucket[borders[:-1]].astype(np.int32)} | packed)
 
 
 def private_shingle_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -102,9 +102,10 @@ def private_shingle_counts(texts: DataFrame, width: int, total_shingles: int) ->
         return summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_private"})
 
     return (
-        texts.mapInArrow(scatter, "bucket long, tags binary, owners binary")
+        texts.mapInArrow(scatter, "bucket int, tags binary, owners binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(find_private, "bucket long, owners binary, counts binary")
+        .applyInArrow(find_private, "bucket int, owners binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(add_up, "doc_id long, n_private long")
     )
