@@ -48,7 +48,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (-4, twice),
         (-4, twice),
         (-5, "12 + 34 = ?!"),
-        (-6, "ÉTÉ İstanbul 沼🐦 a b J̌ \0 <|endoftext|> <|ENDOFTEXT|>"),
+        (-6, "ÉTÉ İstanbul 沼🐦 a\u00a0b J\u030c \0 <|endoftext|> <|ENDOFTEXT|>"),
         (-7, "la " * 5000),
         (-(2**63), "x" * 3000),
         (2**63 - 1, prose(rng, 30_000)),

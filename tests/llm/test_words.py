@@ -15,7 +15,7 @@ from wingtally.llm import subwords
 from wingtally.llm.words import bare_words, blocks, spaced_words
 
 PIECES = [
-    *" \t\n\x0b\r\x1c\x85  \0.,'|<>=-!07aZJéÉßÿ÷İΣ沼🐦̸́̌",
+    *" \t\n\x0b\r\x1c\x85\u00a0\u2003\0.,'|<>=-!07aZJéÉßÿ÷İΣ沼🐦\u0301\u030c\u0338",
     *("'s", "'LL", "word", "Word", "abcdefgh", 70 * "y", "<|endoftext|>", "<|EndOfText|>"),
 ]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(), max_size=5)
