@@ -71,10 +71,15 @@ SELECT doc_id, n AS n_shingles, min(other_id) AS component_id FROM reached JOIN
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's log10 probability by self-attention and by word counts, learned from six sevenths of them."""
+    """Every text's log10 probability by self-attention and by word counts, learned from six sevenths of them.
+
+    Rows that share an id, or have none, all get the lowest attention score among them.
+    """
     documents, held_out = _documents(spark, data_dir), _held_out(7)
-    scores = attention_scores(documents, ~held_out).join(unigram_scores(documents, ~held_out), "doc_id")
-    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    lowest = F.min(F.struct("score", "n_subwords")).alias("model")
+    by_id = attention_scores(documents, ~held_out).groupBy(F.col("doc_id").alias("scored_id")).agg(lowest)
+    scores = unigram_scores(documents, ~held_out).join(by_id, F.col("doc_id").eqNullSafe(F.col("scored_id")))
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "model.*")
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
