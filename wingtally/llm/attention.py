@@ -7,12 +7,16 @@ comes from corpus counts. That keeps a token cheap enough to train on, and score
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wingtally.llm.words import offsets_of
 
-_WINDOWS_PER_BATCH = 128
+_WINDOWS_PER_UPDATE = 128
+# Few enough predictions for their activations to stay in the processor's cache.
+_PREDICTIONS_AT_ONCE = 960
 # The part of its squared gradients that a weight remembers from one update to the next.
 _MEMORY = 0.9
 # Scores are held within this, so that their exponentials fit single precision.
@@ -33,14 +37,34 @@ class ModelShape:
             raise ValueError("stride must be 1 to window")
 
 
+class _Activations(NamedTuple):
+    """What a forward pass computes. The last two have a column per prediction."""
+
+    embedded: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    context: np.ndarray
+    update: np.ndarray
+    hidden: np.ndarray
+    odds_before_bias: np.ndarray
+
+
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+    if max(scores.max(), -scores.min()) > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return np.exp(scores, out=scores)
+
 
+def _row_sums(rows: np.ndarray, repeats: int) -> np.ndarray:
+    """Each sum over the last axis, repeated. For short rows this product beats summing and broadcasting."""
+    ones = np.ones((rows.shape[-1], repeats), rows.dtype)
+    return (rows.reshape(-1, len(ones)) @ ones).reshape(*rows.shape[:-1], repeats)
 
-def _normalize(rows: np.ndarray) -> np.ndarray:
-    flat = rows.reshape(-1, rows.shape[-1])
-    flat *= (1 / (flat @ np.ones(flat.shape[1], flat.dtype)))[:, None]
-    return rows
+
+def _parts(targets: np.ndarray) -> list[slice]:
+    windows = max(_PREDICTIONS_AT_ONCE // targets.shape[1], 1)
+    return [slice(start, start + windows) for start in range(0, len(targets), windows)]
 
 
 def _distinct(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,54 +119,63 @@ class AttentionModel:
         shaped = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts, strict=True)}
         return replace(self, weights=shaped)
 
-    def _forward(self, inputs: np.ndarray, skipped: int = 0, padded: np.ndarray | None = None) -> tuple:
-        """The activations behind all but the first ``skipped`` predictions of each window.
+    def _forward(self, inputs: np.ndarray, mask: np.ndarray, padded: np.ndarray | None = None) -> _Activations:
+        """Predict from the last places of each window, one for each row of the causal ``mask``.
 
-        In ``padded`` windows those first places lie before the text and are hidden. The last result holds
-        the unnormalized class probabilities, a column per prediction.
+        In ``padded`` windows the places before those lie before the text, and are hidden too.
         """
-        weights, (count, window), width = self.weights, inputs.shape, self.shape.width
+        weights, width, (scored, window) = self.weights, self.shape.width, mask.shape
         embedded = weights["embedding"].take(inputs, axis=0)
         embedded += weights["position"]
-        current = embedded[:, skipped:].reshape(-1, width)
-        queries = (current @ weights["query"]).reshape(count, -1, width)
-        attention = _exponentiate(queries @ np.ascontiguousarray(embedded.transpose(0, 2, 1)))
-        attention *= np.tri(window, dtype=attention.dtype)[skipped:]
+        current, keys = embedded[:, -scored:].reshape(-1, width), embedded.mT.copy()
+        queries = (current @ weights["query"]).reshape(-1, scored, width)
+        attention = _exponentiate(queries @ keys)
+        attention *= mask
         if padded is not None:
-            attention[padded, :, :skipped] = 0
-        context = (_normalize(attention) @ embedded).reshape(-1, width)
+            attention[padded, :, : window - scored] = 0
+        attention /= _row_sums(attention, window)
+        context = (attention @ embedded).reshape(-1, width)
         update = np.tanh(context @ weights["value"])
-        hidden = current + update
-        odds = weights["output"] @ hidden.T
-        odds += weights["bias"]
-        return embedded, queries, attention, context, update, hidden, _exponentiate(odds)
-
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The distinct input ids, and the gradients of the summed loss; that of the embedding for those ids only."""
-        weights, width = self.weights, self.shape.width
-        embedded, queries, attention, context, update, hidden, d_logits = self._forward(inputs)
-        d_logits *= 1 / d_logits.sum(axis=0)
-        d_logits[self.class_of.take(targets.ravel()), np.arange(targets.size)] -= 1
-        d_hidden = d_logits.T @ weights["output"]
+        hidden = (current + update).T.copy()
+        odds = _exponentiate(weights["output"] @ hidden)
+        return _Activations(embedded, keys, queries, attention, context, update, hidden, odds)
+
+    def _backward(self, seen: _Activations, classes: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The gradients of the summed loss for the embedded inputs and for the weights above them."""
+        embedded, keys, queries, attention, context, update, hidden, errors = seen
+        weights, factors = self.weights, np.exp(self.weights["bias"])
+        # The error of the logits is factors * errors / totals. Applying both to the narrower arrays is cheaper.
+        totals = factors[:, 0] @ errors
+        errors.ravel()[classes * len(classes) + np.arange(len(classes))] -= totals / factors.take(classes)
+        d_hidden = ((factors * weights["output"]).T.copy() @ errors / totals).T.copy()
         d_update = d_hidden * (1 - update * update)
         d_context = (d_update @ weights["value"].T.copy()).reshape(embedded.shape)
-        d_scores = d_context @ np.ascontiguousarray(embedded.transpose(0, 2, 1))
-        d_scores -= np.einsum("wti,wti->wt", d_context, context.reshape(embedded.shape))[..., None]
+        d_scores = d_context @ keys
+        d_scores -= _row_sums(d_context * context.reshape(embedded.shape), self.shape.window)
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(-1, width)
-        d_embedded = attention.transpose(0, 2, 1) @ d_context
-        d_embedded += d_scores.transpose(0, 2, 1) @ queries
+        d_queries = (d_scores @ embedded).reshape(context.shape)
+        d_embedded = attention.mT @ d_context
+        d_embedded += d_scores.mT @ queries
         d_embedded += (d_hidden + d_queries @ weights["query"].T.copy()).reshape(embedded.shape)
+        return d_embedded, {
+            "query": embedded.reshape(context.shape).T @ d_queries,
+            "value": context.T @ d_update,
+            "output": factors * (errors @ (hidden / totals).T),
+            "bias": factors * (errors @ (1 / totals))[:, None],
+        }
 
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The distinct input ids, and the gradients of the summed loss; that of the embedding for those ids only."""
+        mask, classes = np.tri(self.shape.window, dtype=np.float32), self.class_of.take(targets)
+        derived = (self._backward(self._forward(inputs[at], mask), classes[at].ravel()) for at in _parts(targets))
+        by_input, by_weight = zip(*derived, strict=True)
+        d_embedded, width = np.concatenate(by_input), self.shape.width
         ids, rows = _distinct(inputs.ravel(), len(self.class_of))
         cells = np.arange(len(ids) * width).reshape(-1, width).take(rows, axis=0)
         return ids, {
-            "embedding": np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, width).astype(embedded.dtype),
+            "embedding": np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, width).astype(d_embedded.dtype),
             "position": d_embedded.sum(axis=0),
-            "query": embedded.reshape(-1, width).T @ d_queries,
-            "value": context.T @ d_update,
-            "output": d_logits @ hidden,
-            "bias": d_logits @ np.ones((targets.size, 1), d_logits.dtype),
+            **{name: sum(part[name] for part in by_weight) for name in by_weight[0]},
         }
 
     def trained_on(self, ids: np.ndarray, rate: float, seed: int = 0) -> "AttentionModel":
@@ -155,8 +188,8 @@ class AttentionModel:
         inputs, targets = (np.resize(stream, (count, window)) for stream in (np.roll(ids, 1), ids))
         squares = {name: np.zeros_like(values) for name, values in model.weights.items()}
         order = np.random.default_rng(seed).permutation(count)
-        for start in range(0, count, _WINDOWS_PER_BATCH):
-            batch = order[start : start + _WINDOWS_PER_BATCH]
+        for start in range(0, count, _WINDOWS_PER_UPDATE):
+            batch = order[start : start + _WINDOWS_PER_UPDATE]
             seen, gradients = model.gradients(inputs[batch].astype(np.int64), targets[batch])
             for name, gradient in gradients.items():
                 rows = seen if name == "embedding" else np.arange(len(gradient))
@@ -177,14 +210,16 @@ class AttentionModel:
         text = np.repeat(np.arange(len(counts)), counts)
         number = np.arange(len(text)) - offsets_of(counts)[text]
         firsts, ends = offsets[text] + number * stride, offsets[text + 1]
-        previous = np.roll(ids, 1).astype(np.int64)
+        previous = np.roll(ids, 1)
         previous[offsets[:-1]] = self.end_id
-        classes, chances = self.class_of.take(ids), []
-        for start in range(0, len(text), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
-            places = firsts[batch, None] + np.arange(-skipped, stride)
-            odds = self._forward(previous.take(places, mode="clip"), skipped, number[batch] == 0)[-1]
-            scored = places[:, skipped:]
-            chance = odds[classes.take(scored.ravel(), mode="clip"), np.arange(scored.size)] / odds.sum(axis=0)
-            chances.append(chance[(scored < ends[batch, None]).ravel()])
-        return np.log(np.concatenate(chances)) + self.log_share.take(ids)
+        inputs = sliding_window_view(np.pad(previous, (skipped, stride)), window)[firsts]
+        targets = sliding_window_view(np.pad(ids, (0, stride)), stride)[firsts]
+        mask, factors = np.tri(window, dtype=np.float32)[skipped:], np.exp(self.weights["bias"][:, 0])
+        chances = []
+        for batch in _parts(targets):
+            odds = self._forward(inputs[batch], mask, number[batch] == 0).odds_before_bias
+            classes = self.class_of.take(targets[batch].ravel())
+            chances.append(odds.take(classes * len(classes) + np.arange(len(classes))) / (factors @ odds))
+        in_text = np.tri(stride + 1, stride, -1, bool).take(ends - firsts, axis=0, mode="clip").ravel()
+        own_terms = self.log_share + self.weights["bias"].take(self.class_of)
+        return np.log(np.concatenate(chances)[in_text]) + own_terms.take(ids)

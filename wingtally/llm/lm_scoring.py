@@ -58,7 +58,8 @@ def _train_wave(model: AttentionModel, sharded: DataFrame, shards: range, rate:
         ids = flat_values(shard.sort_by("draw")["ids"], np.min_scalar_type(model.end_id))[0]
         return pa.table(_entries(model.trained_on(ids, rate, key[0].as_py()).flat_weights() - model.flat_weights()))
 
-    wave = sharded.where(F.col("shard").between(shards[0], shards[-1])).groupBy("shard")
+    wave = sharded.where(F.col("shard").between(shards[0], shards[-1]))
+    wave = wave.repartitionById(len(shards), "shard").groupBy("shard")
     weights = model.flat_weights()
     moved = _summed_vector(wave.applyInArrow(train, "position long, value double"), len(weights))
     return model.with_weights((weights + moved / len(shards)).astype(weights.dtype))
@@ -69,7 +70,8 @@ def _train(training: DataFrame, end_id: int, shape: ModelShape, shard_tokens: in
     model = AttentionModel.untrained(counts, shape)
     shards = range(math.ceil(counts.sum() / shard_tokens))
     draw = F.xxhash64("doc_id", "ids")
-    sharded = training.select(F.pmod(draw, F.lit(max(len(shards), 1))).alias("shard"), draw.alias("draw"), "ids")
+    shard = F.pmod(draw, F.lit(max(len(shards), 1))).cast("int")
+    sharded = training.select(shard.alias("shard"), draw.alias("draw"), "ids")
     wave = 0
     while shards:
         size = _WAVE_GROWTH**wave
