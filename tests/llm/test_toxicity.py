@@ -71,7 +71,7 @@ def test_out_of_fold_predictions_cannot_memorize():
 def test_sample_keeps_its_bound_and_the_rare_label(spark):
     table = documents(spark, [(no, 50 * "x" + str(no)) for no in range(2000)])
     labels = small_table(spark, [(no, no % 100 == 0) for no in range(2000)], "doc_id long, rare boolean")
-    sample = labelled_sample(table, labels, ["rare"], SampleBound(rows=200, text_bytes=4000)).to_pylist()
+    sample = labelled_sample(table, labels, ["rare"], SampleBound(rows=200, text_bytes=4000)).collect()
     assert 2000 < sum(len(row["text"]) for row in sample) <= 4000
     assert sum(row["labels"]["rare"] for row in sample) == 20
     assert sum(row["weight"] for row in sample) == pytest.approx(2000)

@@ -11,8 +11,9 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the partitions of hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A row may hold a whole text or a page of shingle sets, so few are decoded at a time.
+    # A row may hold a whole text or a page of shingle sets, so few are decoded and sent to Python at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

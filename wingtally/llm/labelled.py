@@ -25,7 +25,7 @@ def readable_texts(documents: DataFrame) -> DataFrame:
     return texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound) -> DataFrame:
     """Whole texts with their ``labels`` (a struct of ``columns``) and the ``weight`` of rows that each stands for.
 
     Ids are drawn by hash before any text is read, so the sample is the same on every cluster. Labels
@@ -41,11 +41,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[s
     texts = readable_texts(documents).where(F.octet_length("text") <= budget)
     stratum = Window.partitionBy("stratum")
     so_far = stratum.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    return (
         lookup_join(texts, drawn, "doc_id")
         .distinct()
         .withColumn("fits", (F.count("*").over(so_far) <= rows) & (F.sum(text_bytes()).over(so_far) <= budget))
         .where("fits")
         .select("draw", "stratum", "text", "labels", (F.col("size") / F.count("*").over(stratum)).alias("weight"))
     )
-    return sample.toArrow().sort_by([(name, "ascending") for name in ("draw", "stratum", "text")])
+
+
+def in_drawn_order(sample: pa.Table) -> pa.Table:
+    return sample.sort_by([(name, "ascending") for name in ("draw", "stratum", "text")])

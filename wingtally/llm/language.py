@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingtally.llm.labelled import SampleBound, labelled_sample, readable_texts
+from wingtally.llm.labelled import SampleBound, in_drawn_order, labelled_sample, readable_texts
 from wingtally.llm.words import blocks
 
 UNDETERMINED = "und"
@@ -78,7 +78,7 @@ class LanguageCode:
         classifier's accuracy on every language without a second set of texts.
         """
         labelled = documents.where(F.col("lang").isNotNull())
-        sample = labelled_sample(labelled, labelled, ["lang"], bound).select(["text", "labels"]).to_pylist()
+        sample = in_drawn_order(labelled_sample(labelled, labelled, ["lang"], bound).toArrow()).to_pylist()
         examples = [(part, row["labels"]["lang"]) for row in sample for part in _snippets(row["text"])]
         examples = [example for example in examples if _has_letter(example[0])]
         number_of = {language: number for number, language in enumerate(sorted({lang for _, lang in examples}))}

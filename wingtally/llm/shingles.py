@@ -23,8 +23,8 @@ from wingtally.llm.words import (
     spaced_words,
 )
 
-_SHINGLES_PER_BUCKET = 1 << 21
-_SCATTER_BYTES = 4 << 20
+_SHINGLES_PER_BUCKET = 1 << 20
+_SCATTER_BYTES = 2 << 20
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:

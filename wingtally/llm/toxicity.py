@@ -6,7 +6,7 @@ so a later model learns how far to trust them on new text. Words count by presen
 text, so a few insults are not drowned by many harmless words.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wingtally.functions.values import quoted
 from wingtally.llm.frames import without_documents
-from wingtally.llm.labelled import SampleBound, labelled_sample, readable_texts
+from wingtally.llm.labelled import SampleBound, in_drawn_order, labelled_sample, readable_texts
 from wingtally.llm.words import bare_words, blocks, is_ascii_alphanumeric, joined_bytes, run_starts, scramble
 
 _STEM_BYTES = range(4, 9)
@@ -53,10 +53,10 @@ class Terms:
     style: np.ndarray
 
     @classmethod
-    def of(cls, batches: Sequence[pa.RecordBatch], only: pd.Index | None = None) -> "Terms":
+    def of(cls, text_blocks: Iterable[pa.RecordBatch], only: pd.Index | None = None) -> "Terms":
         """The 32-bit hashes of the texts' words and of their first few bytes, or those among them in ``only``."""
         rows, keys, style = [np.empty(0, np.int32)], [np.empty(0, np.uint32)], np.empty((0, 3))
-        for block in blocks(batches):
+        for block in text_blocks:
             words = bare_words(block["text"])
             text_of, lengths = words.text_numbers() + len(style), words.ends - words.starts
             found = [(text_of, words.hashes())]
@@ -111,7 +111,7 @@ class Link:
             values -= 0.3 * (1 - step / _STEPS) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             values[:split] = values[:split].clip(min=0)
         used = np.flatnonzero(values[:split])
-        return cls(terms.keys.to_numpy()[chosen[used]], values[used], values[split:])
+        return cls(terms.keys.to_numpy(np.int64)[chosen[used]], values[used], values[split:])
 
     def probabilities(self, terms: Terms, context: np.ndarray) -> np.ndarray:
         by_column = np.append(self.term_weights, 0.0)[pd.Index(self.keys).get_indexer(terms.keys)]
@@ -146,9 +146,24 @@ def out_of_fold(terms: Terms, context: np.ndarray, positive: np.ndarray, weights
     return probabilities
 
 
+def fit_chain(sample: pa.Table, folds: int) -> list[Link]:
+    """A link for each field of the sample's ``labels``, in order."""
+    terms, flags = Terms.of(blocks(sample.to_batches())), sample["labels"].combine_chunks()
+    weights = sample["weight"].to_numpy()
+    weights = weights * len(weights) / max(weights.sum(), 1)
+    links, earlier = [], []
+    for label in flags.flatten():
+        context = terms.context(earlier)
+        positive, known = np.asarray(label.fill_null(False)), weights * np.asarray(label.is_valid())
+        links.append(Link.fit(terms, context, positive, known))
+        if len(links) < flags.type.num_fields:
+            earlier.append(out_of_fold(terms, context, positive, known, folds))
+    return links
+
+
 def chained_probabilities(links: Sequence[Link], block: pa.RecordBatch) -> list[np.ndarray]:
     """Each link's probabilities for a block of texts, given those of the links before it."""
-    terms = Terms.of([block], pd.Index(np.concatenate([link.keys for link in links])).unique())
+    terms = Terms.of([block], pd.Index(np.concatenate([link.keys for link in links]).astype(np.uint32)).unique())
     earlier: list[np.ndarray] = []
     for link in links:
         earlier.append(link.probabilities(terms, terms.context(earlier)))
@@ -170,27 +185,23 @@ class ClassifierChain:
         folds: int = 4,
         bound: SampleBound = SampleBound(),
     ) -> "ClassifierChain":
-        """Fit on a sample, within ``bound``, of ``labels``: ``doc_id`` and a 0/1 column for each category.
+        """Fit in one task on a sample, within ``bound``, of ``labels``: ``doc_id`` and a 0/1 column per category.
 
         A null label leaves its row out of that category only. A category without any positive label gets
         probabilities near 0, so no labels reject nothing.
         """
         flags = labels.select("doc_id", *((F.col(quoted(name)).cast("int") > 0).alias(name) for name in categories))
-        return cls.fit_sample(labelled_sample(documents, flags, list(map(quoted, categories)), bound), folds)
+        sample = labelled_sample(documents, flags, list(map(quoted, categories)), bound)
 
-    @classmethod
-    def fit_sample(cls, sample: pa.Table, folds: int = 4) -> "ClassifierChain":
-        terms, flags = Terms.of(sample.to_batches()), sample["labels"].combine_chunks()
-        weights = sample["weight"].to_numpy()
-        weights = weights * len(weights) / max(weights.sum(), 1)
-        links, earlier = {}, []
-        for category in flags.type.names:
-            label, context = flags.field(category), terms.context(earlier)
-            positive, known = np.asarray(label.fill_null(False)), weights * np.asarray(label.is_valid())
-            links[category] = Link.fit(terms, context, positive, known)
-            if len(links) < flags.type.num_fields:
-                earlier.append(out_of_fold(terms, context, positive, known, folds))
-        return cls(links)
+        def fit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                for link in fit_chain(in_drawn_order(pa.Table.from_batches(batches)), folds):
+                    lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in vars(link).items()}
+                    yield pa.record_batch(lists)
+
+        schema = "keys array<long>, term_weights array<double>, context_weights array<double>"
+        fitted = [Link(*map(np.array, row)) for row in sample.repartition(1).mapInArrow(fit_links, schema).collect()]
+        return cls(dict(zip(categories, fitted or fit_chain(sample.limit(0).toArrow(), folds), strict=True)))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``<category>_score``, a probability, for every row, whatever its id, from its whole text.

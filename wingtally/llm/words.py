@@ -1,6 +1,8 @@
 """Words of many texts at once, as NumPy arrays over the texts' UTF-8 bytes."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,15 +19,24 @@ _LONG_WORD = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers serve many tasks, and would each stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in ``column``, to bound working memory."""
+    release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         block_no = (np.cumsum(lengths) - lengths) // size
         for start, end in pairwise([*np.flatnonzero(run_starts(block_no)), len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
