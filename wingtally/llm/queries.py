@@ -143,12 +143,8 @@ GROUP BY doc_id, item_id, words, n_shingles HAVING 100 * count(*) >= 75 * n_shin
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes. A null text has the checksum of no bytes."""
-    return assign_shards(texts_of(_documents(spark, data_dir)), shards=16).select(
-        "doc_id",
-        (text_bytes() + 1).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    documents = texts_of(_documents(spark, data_dir)).withColumns({"size": text_bytes() + 1, "text_crc32": checksum})
+    return assign_shards(documents, shards=16, size=F.col("size")).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
