@@ -33,14 +33,15 @@ def test_alignment_of_a_chain_is_the_edit_distance(seed):
     words = source.copy()
     for place in range(135, 10, -15):
         words[place : place + rng.randint(0, 2)] = rng.sample(range(1000, 2000), rng.randint(0, 2))
-    [match] = common_passages(np.array(words), np.array(source), 50, 0.8, 20)
+    pair = np.array(words), np.array(source)
+    [match] = common_passages(find_anchors(*pair), *pair, 50, 0.8, 20)
     assert match == (0, len(words), 0, 150, edit_distance(words, source))
 
 
 def test_rough_chain_still_gives_its_clean_part():
     source = np.arange(200)
     words = np.where((source > 70) & (source % 10 < 4), -1, source)
-    [match] = common_passages(words, source, 50, 0.9, 20)
+    [match] = common_passages(find_anchors(words, source), words, source, 50, 0.9, 20)
     assert match.start == 0 and 71 <= match.end < 100
 
 
@@ -73,15 +74,37 @@ def test_empty_table(spark):
     assert repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_query_finds_every_document_that_repeats_fifty_words(spark, data_dir):
-    texts = corpus_sql(data_dir("sf0.01"), "SELECT doc_id, text FROM documents ORDER BY doc_id")
-    words, first_holder, repeating = {doc_id: words_of(text) for doc_id, text in texts}, {}, set()
+def assert_complete_and_true(found: list, texts: list[tuple], min_words: int = 50) -> None:
+    """The passages cover every run of words that an earlier text has too, and each is what it claims to be."""
+    words, first_holder, repeated = {doc_id: words_of(text) for doc_id, text in sorted(texts)}, {}, set()
     for doc_id, own in words.items():
-        runs = (hash(tuple(own[at : at + 50])) for at in range(len(own) - 49))
-        repeating |= {doc_id for run in runs if first_holder.setdefault(run, doc_id) != doc_id}
-    found = fuzzy_repeated_passages(spark, data_dir("sf0.01")).collect()
-    assert repeating and repeating <= {row.doc_id for row in found}
+        for at in range(len(own) - min_words + 1):
+            if first_holder.setdefault(hash(tuple(own[at : at + min_words])), doc_id) != doc_id:
+                repeated.update((doc_id, place) for place in range(at, at + min_words))
+    assert repeated
+    assert not repeated - {(row.doc_id, place) for row in found for place in range(row.start_word, row.end_word)}
     for row in found:
-        if row.end_word - row.start_word < 200:
-            source = words[row.source_doc_id][row.source_start : row.source_end]
-            assert edit_distance(words[row.doc_id][row.start_word : row.end_word], source) <= row.edits
+        own = words[row.doc_id][row.start_word : row.end_word]
+        assert row.source_doc_id < row.doc_id and len(own) >= min_words
+        if len(own) < 200:
+            assert edit_distance(own, words[row.source_doc_id][row.source_start : row.source_end]) <= row.edits
+
+
+def test_passage_whose_parts_occur_earlier_in_scattered_fragments(spark):
+    passage = prose(random.Random(2), 80).split()
+    rows = [(at, " ".join(passage[at : at + 20])) for at in range(61)]
+    rows += [(100, " ".join(passage)), (101, " ".join(["before", *passage, "after"]))]
+    assert rows_of(repeated_passages(documents(spark, rows))) == [(101, 100, 1, 81, 0, 80, 0, 1.0)]
+
+
+@pytest.mark.parametrize("min_words", [19, 50])
+def test_no_repeat_is_missed_among_texts_made_of_the_same_few_lines(spark, min_words):
+    rng = random.Random(min_words)
+    lines = [prose(rng, rng.randint(6, 20)) for _ in range(7)] + ["la " * 30]
+    rows = [(no, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for no in range(120)]
+    assert_complete_and_true(repeated_passages(documents(spark, rows), min_words).collect(), rows, min_words)
+
+
+def test_query_covers_every_fifty_words_that_repeat(spark, data_dir):
+    texts = corpus_sql(data_dir("sf0.01"), "SELECT doc_id, text FROM documents")
+    assert_complete_and_true(fuzzy_repeated_passages(spark, data_dir("sf0.01")).collect(), texts)

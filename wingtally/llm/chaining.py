@@ -143,10 +143,9 @@ def _align(chain: Sequence[Match], words: np.ndarray, source: np.ndarray) -> lis
 
 
 def common_passages(
-    words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, max_gap: int
+    anchors: Sequence[Match], words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, max_gap: int
 ) -> Iterator[Match]:
     """Aligned chains of at least ``min_words``. One that is too rough is cut at its worst gap and tried again."""
-    anchors = find_anchors(words, source)
     if not anchors:
         return
     long_enough = (chain for chain in _chains(anchors, max_gap) if chain[-1].end - chain[0].start >= min_words)

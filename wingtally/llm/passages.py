@@ -1,11 +1,11 @@
 """Find and remove long passages that repeat across documents, word for word or with edits.
 
-Every text gives seeds: the word k-mers with the smallest hash in each window. A seed is joined only with
-its first holder, so a passage in a million documents makes a million pairs, not their square. For each
-pair, the stretches around the shared seeds are chained and aligned by :mod:`wingtally.llm.chaining`.
+Shared seeds (:mod:`wingtally.llm.seeds`) pair each document with a few earlier ones. For each pair, the
+stretches around those seeds are chained and aligned by :mod:`wingtally.llm.chaining`. An exact check then
+adds the unchanged passages that none of the pairs showed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,52 +14,13 @@ from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join
 from wingtally.functions.values import quoted
-from wingtally.llm.chaining import Match, common_passages
+from wingtally.llm.chaining import Match, common_passages, find_anchors
 from wingtally.llm.frames import identified_texts, only_documents, settle
-from wingtally.llm.words import binary_rows, blocks, ngram_hashes, run_starts, spaced_words
+from wingtally.llm.seeds import WORD, Seeding
+from wingtally.llm.words import binary_rows, blocks, spaced_words
 from wingtally.storage import unique_name
 
 _PASSAGE_COLUMNS = ["doc_id", "source_doc_id", "start_word", "end_word", "source_start", "source_end", "edits"]
-_WORD = np.dtype("<u4")
-
-
-def _sliding(values: np.ndarray, window: int, pick: Callable) -> np.ndarray:
-    """The minimum or maximum of each run of ``window`` values."""
-    width = 1
-    while width < window:
-        step = min(width, window - width)
-        values, width = pick(values[:-step], values[step:]), width + step
-    return values
-
-
-def _seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """``seed``, ``doc_id`` and the ``first`` and ``last`` word at which the text has that seed."""
-    span = seed_words + window - 1
-
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = spaced_words(block["text"])
-            text_of = words.text_numbers()
-            if len(text_of) < span:
-                continue
-            kmers = ngram_hashes(words.hashes(), seed_words)
-            lowest = _sliding(kmers, window, np.minimum)
-            lowest = np.where(text_of[: len(lowest)] == text_of[span - 1 :], lowest, 0)
-            chosen = np.flatnonzero(kmers == _sliding(np.pad(lowest, window - 1), window, np.maximum))
-            chosen = chosen[np.lexsort((kmers[chosen], text_of[chosen]))]
-            opens = np.append(run_starts(kmers[chosen]) | run_starts(text_of[chosen]), True)
-            first, last = chosen[opens[:-1]], chosen[opens[1:]]
-            origin = words.offsets[text_of[first]]
-            yield pa.record_batch(
-                {
-                    "seed": kmers[first].view(np.int64),
-                    "doc_id": block["doc_id"].take(text_of[first]),
-                    "first": (first - origin).astype(np.int32),
-                    "last": (last - origin).astype(np.int32),
-                }
-            )
-
-    return texts.mapInArrow(winnow, "seed long, doc_id long, first int, last int")
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -68,32 +29,46 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = spaced_words(block["text"])
-            hashes = binary_rows(words.hashes().astype(_WORD), words.offsets)
+            hashes = binary_rows(words.hashes().astype(WORD), words.offsets)
             yield pa.record_batch({"doc_id": block["doc_id"], "words": hashes})
 
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.octet_length("words").desc(), "words"))
     return texts.mapInArrow(encode, "doc_id long, words binary").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
-def _seeded_regions(seeds: DataFrame, min_spread: int) -> DataFrame:
-    """For each document and each earlier one that first holds some of its seeds, where those lie in both."""
-    holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("first", "doc_id").alias("source_at"),
-        F.max("doc_id").alias("last_holder"),
-    )
-    sources = settle(holders.where(F.col("source_doc_id") < F.col("last_holder")).drop("last_holder"))
+def _aligned(regions: DataFrame, words: DataFrame, min_words: int, min_identity: float, max_gap: int) -> DataFrame:
+    """The passages of each pair of regions and, with ``is_anchor`` 1, its exact matches of ``min_words`` or more."""
+    columns = [*_PASSAGE_COLUMNS, "is_anchor"]
+
+    def around(first: str, last: str) -> Column:
+        margin = 2 * min_words
+        start = F.greatest(F.col(first) - margin, F.lit(0))
+        stretch = F.substring("words", start * WORD.itemsize + 1, (F.col(last) + margin - start) * WORD.itemsize)
+        return F.struct(start.alias("start"), stretch.alias("words"))
+
+    def matches_of(pair: dict) -> Iterator[tuple[int, ...]]:
+        own, source = pair["own"], pair["source"]
+        stretches = [np.frombuffer(side["words"], WORD) for side in (own, source)]
+        shift = Match(own["start"], own["start"], source["start"], source["start"])
+        anchors = find_anchors(*stretches)
+        passages = common_passages(anchors, *stretches, min_words, min_identity, max_gap)
+        long_anchors = (anchor for anchor in anchors if anchor.end - anchor.start >= min_words)
+        for matches, is_anchor in ((passages, 0), (long_anchors, 1)):
+            for match in matches:
+                yield pair["doc_id"], pair["source_doc_id"], *np.add(match, shift), is_anchor
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [match for pair in batch.to_struct_array() for match in matches_of(pair.as_py())]
+            if found:
+                yield pa.record_batch(list(np.array(found, np.int64).T), columns)
+
     return settle(
-        seeds.join(sources, "seed")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .groupBy("doc_id", "source_doc_id")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("source_at").alias("source_first"),
-            F.max("source_at").alias("source_last"),
-        )
-        .where(F.col("last") - F.col("first") >= min_spread)
+        regions.join(words, "doc_id")
+        .select("doc_id", "source_doc_id", "source_first", "source_last", around("first", "last").alias("own"))
+        .join(words.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
+        .select("doc_id", "source_doc_id", "own", around("source_first", "source_last").alias("source"))
+        .mapInArrow(align, ", ".join(f"{name} long" for name in columns))
     )
 
 
@@ -109,50 +84,28 @@ def repeated_passages(
 
     Returns ``doc_id``, ``source_doc_id``, ``start_word`` and ``end_word`` (from 0, end excluded), the same
     for the source as ``source_start`` and ``source_end``, the word ``edits`` between them and their ``identity``.
-    A passage bridges differences of up to ``max_gap`` words. Words are runs of anything but ASCII white
-    space, with A-Z in lower case. Any unchanged ``seed_words + window - 1`` words hold a seed. A passage
-    can be missed if nearly all its seeds occur still earlier in scattered fragments.
+    Words are runs of anything but ASCII white space, with A-Z in lower case. Passages may overlap, and cover
+    all ``min_words`` consecutive words that an earlier document has too. A passage with edits is found by its
+    seeds, of which any unchanged ``seed_words + window - 1`` words hold one, and bridges differences of up to
+    ``max_gap`` words.
 
     Null, empty and short texts have no passages, and rows without an id take no part. Rows that share an
-    id are one document, that with the most words, and are not compared with each other.
+    id are one document, that with the most words, and are not compared with each other. An empty table gives
+    no rows.
     """
-    if min_words < seed_words + window - 1 or not 0 < min_identity <= 1:
-        raise ValueError("min_words must cover a window of seeds, and min_identity lie in (0, 1]")
-    texts = identified_texts(documents)
-    # Half of the distance that the outer seeds of the shortest unchanged passage are sure to have.
-    min_spread = (min_words - seed_words - 2 * (window - 1)) // 2
-    regions = _seeded_regions(settle(_seeds(texts, seed_words, window)), min_spread)
-    involved = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+    if not 0 < min_identity <= 1:
+        raise ValueError("min_identity must lie in (0, 1]")
+    texts, seeding = identified_texts(documents), Seeding(seed_words, window, min_words)
+    shared = seeding.shared_seeds(texts)
+    regions = seeding.regions(shared)
+    paired = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+    involved = paired.union(shared.where(seeding.may_share_a_run()).select("doc_id"))
     words = settle(_word_hashes(only_documents(texts, involved)))
-
-    def around(first: str, last: str) -> Column:
-        margin = 2 * min_words
-        start = F.greatest(F.col(first) - margin, F.lit(0))
-        stretch = F.substring("words", start * _WORD.itemsize + 1, (F.col(last) + margin - start) * _WORD.itemsize)
-        return F.struct(start.alias("start"), stretch.alias("words"))
-
-    def passages_of(pair: dict) -> Iterator[tuple[int, ...]]:
-        own, source = pair["own"], pair["source"]
-        stretches = (np.frombuffer(side["words"], _WORD) for side in (own, source))
-        shift = Match(own["start"], own["start"], source["start"], source["start"])
-        for match in common_passages(*stretches, min_words, min_identity, max_gap):
-            yield pair["doc_id"], pair["source_doc_id"], *np.add(match, shift)
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [passage for pair in batch.to_struct_array() for passage in passages_of(pair.as_py())]
-            if found:
-                yield pa.record_batch(list(np.array(found, np.int64).T), _PASSAGE_COLUMNS)
-
+    matches = _aligned(regions, words, min_words, min_identity, max_gap)
+    remaining = seeding.remaining_repeats(shared, words, matches)
     longer = F.greatest(F.col("end_word") - F.col("start_word"), F.col("source_end") - F.col("source_start"))
-    return (
-        regions.join(words, "doc_id")
-        .select("doc_id", "source_doc_id", "source_first", "source_last", around("first", "last").alias("own"))
-        .join(words.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
-        .select("doc_id", "source_doc_id", "own", around("source_first", "source_last").alias("source"))
-        .mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
-        .withColumn("identity", 1 - F.col("edits") / longer)
-    )
+    passages = matches.where("is_anchor = 0").select(_PASSAGE_COLUMNS).unionByName(settle(remaining))
+    return passages.withColumn("identity", 1 - F.col("edits") / longer)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
