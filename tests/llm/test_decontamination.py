@@ -69,7 +69,8 @@ def test_empty_tables(spark, rows, items):
     assert find_contamination(documents(spark, rows), documents(spark, items, ITEMS)).collect() == []
 
 
-def test_query_matches_its_statement(spark, data_dir):
+def test_query_matches_its_statement_and_needs_no_rdd(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     expected = corpus_sql(data_dir("sf0.01"), BENCHMARK_LEAKS_SQL)
     assert expected
     assert_same_rows(rows_of(benchmark_leaks(spark, data_dir("sf0.01"))), expected)

@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item with at least 75% of its five-word shingles in it."""
-    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 BENCHMARK_LEAKS_SQL = r"""
