@@ -187,6 +187,12 @@ def test_fitting_changes_no_setting(forest):
     assert {name: forest.final_stage.getOrDefault(name) for name in expected} == expected
 
 
+def test_perceptron_weighs_the_rows_of_a_short_block_like_the_others(spark):
+    rows = spark.range(129).selectExpr("id", "int(id % 3 = 0) AS label", "array(1D) AS features")
+    fitted = fit(presets.perceptron(1).setLayers([1, 2]).setMaxIter(10), rows, ["constant"], "id")
+    assert fitted.predict(rows).first().probability == pytest.approx(1 / 3, abs=0.005)
+
+
 def test_logistic_fit_reaches_the_optimum_despite_constant_and_collinear_features(rows):
     terms = {row.term: row for row in logistic_terms(rows, LEARNABLE_FEATURES, "row_id").collect()}
     labels, vectors = map(np.array, zip(*rows_of(rows.select("label", "features")), strict=True))

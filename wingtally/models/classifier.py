@@ -116,16 +116,18 @@ def fit(
         return fit(estimator, rows.where(uniform_draw(key, "fit") * n_rows < max_rows), features, key, classes=classes)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
     # Bagging draws follow row order. Sorting fixes that order, so a partition recomputed after an
-    # executor is lost gets the same draws. It also puts rows that share tree paths side by side.
+    # executor is lost gets the same draws. It also puts rows that share tree paths side by side,
+    # while each block of a perceptron's rows should be a fair sample.
+    in_blocks = isinstance(estimator, MultilayerPerceptronClassifier)
     training = (
         rows.select(key, "label", "features")
         .repartition(_task_count(estimator, n_rows), key)
-        .sortWithinPartitions("features", key)
+        .sortWithinPartitions(uniform_draw(key, "block") if in_blocks else "features", key)
         .select(key, label_index(classes).cast("double").alias("label", metadata=nominal), as_model_input())
         .withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
     )
     with cached(training):
-        model = estimator.fit(training)
+        model = (_with_even_blocks(estimator, training) if in_blocks else estimator).fit(training)
     return Classifier(model if isinstance(model, PipelineModel) else PipelineModel([model]), tuple(features), classes)
 
 
@@ -146,6 +148,20 @@ def hold_out(estimator: Estimator, rows: DataFrame, features: Sequence[str], key
     return predict_if_fitted(fit(estimator, on_side(rows, TRAIN), features, key), rows)
 
 
+def _with_even_blocks(perceptron: MultilayerPerceptronClassifier, training: DataFrame) -> Estimator:
+    """Shrink the blocks of rows, by half at most, so that the last one of each task is nearly full.
+
+    Spark weighs all blocks alike, so the rows of a short one would count many times.
+    """
+    tasks = [row["count"] for row in training.groupBy(F.spark_partition_id()).count().collect()]
+
+    def excess_weight(size: int) -> float:
+        return sum((size - rest) ** 2 / rest for n_rows in tasks if (rest := n_rows % size))
+
+    largest = perceptron.getBlockSize()
+    return perceptron.copy({perceptron.blockSize: min(range(largest, largest // 2, -1), key=excess_weight)})
+
+
 def _task_count(estimator: Estimator, n_rows: int) -> int:
     """More tasks shorten the scan of a pass but lengthen its merge; the sum is least at the square root.
 
