@@ -70,6 +70,35 @@ def test_planted_passages_are_found_and_removed(spark):
     assert_same_rows(rows_of(cleaned.select("doc_id", "text")), [*expected, (50, ""), *odd_rows()])
 
 
+def altered(rng: random.Random, passage: list[str], n_edits: int) -> list[str]:
+    """As many words, of which inner ones are replaced. Half the time two of the edits drop a word and add one."""
+    words, places = passage.copy(), rng.sample(range(1, len(passage) - 1), n_edits)
+    for place in places:
+        words[place] = prose(rng, 1)
+    if rng.random() < 0.5:
+        words[places[0]], words[places[1]] = "", f"{words[places[1]]} {passage[places[1]]}"
+    return " ".join(words).split()
+
+
+def test_no_passage_is_missed_wherever_its_edits_lie(spark):
+    # The texts and their damage are made up for the test.
+    rng, pairs = random.Random(3), []
+    for n_words, n_edits in [(50, 2), (52, 3), (60, 6), (100, 15), (50, 10), (75, 15), (100, 20)] * 40:
+        passage = prose(rng, n_words).split()
+        pairs.append((passage, altered(rng, passage, n_edits)))
+    for places in (range(2, 50, 5), range(3, 40, 4), range(20, 30), range(1, 11)):
+        passage = prose(rng, 50).split()
+        pairs.append((passage, [prose(rng, 1) if at in places else word for at, word in enumerate(passage)]))
+    rows = list(enumerate(" ".join([prose(rng, 30), *words, prose(rng, 30)]) for pair in pairs for words in pair))
+
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(no, no - 1) for no in range(1, len(rows), 2)}
+    for row in found:
+        own = words_of(rows[row.doc_id][1])[row.start_word : row.end_word]
+        source = words_of(rows[row.source_doc_id][1])[row.source_start : row.source_end]
+        assert len(own) >= 50 and row.identity >= 0.8 and edit_distance(own, source) <= row.edits
+
+
 def test_empty_table(spark):
     assert repeated_passages(documents(spark, [])).collect() == []
 

@@ -1,7 +1,7 @@
 """Fuzzy common passages of two word sequences: anchors, collinear chains and their alignment."""
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,9 @@ class Match(NamedTuple):
     def identity(self) -> float:
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
+    def covers(self, other: "Match") -> bool:
+        return self.start <= other.start and other.end <= self.end
+
 
 class PrefixMaximum:
     """A Fenwick tree of the largest entry at or before each position."""
@@ -142,12 +145,10 @@ def _align(chain: Sequence[Match], words: np.ndarray, source: np.ndarray) -> lis
     return edits
 
 
-def common_passages(
+def _chained_passages(
     anchors: Sequence[Match], words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, max_gap: int
 ) -> Iterator[Match]:
     """Aligned chains of at least ``min_words``. One that is too rough is cut at its worst gap and tried again."""
-    if not anchors:
-        return
     long_enough = (chain for chain in _chains(anchors, max_gap) if chain[-1].end - chain[0].start >= min_words)
     pending = [(chain, _align(chain, words, source)) for chain in long_enough]
     while pending:
@@ -160,3 +161,72 @@ def common_passages(
         else:
             worst = max(range(len(edits)), key=lambda gap: (edits[gap], min(gap, len(edits) - gap)))
             pending += [(chain[: worst + 1], edits[:worst]), (chain[worst + 1 :], edits[worst + 1 :])]
+
+
+def may_align(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> bool:
+    """Whether some ``min_words`` or more words in a row have enough among them that occur in the source at all."""
+    if len(words) < min_words or not len(source):
+        return False
+    known = np.sort(source)
+    occurs = known.take(known.searchsorted(words), mode="clip") == words
+    surplus = np.append(0, occurs.cumsum()) - min_identity * np.arange(len(words) + 1)
+    return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words])).max() > -1e-6
+
+
+def _extensions(words: list[int], source: list[int], max_edits: int) -> list[tuple[int, int, int]]:
+    """The lengths of the longest beginnings of both texts that end in equal words, and the edits that each takes.
+
+    For each difference of the two lengths, it is enough to follow the alignment that gets furthest.
+    """
+    found, reached, n_words, n_source = [(0, 0, 0)], {0: 0}, len(words), len(source)
+    for edits in range(1, max_edits + 1):
+        before, reached, best = reached, {}, found[-1]
+        for shift in range(-min(edits, n_words), min(edits, n_source) + 1):
+            start = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
+            end = start = min(start, n_words, n_source - shift)
+            while end < n_words and end + shift < n_source and words[end] == source[end + shift]:
+                end += 1
+            reached[shift] = end
+            if end > start and end > best[0]:
+                best = end, end + shift, edits
+        if best != found[-1]:
+            found.append(best)
+    return found
+
+
+def _grown(
+    anchor: Match, words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, max_gap: int
+) -> Match | None:
+    """The best passage around an anchor, if there is one, with up to ``max_gap`` edits on either side."""
+    margin, sides = 2 * min_words, [(words, anchor.start, anchor.end), (source, anchor.source_start, anchor.source_end)]
+    around = (text[max(start - margin, 0) : end + margin] for text, start, end in sides)
+    if not may_align(*around, min_words, min_identity):
+        return None
+    behind = _extensions(*(text[:start][::-1][:margin].tolist() for text, start, _ in sides), max_gap)
+    ahead = _extensions(*(text[end : end + margin].tolist() for text, _, end in sides), max_gap)
+    start, end, source_start, source_end, _ = anchor
+    matches = (
+        Match(start - back, end + on, source_start - source_back, source_end + source_on, edits + more)
+        for (back, source_back, edits), (on, source_on, more) in product(behind, ahead)
+        if back + end - start + on >= min_words
+    )
+    passages = (match for match in matches if match.identity >= min_identity)
+    return max(passages, key=lambda match: match.end - match.start - 2 * match.edits, default=None)
+
+
+def common_passages(
+    anchors: Sequence[Match], words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, max_gap: int
+) -> list[Match]:
+    """Aligned chains of at least ``min_words``, and the passages around the anchors that these leave out.
+
+    A chain stops where edits lie too close for anchors, which may leave it short of a passage's ends.
+    """
+    if not anchors:
+        return []
+    passages = list(_chained_passages(anchors, words, source, min_words, min_identity, max_gap))
+    for anchor in sorted(anchors, key=lambda anchor: anchor.start - anchor.end):
+        if any(passage.covers(anchor) for passage in passages):
+            continue
+        if grown := _grown(anchor, words, source, min_words, min_identity, max_gap):
+            passages = [*(passage for passage in passages if not grown.covers(passage)), grown]
+    return passages

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wingtally.dataflow import lookup_join
 from wingtally.functions.values import quoted
-from wingtally.llm.chaining import Match, common_passages, find_anchors
+from wingtally.llm.chaining import ANCHOR_WORDS, Match, common_passages, find_anchors, may_align
 from wingtally.llm.frames import identified_texts, only_documents, settle
 from wingtally.llm.seeds import WORD, Seeding
 from wingtally.llm.words import binary_rows, blocks, spaced_words
@@ -49,6 +49,8 @@ def _aligned(regions: DataFrame, words: DataFrame, min_words: int, min_identity:
     def matches_of(pair: dict) -> Iterator[tuple[int, ...]]:
         own, source = pair["own"], pair["source"]
         stretches = [np.frombuffer(side["words"], WORD) for side in (own, source)]
+        if not may_align(*stretches, min_words, min_identity):
+            return
         shift = Match(own["start"], own["start"], source["start"], source["start"])
         anchors = find_anchors(*stretches)
         passages = common_passages(anchors, *stretches, min_words, min_identity, max_gap)
@@ -77,17 +79,16 @@ def repeated_passages(
     min_words: int = 50,
     min_identity: float = 0.8,
     max_gap: int = 20,
-    seed_words: int = 8,
-    window: int = 12,
+    seed_words: int = ANCHOR_WORDS,
 ) -> DataFrame:
     """Passages of at least ``min_words`` that a document shares with one of smaller id, its source.
 
     Returns ``doc_id``, ``source_doc_id``, ``start_word`` and ``end_word`` (from 0, end excluded), the same
     for the source as ``source_start`` and ``source_end``, the word ``edits`` between them and their ``identity``.
     Words are runs of anything but ASCII white space, with A-Z in lower case. Passages may overlap, and cover
-    all ``min_words`` consecutive words that an earlier document has too. A passage with edits is found by its
-    seeds, of which any unchanged ``seed_words + window - 1`` words hold one, and bridges differences of up to
-    ``max_gap`` words.
+    all ``min_words`` consecutive words that an earlier document has too. A passage with edits begins and ends
+    with equal words, and bridges differences of up to ``max_gap`` words. It is found by its seeds, which are any
+    ``seed_words`` unchanged words in a row: 50 words with 20% edits keep at least seven seeds of four words.
 
     Null, empty and short texts have no passages, and rows without an id take no part. Rows that share an
     id are one document, that with the most words, and are not compared with each other. An empty table gives
@@ -95,11 +96,11 @@ def repeated_passages(
     """
     if not 0 < min_identity <= 1:
         raise ValueError("min_identity must lie in (0, 1]")
-    texts, seeding = identified_texts(documents), Seeding(seed_words, window, min_words)
+    texts, seeding = identified_texts(documents), Seeding(seed_words, min_words, min_identity)
     shared = seeding.shared_seeds(texts)
-    regions = seeding.regions(shared)
+    regions = settle(shared.select("doc_id", F.inline("regions")))
     paired = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    involved = paired.union(shared.where(seeding.may_share_a_run()).select("doc_id"))
+    involved = paired.union(shared.where("may_share_a_run").select("doc_id"))
     words = settle(_word_hashes(only_documents(texts, involved)))
     matches = _aligned(regions, words, min_words, min_identity, max_gap)
     remaining = seeding.remaining_repeats(shared, words, matches)

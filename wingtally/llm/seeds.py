@@ -1,24 +1,32 @@
-"""Winnowed k-mer seeds, and what they tell about the passages that documents share.
+"""Word k-mers as seeds, and what they tell about the passages that documents share.
 
-A text's seeds are the word k-mers with the smallest hash in each window. A seed is joined only with its first
-holder, so a passage in a million documents makes a million pairs, not their square. Those pairs miss a
-passage whose parts all occur still earlier, in scattered fragments. :meth:`Seeding.remaining_repeats` finds these.
+Every k-mer of a text is a seed. An edit destroys at most k of them, so a passage keeps a known number of seeds
+wherever its edits lie. A seed is joined only with its first holder, so a passage in a million documents makes a
+million pairs, not their square. Those pairs miss a passage whose parts all occur still earlier, in scattered
+fragments. :meth:`Seeding.remaining_repeats` finds these.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wingtally.llm.frames import settle
-from wingtally.llm.words import blocks, ngram_hashes, run_starts, spaced_words
+from wingtally.llm.frames import settle, text_bytes
+from wingtally.llm.holders import Buckets, Records, taken
+from wingtally.llm.words import binary_rows, blocks, ngram_hashes, run_starts, spaced_words
 
 # A word is known by a hash of this type.
 WORD = np.dtype("<u4")
 
+_USUAL_WORD_BYTES = 6
+_PLACE = {"doc_id": "<i8", "at": "<i4"}
+_PIECE = np.dtype([("at", "<i4"), ("size", "<i4")])
+_REGION = "source_doc_id long, first int, last int, source_first int, source_last int"
+
 
 def _sliding(values: np.ndarray, window: int, pick: Callable) -> np.ndarray:
     """The minimum or maximum of each run of ``window`` values."""
@@ -29,111 +37,113 @@ def _sliding(values: np.ndarray, window: int, pick: Callable) -> np.ndarray:
     return values
 
 
+def _pair_starts(hits: Records) -> np.ndarray:
+    return run_starts(hits["doc_id"]) | run_starts(hits["source_doc_id"])
+
+
+def _extents(hits: Records) -> Records:
+    """Where the hits of each document and source lie in both. Those of one pair must follow each other."""
+    starts = np.flatnonzero(_pair_starts(hits))
+    return {
+        "doc_id": hits["doc_id"][starts],
+        "source_doc_id": hits["source_doc_id"][starts],
+        "first": np.minimum.reduceat(hits["at"], starts),
+        "last": np.maximum.reduceat(hits["at"], starts),
+        "source_first": np.minimum.reduceat(hits["source_at"], starts),
+        "source_last": np.maximum.reduceat(hits["source_at"], starts),
+    }
+
+
 @dataclass(frozen=True)
 class Seeding:
-    """One seed of ``seed_words`` words among every ``window``. A *run* is ``min_words`` consecutive words."""
+    """Seeds of ``seed_words`` words for passages of ``min_identity``. A *run* is ``min_words`` consecutive words."""
 
     seed_words: int
-    window: int
     min_words: int
+    min_identity: float
 
     def __post_init__(self):
-        if min(self.seed_words, self.window) < 1 or self.min_words < self._span:
-            raise ValueError("min_words must cover a window of seeds, and neither may be empty")
+        if not 1 <= self.seed_words <= self.min_words:
+            raise ValueError("min_words must cover a seed, which may not be empty")
 
     @property
-    def _span(self) -> int:
-        """The words that one window covers."""
-        return self.seed_words + self.window - 1
+    def _sure_share(self) -> float:
+        """The least share of a long passage's seeds that outlast its edits."""
+        return 1 - self.seed_words * (1 - self.min_identity)
 
     @property
-    def _sure_spread(self) -> int:
-        """The least distance between the outer seeds of a run."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    def _sure_seeds(self) -> int:
+        """The fewest seeds that a passage has in common with its source."""
+        return max(math.ceil(round(self._sure_share * self.min_words, 9)) - self.seed_words + 1, 1)
 
-    def _winnow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @property
+    def _reach(self) -> int:
+        """A distance within which any passage, however long, has that many of them."""
+        if self._sure_seeds == 1:
+            return self.min_words
+        return math.ceil((2 * self._sure_seeds + self.seed_words - 3) / self._sure_share)
+
+    def _seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for block in blocks(batches):
             words = spaced_words(block["text"])
-            text_of = words.text_numbers()
-            if len(text_of) < self._span:
-                continue
-            kmers = ngram_hashes(words.hashes().astype(WORD), self.seed_words)
-            lowest = _sliding(kmers, self.window, np.minimum)
-            lowest = np.where(text_of[: len(lowest)] == text_of[self._span - 1 :], lowest, 0)
-            chosen = np.flatnonzero(kmers == _sliding(np.pad(lowest, self.window - 1), self.window, np.maximum))
-            chosen = chosen[np.lexsort((kmers[chosen], text_of[chosen]))]
-            opens = np.append(run_starts(kmers[chosen]) | run_starts(text_of[chosen]), True)
-            first, last = chosen[opens[:-1]], chosen[opens[1:]]
-            origin = words.offsets[text_of[first]]
-            yield pa.record_batch(
-                {
-                    "seed": kmers[first].view(np.int64),
-                    "doc_id": block["doc_id"].take(text_of[first]),
-                    "first": (first - origin).astype(np.int32),
-                    "last": (last - origin).astype(np.int32),
-                }
-            )
-
-    def shared_seeds(self, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and, in text order, those ``seeds`` that another document has too, unless they lie close together.
-
-        A ``seed`` has the ``first`` and ``last`` word at which it occurs, its first holder ``source_doc_id``
-        and its place there, ``source_at``.
-        """
-        seeds = settle(texts.mapInArrow(self._winnow, "seed long, doc_id long, first int, last int"))
-        holders = seeds.groupBy("seed").agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("first", "doc_id").alias("source_at"),
-            F.max("doc_id").alias("last_holder"),
-        )
-        sources = settle(holders.where(F.col("source_doc_id") < F.col("last_holder")).drop("last_holder"))
-        listed = F.collect_list(F.struct("first", "last", "seed", "source_doc_id", "source_at"))
-        return settle(
-            seeds.join(sources, "seed")
-            .groupBy("doc_id")
-            .agg(listed.alias("seeds"), (F.max("last") - F.min("first")).alias("spread"))
-            .where(F.col("spread") >= self._sure_spread // 2)
-            .select("doc_id", F.sort_array("seeds").alias("seeds"))
+            kmers, text_of = ngram_hashes(words.hashes().astype(WORD), self.seed_words), words.text_numbers()
+            whole = np.flatnonzero(text_of[: len(kmers)] == text_of[self.seed_words - 1 :])
+            texts = text_of[whole]
+            yield {"key": kmers[whole], "doc_id": block["doc_id"].to_numpy()[texts], "at": whole - words.offsets[texts]}
+
+    def _crowded(self, opens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Whether each seed is among enough close ones for a passage. ``at`` rises in each group that ``opens``."""
+        places, more = (np.cumsum(opens) << 32) + at, self._sure_seeds - 1
+        if len(places) <= more:
+            return np.zeros(len(places), bool)
+        begins = places[more:] - places[: len(places) - more] <= self._reach
+        return _sliding(np.pad(begins, more), more + 1, np.maximum)
+
+    def _by_document(self, seeds: Records) -> pa.RecordBatch:
+        seeds = taken(seeds, np.lexsort((seeds["at"], seeds["doc_id"])))
+        seeds = taken(seeds, self._crowded(run_starts(seeds["doc_id"]), seeds["at"]))
+        at, opens = seeds["at"], run_starts(seeds["doc_id"])
+        doc_ids, breaks = seeds["doc_id"][opens], opens | (at - np.roll(at, 1) > 1)
+
+        def offsets(owners: np.ndarray) -> np.ndarray:
+            return np.append(np.searchsorted(owners, doc_ids), len(owners))
+
+        is_run = at[np.roll(breaks, -1)] - at[breaks] >= self.min_words - self.seed_words
+        with_runs = seeds["doc_id"][breaks][is_run]
+        pieces = np.empty(breaks.sum(), _PIECE)
+        pieces["at"], pieces["size"] = at[breaks], at[np.roll(breaks, -1)] - at[breaks] + 1
+
+        hits = taken(seeds, seeds["source_doc_id"] < seeds["doc_id"])
+        hits = taken(hits, np.lexsort((hits["source_doc_id"], hits["doc_id"])))
+        regions = _extents(taken(hits, self._crowded(_pair_starts(hits), hits["at"])))
+        borders = offsets(regions.pop("doc_id"))
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "pieces": binary_rows(pieces, offsets(seeds["doc_id"][breaks])),
+                "may_share_a_run": np.isin(doc_ids, with_runs),
+                "regions": pa.ListArray.from_arrays(borders, pa.record_batch(regions).to_struct_array()),
+            }
         )
 
-    def regions(self, shared: DataFrame) -> DataFrame:
-        """For each document and each earlier one that first holds some of its seeds, where those lie in both.
+    def shared_seeds(self, texts: DataFrame) -> DataFrame:
+        """A row for each ``doc_id`` that shares enough close seeds with other documents to hold a passage.
 
-        Edits destroy seeds, so half the spread of an unchanged passage is enough.
+        ``pieces`` are its stretches of consecutive shared seeds, and ``may_share_a_run`` says whether they cover
+        a run. ``regions`` lists the earlier documents that first hold enough of them, and where those lie in both.
         """
-        return settle(
-            shared.select("doc_id", F.inline("seeds"))
-            .where(F.col("source_doc_id") < F.col("doc_id"))
-            .groupBy("doc_id", "source_doc_id")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.min("source_at").alias("source_first"),
-                F.max("source_at").alias("source_last"),
-            )
-            .where(F.col("last") - F.col("first") >= self._sure_spread // 2)
-        )
-
-    def may_share_a_run(self) -> Column:
-        """Whether a row of :meth:`shared_seeds` has seeds that follow each other as closely and as far as a run's."""
-
-        def stretch(start: Column, reach: Column, longest: Column) -> Column:
-            return F.struct(start.alias("start"), reach.alias("reach"), longest.alias("longest"))
-
-        def extend(so_far: Column, seed: Column) -> Column:
-            start = F.when(seed["first"] <= so_far.reach + self.window, so_far.start).otherwise(seed["first"])
-            reach = F.greatest(so_far.reach, seed["last"])
-            return stretch(start, reach, F.greatest(so_far.longest, reach - start))
-
-        nothing = F.lit(None).cast("int")
-        return F.aggregate("seeds", stretch(nothing, nothing, nothing), extend).longest >= self._sure_spread
+        n_words = (texts.agg(F.sum(text_bytes())).first()[0] or 0) // _USUAL_WORD_BYTES
+        buckets = Buckets.holding(texts.sparkSession, n_words)
+        schema = f"doc_id long, pieces binary, may_share_a_run boolean, regions array<struct<{_REGION}>>"
+        return settle(buckets.first_holders(texts, self._seeds, _PLACE, self._by_document, schema))
 
     def _open_runs(self, document: pa.StructScalar) -> tuple[np.ndarray, ...]:
         """The runs that have only shared seeds and are not known to occur earlier, and whether matches cover them."""
         words = np.frombuffer(document["words"].as_buffer(), WORD)
-        lowest = _sliding(ngram_hashes(words, self.seed_words), self.window, np.minimum)
-        is_shared = np.isin(lowest.view(np.int64), document["seeds"].values)
-        is_open, covered = _sliding(is_shared, self.min_words - self._span + 1, np.minimum), np.zeros(len(words), bool)
+        is_shared, covered = np.zeros(max(len(words) - self.seed_words + 1, 0), bool), np.zeros(len(words), bool)
+        for first, size in np.frombuffer(document["pieces"].as_buffer(), _PIECE)[["at", "size"]].tolist():
+            is_shared[first : first + size] = True
+        is_open = _sliding(is_shared, self.min_words - self.seed_words + 1, np.minimum)
         for start, end, edits in document["matches"].as_py() or ():
             covered[start:end] = True
             if not edits:
@@ -157,8 +167,8 @@ class Seeding:
 
         spans = F.collect_set(F.array("start_word", "end_word", "edits")).alias("matches")
         runs = settle(
-            shared.where(self.may_share_a_run())
-            .select("doc_id", F.col("seeds.seed").alias("seeds"))
+            shared.where("may_share_a_run")
+            .select("doc_id", "pieces")
             .join(words, "doc_id")
             .join(matches.groupBy("doc_id").agg(spans), "doc_id", "left")
             .mapInArrow(open_runs, "run long, doc_id long, at long, covered boolean")
