@@ -126,6 +126,26 @@ def test_passage_whose_parts_occur_earlier_in_scattered_fragments(spark):
     assert rows_of(repeated_passages(documents(spark, rows))) == [(101, 100, 1, 81, 0, 80, 0, 1.0)]
 
 
+def test_edited_passage_whose_parts_occur_earlier_in_scattered_fragments(spark):
+    # The texts and their damage are made up for the test.
+    passage = prose(random.Random(2), 80).split()
+    rows = [(at, " ".join(passage[at : at + 20])) for at in range(61)]
+    rows += [(100, " ".join(passage)), (101, " ".join(["before", *passage[:40], "changed", *passage[41:], "after"]))]
+    assert rows_of(repeated_passages(documents(spark, rows))) == [(101, 100, 1, 81, 0, 80, 1, 1 - 1 / 80)]
+
+
+def test_fragments_of_any_length_hide_no_rough_passage(spark):
+    # The texts and their damage are made up for the test.
+    rng, texts, expected = random.Random(4), [], set()
+    for n_words, n_edits, width in [(50, 10, 5), (50, 10, 12), (60, 6, 20), (100, 20, 20), (60, 3, 45)] * 8:
+        passage = prose(rng, n_words).split()
+        texts += [passage[at : at + width] for at in range(n_words - width + 1)]
+        texts += [passage, altered(rng, passage, n_edits)]
+        expected.add((len(texts) - 1, len(texts) - 2))
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == expected
+
+
 @pytest.mark.parametrize("min_words", [19, 50])
 def test_no_repeat_is_missed_among_texts_made_of_the_same_few_lines(spark, min_words):
     rng = random.Random(min_words)

@@ -34,7 +34,8 @@ def _held_by_several(records: Records) -> Records:
     starts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
     source = np.minimum.reduceat(doc_ids, starts)[group]
     source_at = np.minimum.reduceat(np.where(doc_ids == source, at, np.iinfo(at.dtype).max), starts)[group]
-    found = records | {"source_doc_id": source, "source_at": source_at}
+    company = np.add.reduceat(place_hashes(doc_ids, at - source_at), starts)[group]
+    found = records | {"source_doc_id": source, "source_at": source_at, "company": company}
     return taken(found, source < np.maximum.reduceat(doc_ids, starts)[group])
 
 
@@ -55,9 +56,10 @@ class Buckets:
 
         ``keyed`` turns batches of ``rows`` into records of a 64-bit hash ``key`` and the ``fields``, among them
         ``doc_id`` and the place ``at``. Each gains its key's first holder ``source_doc_id`` and its first place
-        there, ``source_at``.
+        there, ``source_at``. Keys that only ever occur together, the same distance apart, get the same ``company``.
         """
-        asked, answered = fields | {"key": "<u8"}, fields | {"source_doc_id": "<i8", "source_at": "<i4"}
+        asked = fields | {"key": "<u8"}
+        answered = fields | {"source_doc_id": "<i8", "source_at": "<i4", "company": "<u4"}
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in keyed(batches):

@@ -1,8 +1,8 @@
 """Find and remove long passages that repeat across documents, word for word or with edits.
 
 Shared seeds (:mod:`wingtally.llm.seeds`) pair each document with a few earlier ones. For each pair, the
-stretches around those seeds are chained and aligned by :mod:`wingtally.llm.chaining`. An exact check then
-adds the unchanged passages that none of the pairs showed.
+stretches around those seeds are chained and aligned by :mod:`wingtally.llm.chaining`. Seeds that remain
+unexplained are paired again, two at a time. An exact check then adds the unchanged passages that no pair showed.
 """
 
 from collections.abc import Iterator
@@ -74,6 +74,12 @@ def _aligned(regions: DataFrame, words: DataFrame, min_words: int, min_identity:
     )
 
 
+def _beyond(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches that lie within none of the ``known`` passages."""
+    within = F.expr("new.doc_id = old.doc_id AND old.start_word <= new.start_word AND new.end_word <= old.end_word")
+    return settle(matches.alias("new").join(known.where("is_anchor = 0").alias("old"), within, "left_anti"))
+
+
 def repeated_passages(
     documents: DataFrame,
     min_words: int = 50,
@@ -99,10 +105,11 @@ def repeated_passages(
     texts, seeding = identified_texts(documents), Seeding(seed_words, min_words, min_identity)
     shared = seeding.shared_seeds(texts)
     regions = settle(shared.select("doc_id", F.inline("regions")))
-    paired = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    involved = paired.union(shared.where("may_share_a_run").select("doc_id"))
+    involved = shared.select("doc_id").union(regions.select("source_doc_id"))
     words = settle(_word_hashes(only_documents(texts, involved)))
     matches = _aligned(regions, words, min_words, min_identity, max_gap)
+    further = _aligned(seeding.further_regions(shared, matches), words, min_words, min_identity, max_gap)
+    matches = matches.unionByName(_beyond(further, matches))
     remaining = seeding.remaining_repeats(shared, words, matches)
     longer = F.greatest(F.col("end_word") - F.col("start_word"), F.col("source_end") - F.col("source_start"))
     passages = matches.where("is_anchor = 0").select(_PASSAGE_COLUMNS).unionByName(settle(remaining))

@@ -3,12 +3,14 @@
 Every k-mer of a text is a seed. An edit destroys at most k of them, so a passage keeps a known number of seeds
 wherever its edits lie. A seed is joined only with its first holder, so a passage in a million documents makes a
 million pairs, not their square. Those pairs miss a passage whose parts all occur still earlier, in scattered
-fragments. :meth:`Seeding.remaining_repeats` finds these.
+fragments. :meth:`Seeding.further_regions` therefore also pairs a text with the first one that has two of its
+parts near each other, and :meth:`Seeding.remaining_repeats` finds whatever unchanged passage is still left.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingtally.llm.frames import settle, text_bytes
-from wingtally.llm.holders import Buckets, Records, taken
-from wingtally.llm.words import binary_rows, blocks, ngram_hashes, run_starts, spaced_words
+from wingtally.llm.holders import Buckets, Records, place_hashes, taken
+from wingtally.llm.words import (
+    binary_rows,
+    blocks,
+    flat_values,
+    ngram_hashes,
+    offsets_of,
+    run_starts,
+    scramble,
+    spaced_words,
+)
 
 # A word is known by a hash of this type.
 WORD = np.dtype("<u4")
 
 _USUAL_WORD_BYTES = 6
+_USUAL_PAIRS_PER_PIECE = 20
+_PIECE_BLOCK_BYTES = 1 << 17
 _PLACE = {"doc_id": "<i8", "at": "<i4"}
-_PIECE = np.dtype([("at", "<i4"), ("size", "<i4")])
 _REGION = "source_doc_id long, first int, last int, source_first int, source_last int"
 
+# Consecutive shared seeds that never occur apart. They have the same name in all their holders.
+_PIECE = np.dtype([("name", "<u8"), ("at", "<i4"), ("size", "<i4"), ("is_first", "?")])
+
 
 def _sliding(values: np.ndarray, window: int, pick: Callable) -> np.ndarray:
     """The minimum or maximum of each run of ``window`` values."""
@@ -41,19 +56,24 @@ def _pair_starts(hits: Records) -> np.ndarray:
     return run_starts(hits["doc_id"]) | run_starts(hits["source_doc_id"])
 
 
-def _extents(hits: Records) -> Records:
+def _extents(hits: Records, spans: np.ndarray | int = 0) -> Records:
     """Where the hits of each document and source lie in both. Those of one pair must follow each other."""
     starts = np.flatnonzero(_pair_starts(hits))
     return {
         "doc_id": hits["doc_id"][starts],
         "source_doc_id": hits["source_doc_id"][starts],
         "first": np.minimum.reduceat(hits["at"], starts),
-        "last": np.maximum.reduceat(hits["at"], starts),
+        "last": np.maximum.reduceat(hits["at"] + spans, starts),
         "source_first": np.minimum.reduceat(hits["source_at"], starts),
-        "source_last": np.maximum.reduceat(hits["source_at"], starts),
+        "source_last": np.maximum.reduceat(hits["source_at"] + spans, starts),
     }
 
 
+def _with_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    spans = F.collect_set(F.array("start_word", "end_word", "edits")).alias("matches")
+    return documents.join(matches.groupBy("doc_id").agg(spans), "doc_id", "left")
+
+
 @dataclass(frozen=True)
 class Seeding:
     """Seeds of ``seed_words`` words for passages of ``min_identity``. A *run* is ``min_words`` consecutive words."""
@@ -99,20 +119,27 @@ class Seeding:
         begins = places[more:] - places[: len(places) - more] <= self._reach
         return _sliding(np.pad(begins, more), more + 1, np.maximum)
 
+    def _pieces(self, seeds: Records, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that may lie in a passage, and their documents. ``breaks`` marks the seeds that follow none."""
+        starts = np.flatnonzero(breaks | run_starts(seeds["company"]))
+        first, pieces = taken(seeds, starts), np.empty(len(starts), _PIECE)
+        pieces["name"] = place_hashes(first["source_doc_id"], first["source_at"])
+        pieces["at"], pieces["size"] = first["at"], np.maximum.reduceat(seeds["at"], starts) - first["at"] + 1
+        pieces["is_first"] = first["source_doc_id"] == first["doc_id"]
+        kept = np.maximum.reduceat(self._crowded(run_starts(seeds["doc_id"]), seeds["at"]), starts)
+        return pieces[kept], first["doc_id"][kept]
+
     def _by_document(self, seeds: Records) -> pa.RecordBatch:
         seeds = taken(seeds, np.lexsort((seeds["at"], seeds["doc_id"])))
-        seeds = taken(seeds, self._crowded(run_starts(seeds["doc_id"]), seeds["at"]))
-        at, opens = seeds["at"], run_starts(seeds["doc_id"])
-        doc_ids, breaks = seeds["doc_id"][opens], opens | (at - np.roll(at, 1) > 1)
+        at = seeds["at"]
+        breaks = run_starts(seeds["doc_id"]) | (at - np.roll(at, 1) > 1)
+        with_runs = seeds["doc_id"][breaks][at[np.roll(breaks, -1)] - at[breaks] >= self.min_words - self.seed_words]
+        pieces, holders = self._pieces(seeds, breaks)
+        doc_ids = holders[run_starts(holders)]
 
         def offsets(owners: np.ndarray) -> np.ndarray:
             return np.append(np.searchsorted(owners, doc_ids), len(owners))
 
-        is_run = at[np.roll(breaks, -1)] - at[breaks] >= self.min_words - self.seed_words
-        with_runs = seeds["doc_id"][breaks][is_run]
-        pieces = np.empty(breaks.sum(), _PIECE)
-        pieces["at"], pieces["size"] = at[breaks], at[np.roll(breaks, -1)] - at[breaks] + 1
-
         hits = taken(seeds, seeds["source_doc_id"] < seeds["doc_id"])
         hits = taken(hits, np.lexsort((hits["source_doc_id"], hits["doc_id"])))
         regions = _extents(taken(hits, self._crowded(_pair_starts(hits), hits["at"])))
@@ -120,7 +147,7 @@ class Seeding:
         return pa.record_batch(
             {
                 "doc_id": doc_ids,
-                "pieces": binary_rows(pieces, offsets(seeds["doc_id"][breaks])),
+                "pieces": binary_rows(pieces, offsets(holders)),
                 "may_share_a_run": np.isin(doc_ids, with_runs),
                 "regions": pa.ListArray.from_arrays(borders, pa.record_batch(regions).to_struct_array()),
             }
@@ -137,6 +164,47 @@ class Seeding:
         schema = f"doc_id long, pieces binary, may_share_a_run boolean, regions array<struct<{_REGION}>>"
         return settle(buckets.first_holders(texts, self._seeds, _PLACE, self._by_document, schema))
 
+    def _piece_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        """Any two pieces within reach that span enough seeds for a passage, unless matches explain both."""
+        for block in blocks(batches, "pieces", _PIECE_BLOCK_BYTES):
+            pieces, offsets = flat_values(block["pieces"], _PIECE)
+            row = np.repeat(np.arange(len(block)), np.diff(offsets))
+            first, last = pieces["at"], pieces["at"] + pieces["size"] - 1
+            covered = np.zeros(len(pieces), bool)
+            for (low, high), matches in zip(pairwise(offsets), block["matches"].to_pylist(), strict=True):
+                for start, end, _ in matches or ():
+                    covered[low:high] |= (start <= first[low:high]) & (last[low:high] + self.seed_words <= end)
+            is_open, total = pieces["is_first"] | ~covered, np.cumsum(pieces["size"])
+            nearest = np.searchsorted(total, total - pieces["size"] + self._sure_seeds).clip(np.arange(len(row)) + 1)
+            beyond = np.searchsorted((row << 32) + first, (row << 32) + last + self._reach, "right")
+            counts = (beyond - nearest).clip(0)
+            left = np.repeat(np.arange(len(row)), counts)
+            right = np.arange(len(left)) + (nearest - offsets_of(counts)[:-1])[left]
+            wanted = is_open[left] | is_open[right]
+            left, right = left[wanted], right[wanted]
+            yield {
+                "key": scramble(scramble(pieces["name"])[left] + pieces["name"][right]),
+                "doc_id": block["doc_id"].to_numpy()[row[left]],
+                "at": first[left],
+                "span": last[right] - first[left],
+            }
+
+    def further_regions(self, shared: DataFrame, matches: DataFrame) -> DataFrame:
+        """Regions for the seeds that ``matches`` leave open, by the first holder of each two pieces near each other.
+
+        A fragment lacks the pieces that lie further apart than it is long, so it cannot hide their holders.
+        """
+
+        def regions(pairs: Records) -> pa.RecordBatch:
+            hits = taken(pairs, pairs["source_doc_id"] < pairs["doc_id"])
+            hits = taken(hits, np.lexsort((hits["source_doc_id"], hits["doc_id"])))
+            return pa.record_batch(_extents(hits, hits["span"]))
+
+        n_pieces = (shared.agg(F.sum(F.octet_length("pieces"))).first()[0] or 0) // _PIECE.itemsize
+        buckets = Buckets.holding(shared.sparkSession, n_pieces * _USUAL_PAIRS_PER_PIECE)
+        pieces, fields = _with_matches(shared.select("doc_id", "pieces"), matches), _PLACE | {"span": "<i4"}
+        return settle(buckets.first_holders(pieces, self._piece_pairs, fields, regions, f"doc_id long, {_REGION}"))
+
     def _open_runs(self, document: pa.StructScalar) -> tuple[np.ndarray, ...]:
         """The runs that have only shared seeds and are not known to occur earlier, and whether matches cover them."""
         words = np.frombuffer(document["words"].as_buffer(), WORD)
@@ -165,13 +233,9 @@ class Seeding:
                 columns = zip(*map(self._open_runs, block.to_struct_array()), strict=True)
                 yield pa.record_batch(list(map(np.concatenate, columns)), ["run", "doc_id", "at", "covered"])
 
-        spans = F.collect_set(F.array("start_word", "end_word", "edits")).alias("matches")
+        suspects = shared.where("may_share_a_run").select("doc_id", "pieces").join(words, "doc_id")
         runs = settle(
-            shared.where("may_share_a_run")
-            .select("doc_id", "pieces")
-            .join(words, "doc_id")
-            .join(matches.groupBy("doc_id").agg(spans), "doc_id", "left")
-            .mapInArrow(open_runs, "run long, doc_id long, at long, covered boolean")
+            _with_matches(suspects, matches).mapInArrow(open_runs, "run long, doc_id long, at long, covered boolean")
         )
         first = F.min(F.struct("doc_id", "at"))
         holders = runs.groupBy("run").agg(first.alias("source"), F.max("doc_id").alias("last"))
