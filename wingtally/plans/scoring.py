@@ -12,7 +12,7 @@ from wingtally.layout import ANSWER_COLUMN
 from wingtally.models import presets
 from wingtally.models.classifier import PRESENCE_CLASSES, Classifier, fit, predict_if_fitted
 from wingtally.models.node_forest import NodeForest
-from wingtally.models.stored import export_nodes, spark_forms
+from wingtally.models.stored import export_nodes, save_form, spark_forms
 from wingtally.models.tuning import fit_tuned_forest
 from wingtally.operators.features import training_rows
 from wingtally.operators.metrics import binary_outcomes
@@ -98,7 +98,7 @@ def score_any_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = spark_forms(tuned) if tuned.forest else {}
 
     def save_and_score(form: str) -> DataFrame:
-        forms[form].write().save(f"{work}/{form}")
+        save_form(forms[form], f"{work}/{form}")
         answers = score_file(spark, names, f"{work}/{form}", unlabeled, f"{work}/{form}-scored", with_probability=True)
         return answers.withColumns({"model_form": F.lit(form), "max_depth": F.lit(tuned.depth)})
 
