@@ -3,6 +3,7 @@
 from wingtally.models import growing, presets
 from wingtally.models.classifier import fit
 from wingtally.models.forest_folder import ForestFolder
+from wingtally.models.split_arrays import Splitter
 
 
 def test_shallow_forest_on_many_rows_is_grown_from_tallies_alone(spark, monkeypatch):
@@ -13,3 +14,20 @@ def test_shallow_forest_on_many_rows_is_grown_from_tallies_alone(spark, monkeypa
     assert isinstance(forest.final_stage, ForestFolder)
     assert forest.predict(rows).where("probability = label").count() == 100_001
     assert forest.final_stage.featureImportances.numNonzeros() == 2
+
+
+def test_each_row_is_drawn_once_per_tree_however_many_levels_there_are(spark, monkeypatch):
+    draws = spark.sparkContext.accumulator(0)
+
+    class Counting(Splitter):
+        def bag(self, tree, bins, counts):
+            draws.add(len(bins))
+            return super().bag(tree, bins, counts)
+
+    monkeypatch.setattr(growing, "Splitter", Counting)
+    monkeypatch.setattr(growing, "_BLOCK_ROWS", 7, raising=False)
+    vector = "array(double(id % 7), double(id % 11)) AS features"
+    rows = spark.range(77_000).selectExpr("id", "int(id % 7 > 2 AND id % 11 > 4) AS label", vector)
+    forest = growing.grow_forest(presets.forest(trees=3), rows, "id", 77_000)
+    assert forest.totalNumNodes == 3 * 5
+    assert draws.value == 3 * 77

@@ -60,7 +60,11 @@ def fill_gaps(values: Column, fills: Sequence[float] | None = None) -> Column:
 
 def feature_vector(features: Sequence[str], fills: Sequence[float] | None = None) -> Column:
     """The model input of a typed row: its feature columns in order, without gaps."""
-    return fill_gaps(double_array(features), fills)
+    if fills is not None:
+        return fill_gaps(double_array(features), fills)
+    # Unlike a function over the elements of an array, an expression per column is compiled.
+    values = [f"IF(abs(double({name})) < double('inf'), double({name}), 0D)" for name in map(quoted, features)]
+    return F.expr(f"array({', '.join(values)})").cast("array<double>")
 
 
 def fill_by_type(col_type: Column, mean: Column) -> Column:

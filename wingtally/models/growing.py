@@ -1,26 +1,38 @@
 """Random forests on many rows, grown on the executors into a table rather than into one process.
 
-Rows are reduced to their bins, and equal ones counted. The upper levels of all trees are split by one
-aggregation each. Once a node has few enough rows, they are shuffled to one group, which grows all that lies
-beneath it. Only the upper splits are ever collected.
+Rows are reduced to their bins, equal ones counted, and all bootstrap samples drawn once. The upper levels of all
+trees are split by one aggregation each. Once a node has few enough rows, they are shuffled to one group, which
+grows all that lies beneath it. Only the upper splits are ever collected.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wingtally.dataflow import cached, small_table, store_and_free, union_all
 from wingtally.functions.draws import uniform_draw
 from wingtally.models.forest_folder import ForestFolder
-from wingtally.models.split_arrays import SPLIT, Splitter, add_up, child_keys, reached, tree_nodes
+from wingtally.models.split_arrays import (
+    SPLIT,
+    Splitter,
+    child_keys,
+    narrowed,
+    paired,
+    reached,
+    read_counts,
+    running_sums,
+    tree_nodes,
+)
 from wingtally.models.tree_arrays import as_matrix, encode, unpacked
 
 # Tasks receive these functions by value, so executors do not need this package installed.
@@ -36,6 +48,9 @@ SUBTREE_ROWS = 100_000
 _TASK_ROWS = 200_000
 _LEAST_TASKS = 4
 
+# Few enough rows for their bins and working arrays to stay in the processor's cache.
+_BLOCK_ROWS = 16_384
+
 # Each tree needs its own copy of the rows. Trees take turns, so that about this many copies lie on disk at once.
 _SHUFFLED_ROWS = 8_000_000
 
@@ -51,6 +66,16 @@ _METHOD = {
 _NODES = "tree_no long, id long, first double, second double, left long, feature int, gain double, threshold double"
 
 
+class Crown(NamedTuple):
+    """The ``upper`` splits of a forest, its rows in ``blocks``, and the keys of the nodes that wait, in ``turns``."""
+
+    borders: np.ndarray
+    splitter: Splitter
+    blocks: DataFrame
+    upper: np.ndarray
+    turns: list[np.ndarray]
+
+
 def grows_in_tables(estimator: Estimator, n_rows: int) -> bool:
     """Whether ``grow_forest`` has the method of this estimator, and the rows are many enough to need it."""
     if not isinstance(estimator, RandomForestClassifier) or estimator.getMaxBins() > 256 or not estimator.getMaxDepth():
@@ -61,31 +86,102 @@ def grows_in_tables(estimator: Estimator, n_rows: int) -> bool:
 
 def grow_forest(estimator: RandomForestClassifier, rows: DataFrame, key: str, n_rows: int) -> ForestFolder:
     """Fit on all ``n_rows`` rows of ``features`` and a ``label`` of 0 or 1."""
-    borders = _bin_borders(rows, key, n_rows, estimator.getMaxBins())
+    with grown_crown(estimator, rows, key, n_rows) as crown:
+        lower = [_lower_splits(crown, keys) for keys in crown.turns]
+    borders, n_trees = crown.borders, estimator.getNumTrees()
+    by_tree = [of_tree(crown.upper, tree).tobytes() for tree in range(n_trees)]
+    splits = union_all([small_table(rows.sparkSession, enumerate(by_tree), "tree long, splits binary"), *lower])
+
+    def link(parts: pa.Table) -> pa.Table:
+        return tree_nodes(unpacked(parts["splits"], SPLIT), borders)
+
+    return ForestFolder.of_nodes(estimator, dealt(splits, "tree", n_trees).applyInArrow(link, _NODES), len(borders))
+
+
+@contextmanager
+def grown_crown(estimator: RandomForestClassifier, rows: DataFrame, key: str, n_rows: int) -> Iterator[Crown]:
+    """Split all nodes with many rows, and keep the rows cached for growing what lies beneath."""
+    borders, n_trees = _bin_borders(rows, key, n_rows, estimator.getMaxBins()), estimator.getNumTrees()
     splitter = Splitter(*borders.shape, estimator.getMaxDepth(), estimator.getSeed() % 2**64)
 
+    def bags(bins: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        return [narrowed(splitter.bag(tree, bins, counts)) for tree in range(n_trees)]
+
+    blocks, n_distinct = binned_blocks(rows, borders, bags)
+    with cached(blocks):
+        upper, waiting = _upper_splits(blocks, splitter, n_trees, n_distinct)
+        turns = (waiting >> 32) // max(_SHUFFLED_ROWS // n_distinct, 1)
+        yield Crown(borders, splitter, blocks, upper, [waiting[turns == turn] for turn in np.unique(turns)])
+
+
+def binned_blocks(rows: DataFrame, borders: np.ndarray, weigh: Callable) -> tuple[DataFrame, int]:
+    """The distinct rows in numbered blocks of ``bins`` and ``weights``, and how many such rows there are.
+
+    ``weigh`` turns a task's bins and counts per class into a list of weights: one for each tree, or one for all.
+    """
+
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"bins": encode(as_matrix(batch["features"]), borders), "label": batch["label"]})
 
-    encoded = rows.select("features", "label").mapInArrow(to_bins, "bins binary, label int")
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        bins = unpacked(table["bins"], np.uint8).reshape(len(table), -1)
+        weights = weigh(bins, np.stack([table["first"].to_numpy(), table["second"].to_numpy()]))
+        for start in range(0, len(bins), _BLOCK_ROWS):
+            own = slice(start, start + _BLOCK_ROWS)
+            packed = [narrowed(lines[:, own]).tobytes() for lines in weights]
+            yield pa.record_batch({"bins": [bins[own].tobytes()], "weights": [packed]})
+
+    encoded = rows.select("features", F.col("label").cast("int")).mapInArrow(to_bins, "bins binary, label int")
     counts = [F.count_if(F.col("label") == index).alias(name) for index, name in enumerate(("first", "second"))]
     distinct = store_and_free(encoded.groupBy("bins").agg(*counts))
-    n_distinct, n_trees = distinct.count(), estimator.getNumTrees()
+    n_distinct = distinct.count()
     # Bagging draws follow the tasks and the order of their rows, so both depend on the rows alone.
     n_tasks = max(_LEAST_TASKS, math.ceil(n_distinct / _TASK_ROWS))
-    with cached(distinct.repartition(n_tasks, "bins").sortWithinPartitions("bins")) as binned:
-        upper, waiting = _upper_splits(binned, splitter, n_trees)
-        turns = (waiting >> 32) // max(_SHUFFLED_ROWS // n_distinct, 1)
-        lower = [_lower_splits(binned, splitter, upper, waiting[turns == turn]) for turn in np.unique(turns)]
-    by_tree = [_of_tree(upper, tree).tobytes() for tree in range(n_trees)]
-    splits = union_all([small_table(rows.sparkSession, enumerate(by_tree), "tree long, splits binary"), *lower])
+    ordered = distinct.repartition(n_tasks, "bins").sortWithinPartitions("bins")
+    blocks = ordered.mapInArrow(to_blocks, "bins binary, weights array<binary>")
+    return blocks.withColumn("block", F.monotonically_increasing_id()), n_distinct
 
-    def link(parts: pa.Table) -> pa.Table:
-        return tree_nodes(unpacked(parts["splits"], SPLIT), borders)
 
-    nodes = _dealt(splits, "tree", n_trees).groupBy("tree").applyInArrow(link, _NODES)
-    return ForestFolder.of_nodes(estimator, nodes, len(borders))
+def node_packs(blocks: DataFrame, splitter: Splitter, upper: np.ndarray, keys: np.ndarray) -> DataFrame:
+    """For each task and node of ``keys``, the ``bins`` and ``weights`` of the bagged rows that reach it."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, placed in _rows_by_tree(batches, splitter, upper, keys):
+            parts = [(node, bins.take(rows, axis=0), weights.T) for node, bins, rows, weights in placed]
+            node, bins, weights = map(np.concatenate, zip(*parts, strict=True))
+            if groups := rows_by_node(node):
+                packed = [[lines.take(rows, axis=0).tobytes() for rows in groups.values()] for lines in (bins, weights)]
+                yield pa.record_batch([own[list(groups)], *packed], ["key", "bins", "weights"])
+
+    return blocks.mapInArrow(deal, "key long, bins binary, weights binary")
+
+
+def grown_subtree(splitter: Splitter, packs: pa.Table) -> np.ndarray:
+    """The splits beneath one node, from all its ``node_packs``."""
+    sizes = [pack.as_buffer().size // splitter.n_features for pack in packs["bins"]]
+    weights = np.vstack([read_counts(pack, size, 2) for pack, size in zip(packs["weights"], sizes, strict=True)])
+    bins = unpacked(packs["bins"], np.uint8).reshape(-1, splitter.n_features)
+    return splitter.subtree(packs["key"][0].as_py(), bins, weights.T)
+
+
+def rows_by_node(node: np.ndarray) -> dict[int, np.ndarray]:
+    """The numbers of the rows at each node. Those at -1 are left out."""
+    order = np.argsort(narrowed(node + 1), kind="stable") if node.size else node
+    groups = np.split(order, np.bincount(node + 1).cumsum())[1:]
+    return {place: rows for place, rows in enumerate(groups) if rows.size}
+
+
+def of_tree(splits: np.ndarray, tree: int) -> np.ndarray:
+    return splits[splits["key"] >> 32 == tree]
+
+
+def dealt(packs: DataFrame, key: str, n_groups: int, per_task: int = 4) -> GroupedData:
+    """A few groups to a task. Packs are small for the work that they hold, so their size must not decide."""
+    return packs.repartition(math.ceil(n_groups / per_task), key).groupBy(key)
 
 
 def _bin_borders(rows: DataFrame, key: str, n_rows: int, n_bins: int) -> np.ndarray:
@@ -103,82 +199,79 @@ def _bin_borders(rows: DataFrame, key: str, n_rows: int, n_bins: int) -> np.ndar
     return borders
 
 
-def _upper_splits(binned: DataFrame, splitter: Splitter, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+def _upper_splits(blocks: DataFrame, splitter: Splitter, n_trees: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The splits of the roots and of all nodes with many rows, and the keys of the nodes that wait beneath them."""
     few_rows = SUBTREE_ROWS if splitter.max_depth > SHALLOW_DEPTH else 0
     upper, keys, waiting = np.empty(0, SPLIT), (np.arange(n_trees) << 32) + 1, []
     while keys.size:
-        level = _split_level(binned, splitter, upper, keys)
+        level = _split_level(blocks, splitter, upper, keys)
         upper = np.concatenate([upper, level])
         upper = upper[np.argsort(upper["key"])]
-        is_open, is_small = splitter.may_split(level), level["sides"][:, :, 2] <= few_rows
+        # A node has no more distinct rows than its weight.
+        is_open, is_small = splitter.may_split(level), np.minimum(level["sides"].sum(axis=2), n_rows) <= few_rows
         keys = np.sort(child_keys(level)[is_open & ~is_small])
         waiting.append(child_keys(level)[is_open & is_small])
     return upper, np.sort(np.concatenate(waiting))
 
 
-def _split_level(binned: DataFrame, splitter: Splitter, upper: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _split_level(blocks: DataFrame, splitter: Splitter, upper: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Split the nodes of ``keys``. Each task tallies its rows, and the tallies are added up by tree."""
 
+    def empty_tallies(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        drawn = splitter.drawn_features(own)
+        return drawn, np.zeros((len(drawn), own.size * splitter.n_bins), complex)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, *placed in _rows_by_tree(batches, splitter, upper, keys):
-            cells = np.vstack(splitter.tally(own, *placed)).astype(np.int64)
-            yield pa.record_batch({"tree": own[:1] >> 32, "cells": [cells.tobytes()]})
+        for own, placed in _rows_by_tree(batches, splitter, upper, keys):
+            drawn, sums = empty_tallies(own)
+            for node, bins, rows, weights in placed:
+                amounts = paired(weights)
+                for line, cells in zip(sums, splitter.cells(drawn, node, bins, rows), strict=True):
+                    np.add.at(line, cells, amounts)
+            if (filled := sums.real > 0).any():
+                packed = [[np.packbits(filled).tobytes()], [narrowed(sums[filled].view(float)).tobytes()]]
+                yield pa.record_batch([own[:1] >> 32, *packed], ["tree", "filled", "sums"])
 
     def choose(tallies: pa.Table) -> pa.Table:
-        cells, weights = np.empty(0, np.int64), np.empty((3, 0))
-        for packed in tallies["cells"]:
-            more = np.frombuffer(packed.as_buffer(), np.int64).reshape(4, -1)
-            cells, weights = add_up(np.append(cells, more[0]), np.hstack([weights, more[1:]]))
         own = keys[keys >> 32 == tallies["tree"][0].as_py()]
-        return pa.table({"splits": [splitter.best_splits(own, cells, weights).tobytes()]})
+        drawn, sums = empty_tallies(own)
+        for filled, more in zip(tallies["filled"], tallies["sums"], strict=True):
+            cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), np.uint8)).view(bool))
+            np.add.at(sums.ravel(), cells, read_counts(more, 2 * cells.size).astype(float).view(complex))
+        return pa.table({"splits": [splitter.best_splits(own, drawn, map(running_sums, sums)).tobytes()]})
 
-    tallies = _dealt(binned.mapInArrow(tally, "tree long, cells binary"), "tree", np.unique(keys >> 32).size)
-    return unpacked(tallies.groupBy("tree").applyInArrow(choose, "splits binary").toArrow()["splits"], SPLIT)
+    tallies = blocks.mapInArrow(tally, "tree long, filled binary, sums binary")
+    chosen = dealt(tallies, "tree", np.unique(keys >> 32).size).applyInArrow(choose, "splits binary")
+    return unpacked(chosen.toArrow()["splits"], SPLIT)
 
 
-def _lower_splits(binned: DataFrame, splitter: Splitter, upper: np.ndarray, keys: np.ndarray) -> DataFrame:
+def _lower_splits(crown: Crown, keys: np.ndarray) -> DataFrame:
     """Send each row to the nodes of ``keys`` that it reaches, and store the ``splits`` beneath each."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, node, bins, rows, weights in _rows_by_tree(batches, splitter, upper, keys):
-            order = np.argsort(node)
-            found, starts = np.unique(node[order], return_index=True)
-            groups = np.split(order, starts[1:])
-            packed = [weights.T[group].astype(np.uint32).tobytes() for group in groups]
-            yield pa.record_batch([own[found], [bins[rows[group]].tobytes() for group in groups], packed], names)
+    splitter = crown.splitter
 
     def grow(packs: pa.Table) -> pa.Table:
-        key, bins = packs["key"][0].as_py(), unpacked(packs["bins"], np.uint8).reshape(-1, splitter.n_features)
-        weights = unpacked(packs["weights"], np.uint32).reshape(-1, 3).T.astype(float, order="C")
-        return pa.table({"tree": [key >> 32], "splits": [splitter.subtree(key, bins, weights).tobytes()]})
+        return pa.table({"tree": [packs["key"][0].as_py() >> 32], "splits": [grown_subtree(splitter, packs).tobytes()]})
 
-    names = ["key", "bins", "weights"]
-    packs = _dealt(binned.mapInArrow(deal, "key long, bins binary, weights binary"), "key", keys.size)
-    return store_and_free(packs.groupBy("key").applyInArrow(grow, "tree long, splits binary"))
+    packs = node_packs(crown.blocks, splitter, crown.upper, keys)
+    return store_and_free(dealt(packs, "key", keys.size, 2).applyInArrow(grow, "tree long, splits binary"))
 
 
 def _rows_by_tree(
     batches: Iterator[pa.RecordBatch], splitter: Splitter, upper: np.ndarray, keys: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each tree, the arguments of ``Splitter.tally`` for those bagged rows of a task that reach ``keys``."""
-    if not (batches := list(batches)):
-        return
-    table = pa.Table.from_batches(batches)
-    bins = unpacked(table["bins"], np.uint8).reshape(len(table), -1)
-    counts = np.stack([table["first"].to_numpy(), table["second"].to_numpy()])
-    for tree in np.unique(keys >> 32):
-        own, splits = keys[keys >> 32 == tree], _of_tree(upper, tree)
-        rows, weights = splitter.bag(tree, bins, counts)
-        node = reached(splits[splits["gain"] > 0], own, bins, rows)
-        if (there := np.flatnonzero(node >= 0)).size:
-            yield own, node[there], bins, rows[there], weights.take(there, axis=1)
-
-
-def _of_tree(splits: np.ndarray, tree: int) -> np.ndarray:
-    return splits[splits["key"] >> 32 == tree]
-
-
-def _dealt(packs: DataFrame, key: str, n_groups: int) -> DataFrame:
-    """A few groups to a task. Packs are small for the work that they hold, so their size must not decide."""
-    return packs.repartition(math.ceil(n_groups / 4), key)
+) -> Iterator[tuple[np.ndarray, Iterator[tuple]]]:
+    """Each tree's ``keys``, and block by block the nodes, bins, numbers and weights of the rows that reach them."""
+    blocks = [block for batch in batches for block in zip(batch["bins"], batch["weights"], strict=True)]
+
+    def placed(tree: int, own: np.ndarray) -> Iterator[tuple]:
+        splits = of_tree(upper, tree)
+        for packed, bags in blocks:
+            bins = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, splitter.n_features)
+            weights = read_counts(bags[tree], 2, len(bins))
+            rows = np.flatnonzero((weights[0] | weights[1]) > 0)
+            node = reached(splits, own, bins, rows)
+            rows = rows[there := node >= 0]
+            yield node[there], bins, rows, weights.take(rows, axis=1)
+
+    for tree in np.unique(keys >> 32).tolist() if blocks else ():
+        own = keys[keys >> 32 == tree]
+        yield own, placed(tree, own)

@@ -1,11 +1,13 @@
 """Array helpers that find Gini splits for two classes. Nodes are known by their keys, as in ``tree_arrays``.
 
-Rows are ``bins``, one byte per feature. Their ``weights`` have three lines: each class, and a 1 that counts rows.
+Rows are ``bins``, one byte per feature. Their ``weights`` have a line for each class. A tally has a cell for each
+node and bin, whose complex sum holds all weight and that of the second class, so that one pass adds up both.
 """
 
 import math
 import sys
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +20,7 @@ from wingtally.models.tree_arrays import NODE_NO
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows up to ``bin`` go left. ``sides`` are the weights of both children. Without gain, the node is a leaf.
-SPLIT = np.dtype([("key", "<i8"), ("feature", "<i4"), ("bin", "<i4"), ("gain", "<f8"), ("sides", "<f8", (2, 3))])
+SPLIT = np.dtype([("key", "<i8"), ("feature", "<i4"), ("bin", "<i4"), ("gain", "<f8"), ("sides", "<f8", (2, 2))])
 
 
 @dataclass(frozen=True)
@@ -30,90 +32,119 @@ class Splitter:
     max_depth: int
     seed: int
 
-    def bag(self, tree: int, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A tree's bootstrap sample: row numbers and weights. One draw serves all equal rows of a class."""
-        drawn = np.random.default_rng([self.seed, tree, zlib.crc32(bins[0])]).poisson(counts)
-        rows = np.flatnonzero(drawn.any(axis=0))
-        return rows, np.vstack([drawn[:, rows], np.ones(rows.size)])
-
-    def tally(
-        self, keys: np.ndarray, node: np.ndarray, bins: np.ndarray, rows: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The weights in each cell of node, drawn feature and bin. ``node`` is each row's place in ``keys``."""
-        drawn = self._drawn_features(keys)
-        firsts = np.arange(drawn.size).reshape(drawn.shape) * self.n_bins
-        cells = firsts[node] + bins.take(drawn[node] + (rows * self.n_features)[:, None])
-        return add_up(cells.ravel(), np.repeat(weights, drawn.shape[1], axis=1))
-
-    def best_splits(self, keys: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each node's split of the largest gain, from the tally of all its rows."""
-        drawn = self._drawn_features(keys)
-        column = cells // self.n_bins
-        node, starts = column // drawn.shape[1], np.flatnonzero(np.diff(column, prepend=-1))
-        running = weights.cumsum(axis=1)
-        left = running - (running[:, starts] - weights[:, starts]).take(column, axis=1)
-        whole = np.add.reduceat(weights, starts, axis=1).take(column, axis=1)
-        n_left, n_all = left[0] + left[1], whole[0] + whole[1]
-        gain = 2 * ((left[1] * n_all - whole[1] * n_left) / n_all) ** 2 / np.maximum(n_left * (n_all - n_left), 1)
-        best = np.flatnonzero(gain == np.maximum.reduceat(gain, starts[:: drawn.shape[1]])[node])
-        best = best[np.diff(node[best], prepend=-1) > 0]
-        splits = np.empty(keys.size, SPLIT)
-        splits["key"], splits["gain"] = keys, gain[best]
-        splits["feature"], splits["bin"] = drawn.take(column[best]), cells[best] % self.n_bins
-        splits["sides"] = np.stack([left[:, best].T, (whole[:, best] - left[:, best]).T], axis=1)
+    def bag(self, tree: int, bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights of the rows in a tree's bootstrap sample. One draw serves all equal rows of a class."""
+        return np.random.default_rng([self.seed, tree, zlib.crc32(bins[0])]).poisson(counts)
+
+    def drawn_features(self, keys: np.ndarray) -> np.ndarray:
+        """The features on which each node may split, with a column per node."""
+        of_node = _mixed(_mixed(keys.astype(np.uint64)) + np.uint64(self.seed))
+        draws = _mixed(of_node[:, None] + np.arange(self.n_features, dtype=np.uint64))
+        order = np.sort(draws.view(np.int64) & ~NODE_NO | np.arange(self.n_features), axis=1)
+        return np.ascontiguousarray(order[:, : math.ceil(math.sqrt(self.n_features))].T & NODE_NO)
+
+    def cells(self, drawn: np.ndarray, node: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each line of ``drawn``, the cell of each row. ``node`` is the row's column in ``drawn``."""
+        first_cells, starts = node * self.n_bins, rows * self.n_features
+        for features in drawn:
+            places = features.take(node)
+            places += starts
+            yield np.add(first_cells, bins.take(places), out=places)
+
+    def best_splits(self, keys: np.ndarray, drawn: np.ndarray, tallies: Iterable[tuple]) -> np.ndarray:
+        """Each node's first split of the largest gain, from the ``running_sums`` for each line of ``drawn``."""
+        splits, lefts, whole = np.zeros(keys.size, SPLIT), np.zeros(keys.size, complex), None
+        splits["key"], splits["gain"] = keys, -1
+        for features, (cells, running) in zip(drawn, tallies, strict=True):
+            node = cells // self.n_bins
+            if whole is None:
+                through = running[_run_ends(node)]
+                whole = np.diff(through, prepend=0)
+            left, of_node = running - (through - whole).take(node), whole.take(node)
+            n_left, n_all = left.real.copy(), of_node.real.copy()
+            excess = (left.imag * n_all - of_node.imag * n_left) / n_all
+            gain = 2 * excess**2 / np.maximum(n_left * (n_all - n_left), 1)
+            largest = np.nextafter(splits["gain"], np.inf)
+            np.maximum.at(largest, node, gain)
+            best = np.flatnonzero(gain == largest.take(node))[::-1]
+            best = best[_run_ends(node[best])]
+            better = node[best]
+            splits["gain"][better], lefts[better] = gain[best], left[best]
+            splits["feature"][better], splits["bin"][better] = features[better], cells[best] % self.n_bins
+        sides = np.column_stack([lefts, whole - lefts])
+        splits["sides"] = np.stack([sides.real - sides.imag, sides.imag], axis=2)
         return splits
 
     def may_split(self, splits: np.ndarray) -> np.ndarray:
         """For both children of each split, whether they exist, lie above the depth limit and are mixed."""
         has_room = (splits["gain"] > 0) & (splits["key"] & NODE_NO < 1 << self.max_depth - 1)
-        return has_room[:, None] & (splits["sides"] > [0, 0, 1]).all(axis=2)
+        return has_room[:, None] & (splits["sides"] > 0).all(axis=2)
 
     def subtree(self, key: int, bins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """All splits from a node down, given all its rows."""
+        """All splits from a node down, in order, given all its rows."""
         keys, rows, node, levels = np.array([key]), np.arange(len(bins)), np.zeros(len(bins), int), []
+        amounts = paired(weights)
         while keys.size:
-            splits = self.best_splits(keys, *self.tally(keys, node, bins, rows, weights))
+            drawn = self.drawn_features(keys)
+            tallies = (_tally(cells, amounts, keys.size * self.n_bins) for cells in self.cells(drawn, node, bins, rows))
+            splits = self.best_splits(keys, drawn, tallies)
             levels.append(splits[splits["gain"] > 0])
             is_open = self.may_split(splits).ravel()
-            child = 2 * node + (bins[rows, splits["feature"][node]] > splits["bin"][node])
+            values = bins.take(rows * self.n_features + splits["feature"].take(node))
+            child = 2 * node + (values > splits["bin"].take(node))
             keys, going = child_keys(splits).ravel()[is_open], np.flatnonzero(is_open[child])
-            rows, weights, node = rows[going], weights.take(going, axis=1), (is_open.cumsum() - 1)[child[going]]
+            rows, amounts, node = rows[going], amounts[going], (is_open.cumsum() - 1)[child[going]]
         return np.concatenate(levels)
 
-    def _drawn_features(self, keys: np.ndarray) -> np.ndarray:
-        of_node = _mixed(_mixed(keys.astype(np.uint64)) + np.uint64(self.seed))
-        draws = _mixed(of_node[:, None] + np.arange(self.n_features, dtype=np.uint64))
-        order = np.sort(draws.view(np.int64) & ~NODE_NO | np.arange(self.n_features), axis=1)
-        return order[:, : math.ceil(math.sqrt(self.n_features))] & NODE_NO
 
+def paired(weights: np.ndarray) -> np.ndarray:
+    """What each row adds to its cell of a tally."""
+    amounts = np.empty(weights.shape[1], complex)
+    amounts.real, amounts.imag = np.add(weights[0], weights[1], dtype=float), weights[1]
+    return amounts
+
+
+def running_sums(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filled cells in order, and the sum up to and including each."""
+    cells = np.flatnonzero(tally.real > 0)
+    return cells, tally.take(cells).cumsum()
 
-def add_up(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells in order, and the sums of their weights."""
-    if cells.max() < 2 * cells.size:
-        sums = np.stack([np.bincount(cells, line) for line in weights])
-        found = np.flatnonzero(sums[2])
-        return found, sums.take(found, axis=1)
-    ordered = np.sort(cells << 32 | np.arange(cells.size))
-    starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1))
-    return ordered[starts] >> 32, np.add.reduceat(weights.take(ordered & 0xFFFFFFFF, axis=1), starts, axis=1)
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in as few bytes as hold them."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def read_counts(packed: pa.Scalar, *shape: int) -> np.ndarray:
+    """``narrowed`` numbers from their bytes."""
+    data = packed.as_buffer()
+    return np.frombuffer(data, f"u{data.size // math.prod(shape)}").reshape(shape)
 
 
 def child_keys(splits: np.ndarray) -> np.ndarray:
     return (splits["key"] + (splits["key"] & NODE_NO))[:, None] + [0, 1]
 
 
+def exits(splits: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where each row leaves the ordered splits of a tree or subtree, as a place among their ``child_keys``."""
+    onward = np.append(places_in(splits["key"], child_keys(splits).ravel()), 0)
+    left = np.where(onward < 0, np.arange(onward.size), 2 * onward)
+    feature, border = splits["feature"][onward].astype(int), splits["bin"][onward].astype(np.uint8)
+    # No bin lies above this border, so a row that has left stays where it is.
+    border[onward < 0] = 255
+    at, starts = np.full(rows.size, onward.size - 1), rows * bins.shape[1]
+    for _ in np.unique(np.frexp(splits["key"] & NODE_NO)[1]):
+        goes_right = bins.take(starts + feature.take(at)) > border.take(at)
+        at = left.take(at)
+        at += goes_right
+    return at
+
+
 def reached(splits: np.ndarray, keys: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The place in ``keys`` of the node to which one tree's ordered splits lead each row, or -1."""
     if not splits.size:
         return np.zeros(rows.size, int)
-    onward, arrival = (_places(known, child_keys(splits).ravel()) for known in (splits["key"], keys))
-    feature, border = splits["feature"].astype(int), splits["bin"].astype(np.uint8)
-    node, going, at = np.empty(rows.size, int), np.arange(rows.size), np.zeros(rows.size, int)
-    while going.size:
-        child = 2 * at + (bins.take(rows[going] * bins.shape[1] + feature[at]) > border[at])
-        node[going], at = arrival[child], onward[child]
-        going, at = going[at >= 0], at[at >= 0]
-    return node
+    return places_in(keys, child_keys(splits).ravel()).take(exits(splits, bins, rows))
 
 
 def tree_nodes(splits: np.ndarray, borders: np.ndarray) -> pa.Table:
@@ -125,7 +156,7 @@ def tree_nodes(splits: np.ndarray, borders: np.ndarray) -> pa.Table:
     for number in range(level[-1], 1, -1):
         kept[np.searchsorted(node_no, node_no[kept & (level == number)] >> 1)] = True
     splits, node_no = splits[kept], node_no[kept]
-    weights = np.vstack([root, splits["sides"].reshape(-1, 3)])
+    weights = np.vstack([root, splits["sides"].reshape(-1, 2)])
     ids = np.where(node_no > 1, 2 * np.searchsorted(node_no, node_no >> 1) + 1 + (node_no & 1), 0)
     nodes = {"tree_no": np.full(len(weights), tree_no), "id": np.arange(len(weights))}
     nodes |= {"first": weights[:, 0], "second": weights[:, 1]}
@@ -136,11 +167,31 @@ def tree_nodes(splits: np.ndarray, borders: np.ndarray) -> pa.Table:
     return pa.table(nodes)
 
 
-def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def places_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the ordered known ones, or -1."""
     found = np.minimum(np.searchsorted(known, wanted), known.size - 1)
     return np.where(known[found] == wanted, found, -1)
 
 
+def _tally(cells: np.ndarray, amounts: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``running_sums`` of rows. If most cells stay empty, sorting the rows is faster than visiting all cells."""
+    if n_cells < 2 * cells.size:
+        tally = np.zeros(n_cells, complex)
+        np.add.at(tally, cells, amounts)
+        return running_sums(tally)
+    ordered = cells << 32 | np.arange(cells.size)
+    ordered.sort()
+    cells = ordered >> 32
+    ends = _run_ends(cells)
+    return cells.take(ends), amounts.take(ordered & 0xFFFFFFFF).cumsum().take(ends)
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    is_last = np.ones(values.size, bool)
+    np.not_equal(values[1:], values[:-1], out=is_last[:-1])
+    return np.flatnonzero(is_last)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
