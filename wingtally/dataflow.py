@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from operator import call
-from threading import Lock
+from threading import Lock, RLock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +21,9 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CLEANUP_TURN = Lock()
 
+_FILE_COST_BYTES = 64 << 10
+_SMALL_FILES_TURN = RLock()
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few result rows. Going through Arrow starts no Python workers."""
@@ -71,6 +74,27 @@ def store_and_free(rows: DataFrame) -> DataFrame:
             conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, have each task list and read many files. Threads take turns.
+
+    Spark otherwise starts a task for every path that it lists, and counts 4 MB for every file that it opens.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": _FILE_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+    }
+    with _SMALL_FILES_TURN:
+        before = {name: spark.conf.get(name) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache for the length of a block. Lineage is kept, so lost blocks are recomputed."""

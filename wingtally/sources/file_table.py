@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingtally.dataflow import lookup_join, small_table, store
+from wingtally.dataflow import lookup_join, many_small_files, small_table, store
 from wingtally.sources.journal import Journal, list_files
 from wingtally.sources.lines import read_text_lines
 from wingtally.sources.tables import LINE_SCHEMA
@@ -91,12 +91,15 @@ class LineStore:
         A file whose size and time are unchanged is not opened. One that was removed or emptied keeps its lines.
         """
         journal, listing = self._table.journal, unique_name("listings/files")
-        touched = store(list_files(self._spark, folder), journal.path(listing))
-        if earlier := journal.latest().get("listing"):
-            touched = touched.subtract(self._spark.read.schema(touched.schema).parquet(journal.path(earlier)))
-        # Spark's reader holds this list too, and takes each path for a glob.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in touched.collect()]
-        lines = read_text_lines(self._spark, paths) if paths else small_table(self._spark, [], LINE_SCHEMA)
+        with many_small_files(self._spark):
+            # Listed files are not opened, so their size must not decide the number of tasks.
+            listed = list_files(self._spark, folder).coalesce(self._spark.sparkContext.defaultParallelism)
+            touched = store(listed, journal.path(listing))
+            if earlier := journal.latest().get("listing"):
+                touched = touched.subtract(self._spark.read.schema(touched.schema).parquet(journal.path(earlier)))
+            # Spark's reader holds this list too, and takes each path for a glob.
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in touched.collect()]
+            lines = read_text_lines(self._spark, paths) if paths else small_table(self._spark, [], LINE_SCHEMA)
         self._table.load(lines, replace=True, listing=listing)
 
     def read(self) -> DataFrame:
